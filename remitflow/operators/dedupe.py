@@ -1,0 +1,37 @@
+"""Deduplication of landed rows: one row per business key, earliest landing wins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+TRANSFER_KEY = ("transaction_id", "timestamp")
+ALERT_KEY = ("alert_id", "timestamp")
+
+
+def keep_first_landed(df: DataFrame, keys, landed_col: str = "created_at") -> DataFrame:
+    """Keep one row per ``keys``: the earliest ``landed_col`` (null last).
+
+    Exact repeats and redeliveries collapse; the same id at another time stays separate.
+    The ``row_number() = 1`` filter lets Spark insert a partial group limit before the
+    shuffle, so repeated rows are dropped map-side.
+    """
+    order = [F.col(landed_col).asc_nulls_last()]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_copy_rank", F.row_number().over(w)).filter("_copy_rank = 1") \
+        .drop("_copy_rank")
+
+
+def dedupe_transfers(transfers: DataFrame) -> DataFrame:
+    """One row per (transaction_id, timestamp), keeping the earliest created_at."""
+    return keep_first_landed(transfers, TRANSFER_KEY)
+
+
+def dedupe_alerts(alerts: DataFrame) -> DataFrame:
+    """One row per (alert_id, timestamp), keeping the earliest created_at."""
+    return keep_first_landed(alerts, ALERT_KEY)
+
+
+def dedupe_quotes(quotes: DataFrame) -> DataFrame:
+    """One row per (rate_id, timestamp); copies of a quote are identical."""
+    return quotes.dropDuplicates(["rate_id", "timestamp"])

@@ -1,0 +1,41 @@
+"""Attach reference data (channels, agents, receiving places) to transfers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables at most this many rows are broadcast; larger ones use a shuffle join.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint only after checking the side holds at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def enrich_dimensions(txns: DataFrame, channels: DataFrame, agents: DataFrame,
+                      places: DataFrame) -> DataFrame:
+    """Left-join channel, agent and place attributes; no transfer is dropped or repeated.
+
+    Reference keys are made unique first (smallest city_code per city and region), so the
+    joins can never multiply rows.
+    """
+    ch = channels.groupBy("channel_id").agg(
+        F.min_by(F.struct("channel_name", "channel_type", "active"), "channel_name").alias("_c")) \
+        .select("channel_id", F.col("_c.channel_name").alias("ref_channel_name"),
+                F.col("_c.channel_type").alias("ref_channel_type"), F.col("_c.active").alias("channel_active"))
+    ag = agents.groupBy("agent_id").agg(
+        F.min_by(F.struct("agent_name", "home_country"), "agent_name").alias("_a")) \
+        .select("agent_id", F.col("_a.agent_name").alias("ref_agent_name"),
+                F.col("_a.home_country").alias("agent_home_country"))
+    pl = places.groupBy(F.col("city").alias("dest_city"), F.col("region").alias("dest_region")).agg(
+        F.min("city_code").alias("city_code"), F.min_by("province", "city_code").alias("ref_province"))
+    t = txns.select("transaction_id", "timestamp", "channel_id", "agent_id", "dest_city", "dest_region")
+    out = t.join(bounded_broadcast(ch), "channel_id", "left") \
+        .join(bounded_broadcast(ag), "agent_id", "left") \
+        .join(bounded_broadcast(pl), ["dest_city", "dest_region"], "left")
+    return out.select("transaction_id", "timestamp", "channel_id", "ref_channel_name", "ref_channel_type",
+                      "channel_active", "agent_id", "ref_agent_name", "agent_home_country", "city_code",
+                      "ref_province")

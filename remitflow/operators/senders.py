@@ -1,0 +1,202 @@
+"""Per-sender behaviour: channel and recipient queues, hour-of-day pattern, habits, risk.
+
+The hour-of-day sessions use (sender, week) partitions with a halo, like the fraud
+features, so no task holds a whole busy sender. The queues are an order-dependent fold;
+they are computed by streaming each sender's rows, sorted, through a small Arrow-batched
+state machine, after an exact parallel reduction that removes repeats of the previous name.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from remitflow import config
+from remitflow.operators import rollups, sequence
+
+WEEK_SECONDS = 7 * 86400
+
+
+def _drop_repeats(rows: DataFrame, value: str, width_seconds: int = 86400) -> DataFrame:
+    """Remove rows whose value equals the sender's previous row's value.
+
+    Such a row never changes a first-use queue (the name was just used, so it is present).
+    The comparison runs inside (sender, day) partitions; the first row of a day is kept
+    even if it repeats, which is harmless.
+    """
+    b = sequence.with_buckets(rows, width_seconds)
+    w = Window.partitionBy("sender_id", "_bucket").orderBy("_us", "transaction_id")
+    b = b.withColumn("_prev", F.lag(value).over(w))
+    return b.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(value))).drop("_bucket", "_prev")
+
+
+def _queue_fold(batches: Iterator[pd.DataFrame], cap: int) -> Iterator[pd.DataFrame]:
+    """Fold sorted (sender_id, value) rows into each sender's first-use queue."""
+    sender, queue = None, []
+    out_ids, out_queues = [], []
+    for pdf in batches:
+        for sid, val in zip(pdf["sender_id"].tolist(), pdf["value"].tolist()):
+            if sid != sender:
+                if sender is not None:
+                    out_ids.append(sender)
+                    out_queues.append(list(queue))
+                sender, queue = sid, []
+            if val is not None and val not in queue:
+                queue.append(val)
+                if len(queue) > cap:
+                    queue.pop(0)
+        if len(out_ids) >= 10_000:
+            yield pd.DataFrame({"sender_id": out_ids, "queue": out_queues})
+            out_ids, out_queues = [], []
+    if sender is not None:
+        out_ids.append(sender)
+        out_queues.append(list(queue))
+    if out_ids:
+        yield pd.DataFrame({"sender_id": out_ids, "queue": out_queues})
+
+
+def first_use_queue(txns: DataFrame, value: str, cap: int, out_name: str) -> DataFrame:
+    """Per sender with a settled row: the queue of the last ``cap`` first-used values.
+
+    Settled rows are read in (timestamp, transaction_id) order; a value not in the queue is
+    appended and the oldest dropped beyond ``cap``; a repeat does not move.
+    """
+    s = rollups.settled(txns)
+    senders = s.select("sender_id").distinct()
+    rows = _drop_repeats(s.filter(F.col(value).isNotNull())
+                         .select("sender_id", "timestamp", "transaction_id", F.col(value).alias("value")),
+                         "value")
+    ordered = rows.repartition("sender_id").sortWithinPartitions("sender_id", "_us", "transaction_id") \
+        .select("sender_id", "value")
+    folded = ordered.mapInPandas(lambda it: _queue_fold(it, cap),
+                                 "sender_id string, queue array<string>")
+    out = senders.join(folded, "sender_id", "left")
+    return out.select("sender_id", F.coalesce("queue", F.array().cast("array<string>")).alias(out_name))
+
+
+def preferred_channels(txns: DataFrame, cap: int = 5) -> DataFrame:
+    return first_use_queue(txns, "channel_name", cap, "preferred_channels")
+
+
+def common_recipients(txns: DataFrame, cap: int = 10) -> DataFrame:
+    return first_use_queue(txns, "recipient_id", cap, "common_recipients")
+
+
+def hourly_pattern(txns: DataFrame, gap_seconds: int = WEEK_SECONDS) -> DataFrame:
+    """Per sender: completed transfers by UTC hour since the last idle gap over 7 days."""
+    c = rollups.completed(txns).select("sender_id", "transaction_id", "timestamp")
+    b = sequence.with_halo(sequence.with_buckets(c, gap_seconds), gap_seconds)
+    w = sequence.seq_window()
+    prev = F.lag("_us").over(w)
+    starts = b.withColumn("_prev", prev).filter(~F.col("_halo")).filter(
+        F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_seconds * sequence.MICROS))
+    session = starts.groupBy("sender_id").agg(F.max("timestamp").alias("session_start"))
+    last = c.join(session, "sender_id").filter(F.col("timestamp") >= F.col("session_start"))
+    hour = F.hour("timestamp")
+    g = last.groupBy("sender_id", "session_start").agg(
+        *[F.count_if(hour == h).alias(f"_h{h}") for h in range(24)],
+        F.max("timestamp").alias("last_seen"))
+    return g.select("sender_id", F.array(*[F.col(f"_h{h}").cast("long") for h in range(24)])
+                    .alias("hour_counts"), "session_start", "last_seen")
+
+
+def peak_hours_of(hour_counts: str = "hour_counts", k: int = 3):
+    """The ``k`` busiest hours with count > 0, ties to the earlier hour."""
+    items = F.transform(F.sequence(F.lit(0), F.lit(23)),
+                        lambda h: F.struct((-F.element_at(hour_counts, h + 1)).alias("neg"), h.alias("hour")))
+    busy = F.filter(items, lambda x: x["neg"] < 0)
+    return F.transform(F.slice(F.array_sort(busy), 1, k), lambda x: x["hour"])
+
+
+def peak_hours(txns: DataFrame, k: int = 3) -> DataFrame:
+    return hourly_pattern(txns).select("sender_id", peak_hours_of("hour_counts", k).alias("peak_hours"))
+
+
+def sender_habits(txns: DataFrame, rates: dict | None = None, default=None) -> DataFrame:
+    """Mean days between settled transfers, middle half of USD amounts, favourite weekdays."""
+    s = rollups.with_usd(rollups.settled(txns), rates, default)
+    g = s.groupBy("sender_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"),
+        F.percentile(F.col("usd").cast("double"), 0.25).alias("amount_p25"),
+        F.percentile(F.col("usd").cast("double"), 0.75).alias("amount_p75"))
+    span_days = (F.unix_micros("_hi") - F.unix_micros("_lo")) / F.lit(86400.0 * 1_000_000)
+    g = g.select("sender_id",
+                 F.when(F.col("_n") >= 2, span_days / (F.col("_n") - 1)).cast("double").alias("avg_days_between"),
+                 "amount_p25", "amount_p75")
+    wd = s.groupBy("sender_id", (F.weekday("timestamp") + 1).alias("wd")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("sender_id").orderBy(F.col("_c").desc(), F.col("wd").asc())
+    top = wd.withColumn("_r", F.row_number().over(w)).filter("_r <= 3").groupBy("sender_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_r", "wd"))), lambda x: x["wd"].cast("int"))
+        .alias("top_weekdays"))
+    return g.join(top, "sender_id", "left")
+
+
+def sender_risk(scored: DataFrame) -> DataFrame:
+    """Per sender: mean fraud score, its band, flagged and scored counts, last scored time."""
+    g = scored.groupBy("sender_id").agg(
+        F.sum("fraud_score").alias("_s"), F.count(F.lit(1)).alias("scored_count"),
+        F.count_if(F.col("fraud_score") >= F.lit(config.FLAG_SCORE)).alias("flagged_count"),
+        F.max("timestamp").alias("last_scored_at"))
+    mean = F.round(F.col("_s") / F.col("scored_count").cast("decimal(20,0)"), 4).cast("decimal(5,4)")
+    g = g.withColumn("avg_fraud_score", mean)
+    risk = F.when(F.col("avg_fraud_score") >= F.lit(config.RISK_HIGH), "high") \
+        .when(F.col("avg_fraud_score") >= F.lit(config.RISK_MEDIUM), "medium").otherwise("low")
+    return g.select("sender_id", "avg_fraud_score", risk.alias("risk_level"),
+                    F.col("flagged_count").cast("long"), F.col("scored_count").cast("long"),
+                    "last_scored_at")
+
+
+def sender_detail(txns: DataFrame, ids: DataFrame | list | None = None, recent: int = 10) -> DataFrame:
+    """Profiles of the given senders (default all) with their ``recent`` newest transfers.
+
+    The ``row_number() <= recent`` filter becomes a partial top-k before the shuffle, so a
+    busy sender ships at most ``recent`` rows per map task.
+    """
+    t = txns
+    if ids is not None:
+        spark = txns.sparkSession
+        id_df = ids.toDF("sender_id") if isinstance(ids, DataFrame) else \
+            spark.createDataFrame([(i,) for i in ids], "sender_id string")
+        t = t.join(id_df.distinct(), "sender_id", "left_semi")
+    profiles = rollups.sender_profiles(t).select("sender_id", "name", "total_transactions",
+                                                 "total_sent_usd", "average_transaction_usd")
+    w = Window.partitionBy("sender_id").orderBy(F.col("timestamp").desc(), F.col("transaction_id").desc())
+    newest = t.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= recent)
+    lists = newest.groupBy("sender_id").agg(F.array_sort(F.collect_list(F.struct(
+        "_r", "transaction_id", "timestamp", "send_amount", "send_currency", "dest_region",
+        "channel_name", "status"))).alias("_l"))
+    recent_col = F.transform("_l", lambda x: F.struct(
+        x["transaction_id"].alias("transaction_id"), x["timestamp"].alias("timestamp"),
+        x["send_amount"].alias("send_amount"), x["send_currency"].alias("send_currency"),
+        x["dest_region"].alias("dest_region"), x["channel_name"].alias("channel_name"),
+        x["status"].alias("status")))
+    return profiles.join(lists, "sender_id", "left").select(
+        "sender_id", "name", "total_transactions", "total_sent_usd", "average_transaction_usd",
+        recent_col.alias("recent"))
+
+
+def sender_profile_table(txns: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The full sender profile row: lifetime totals, recent windows, queues and peak hours."""
+    prof = rollups.sender_profiles(txns)
+    win = rollups.sender_windows(txns, as_of)
+    out = (prof.join(win, "sender_id", "left")
+           .join(preferred_channels(txns), "sender_id", "left")
+           .join(common_recipients(txns), "sender_id", "left")
+           .join(peak_hours(txns).withColumnRenamed("peak_hours", "peak_sending_hours"), "sender_id", "left"))
+    zero = F.lit(0)
+    return out.select(
+        "sender_id", "name", "email", "phone", "kyc_level", "registration_date", "country_of_residence",
+        "total_transactions", "total_sent_usd", "average_transaction_usd", "first_transaction_date",
+        "last_transaction_date",
+        *[F.coalesce(F.col(f"txn_count_{s}"), zero.cast("long")).alias(f"txn_count_{s}")
+          for s in ("24h", "7d", "30d")],
+        *[F.coalesce(F.col(f"txn_amount_{s}"), zero.cast("decimal(25,2)")).alias(f"txn_amount_{s}")
+          for s in ("24h", "7d", "30d")],
+        F.coalesce("preferred_channels", F.array().cast("array<string>")).alias("preferred_channels"),
+        F.coalesce("common_recipients", F.array().cast("array<string>")).alias("common_recipients"),
+        F.coalesce("peak_sending_hours", F.array().cast("array<int>")).alias("peak_sending_hours"))
+

@@ -1,0 +1,130 @@
+"""Per-sender ordered features without putting a whole sender in one task.
+
+A naive ``Window.partitionBy("sender_id")`` sends all of one sender's rows to a single
+task; a payroll account holding a large share of all transfers would then serialise the
+job. Here every trailing-span feature is computed inside (sender, time bucket) partitions
+whose width equals the span, with a *halo*: each row is also copied into the next bucket
+as read-only context. A partition therefore holds at most two buckets of one sender, no
+matter how busy the sender is.
+
+Lifetime prefixes (the sender's settled count and USD total before a row) are split the
+same way: per-bucket totals, a running sum over the small (sender, bucket) table, plus a
+running sum inside the bucket.
+
+Counts over a trailing span use the difference of two running counts (both evaluated by
+Spark incrementally), never a sliding frame that is re-aggregated per row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from remitflow import config
+from remitflow.functions import money
+
+MICROS = 1_000_000
+SEQ_ORDER = ("_us", "transaction_id")
+
+
+def with_buckets(df: DataFrame, width_seconds: int, sender: str = "sender_id") -> DataFrame:
+    """Add ``_us`` (epoch micros) and ``_bucket`` (floor of time / width)."""
+    width = width_seconds * MICROS
+    us = F.unix_micros(F.col("timestamp"))
+    return df.withColumn("_us", us).withColumn(
+        "_bucket", ((F.col("_us") - F.pmod(F.col("_us"), F.lit(width))) / F.lit(width)).cast("long"))
+
+
+def with_halo(bucketed: DataFrame, width_seconds: int, reach_seconds: int | None = None) -> DataFrame:
+    """Own rows (``_halo`` false) plus copies moved to the next bucket (``_halo`` true).
+
+    Only rows within ``reach_seconds`` of the next bucket's start are copied. Both come
+    from one pass over the input (an ``explode``), not a self-union.
+    """
+    reach = width_seconds if reach_seconds is None else reach_seconds
+    width = width_seconds * MICROS
+    own = F.struct(F.lit(False).alias("h"), F.col("_bucket").alias("b"))
+    copy = F.struct(F.lit(True).alias("h"), (F.col("_bucket") + 1).alias("b"))
+    if reach < width_seconds:
+        near_end = F.col("_us") >= (F.col("_bucket") + 1) * F.lit(width) - F.lit(reach * MICROS)
+        copies = F.when(near_end, F.array(own, copy)).otherwise(F.array(own))
+    else:
+        copies = F.array(own, copy)
+    return bucketed.withColumn("_copy", F.explode(copies)) \
+        .withColumn("_halo", F.col("_copy.h")).withColumn("_bucket", F.col("_copy.b")).drop("_copy")
+
+
+def seq_window(sender: str = "sender_id") -> Window:
+    return Window.partitionBy(sender, "_bucket").orderBy(*SEQ_ORDER)
+
+
+def prior_count_within(seconds: int, sender: str = "sender_id") -> Column:
+    """Rows earlier in (time, id) order whose time is more than ``t - seconds`` (needs halo).
+
+    = (rows before this one) - (rows at or before t - seconds); both are running counts.
+    """
+    before = F.row_number().over(seq_window(sender)) - 1
+    old_w = Window.partitionBy(sender, "_bucket").orderBy("_us") \
+        .rangeBetween(Window.unboundedPreceding, -seconds * MICROS)
+    old = F.count(F.lit(1)).over(old_w)
+    return (before - old).cast("int")
+
+
+def sender_activity(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_RULES,
+                    rates: dict | None = None, default_rate=None,
+                    sender: str = "sender_id") -> DataFrame:
+    """Attach each transfer's view of its sender's past, strictly before it.
+
+    Adds: ``prior_24h`` / ``prior_1h`` (rows younger than the rule spans), ``prev_timestamp``
+    and ``prev_origin_country`` (latest prior row if within the bucket reach), ``usd``,
+    ``settled_before`` and ``settled_cents_before`` (completed or failed prior rows, all
+    history). Output keeps every input column; one row per input row.
+    """
+    width = max(rules.velocity_24h_seconds, rules.velocity_1h_seconds, rules.rapid_seconds,
+                rules.geo_window_seconds)
+    # A prior row feeds the typical amount when settled and its USD amount is known.
+    counts = F.col("status").isin(*config.SETTLED_STATUSES) & F.col("usd").isNotNull()
+    base = with_buckets(txns.withColumn("usd", money.to_usd("send_amount", "send_currency",
+                                                          rates, default_rate)), width, sender)
+    base = base.withColumn("_t_flag", F.coalesce(counts, F.lit(False)).cast("int")) \
+        .withColumn("_t_cents", F.when(F.col("_t_flag") == 1, money.cents("usd")).otherwise(F.lit(0)))
+
+    # Lifetime prefix per (sender, bucket): small table, one row per active sender-bucket.
+    per_bucket = base.groupBy(sender, "_bucket").agg(
+        F.sum("_t_flag").alias("_b_n"), F.sum("_t_cents").alias("_b_c"))
+    before_w = Window.partitionBy(sender).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(
+        sender, "_bucket",
+        F.coalesce(F.sum("_b_n").over(before_w), F.lit(0)).alias("_pre_n"),
+        F.coalesce(F.sum("_b_c").over(before_w), F.lit(0)).alias("_pre_c"))
+
+    u = with_halo(base, width)
+    w = seq_window(sender)
+    run_w = w.rowsBetween(Window.unboundedPreceding, -1)
+    own = ~F.col("_halo")
+    u = (u.withColumn("prev_us", F.lag("_us").over(w))
+          .withColumn("prev_origin_country", F.lag("origin_country").over(w))
+          .withColumn("_in_n", F.coalesce(
+              F.sum(F.when(own, F.col("_t_flag")).otherwise(0)).over(run_w), F.lit(0)))
+          .withColumn("_in_c", F.coalesce(
+              F.sum(F.when(own, F.col("_t_cents")).otherwise(0)).over(run_w), F.lit(0)))
+          .withColumn("prior_24h", prior_count_within(rules.velocity_24h_seconds, sender))
+          .withColumn("prior_1h", prior_count_within(rules.velocity_1h_seconds, sender))
+          .filter(~F.col("_halo")))
+    out = u.join(prefix, [sender, "_bucket"], "left")
+    out = (out.withColumn("settled_before", (F.col("_pre_n") + F.col("_in_n")).cast("long"))
+              .withColumn("settled_cents_before", (F.col("_pre_c") + F.col("_in_c")).cast("long"))
+              .withColumn("prev_timestamp", F.timestamp_micros("prev_us")))
+    return out.drop("_halo", "_b_n", "_b_c", "_pre_n", "_pre_c", "_in_n", "_in_c",
+                    "_t_flag", "_t_cents")
+
+
+def typical_amount(n: Column | str = "settled_before",
+                   total_cents: Column | str = "settled_cents_before") -> Column:
+    """Mean prior settled USD rounded half-up to cents; the default when none or zero."""
+    n = F.col(n) if isinstance(n, str) else n
+    c = F.col(total_cents) if isinstance(total_cents, str) else total_cents
+    mean = money.mean_cents_half_up(c, n).cast("decimal(15,2)")
+    default = F.lit(config.DEFAULT_TYPICAL_AMOUNT).cast("decimal(15,2)")
+    return F.when((n > 0) & (mean != 0), mean).otherwise(default)

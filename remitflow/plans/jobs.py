@@ -1,0 +1,203 @@
+"""Batch jobs that write: fraud detection with write-back and alerts, rollup upserts,
+quarantine of bad messages, topic publishing, late-row repair and snapshot refreshes.
+
+Each ``run_*`` function takes input and output locations and does the writes; the matching
+query function of (spark, data_dir) runs it into a fresh folder under the session's work
+root and returns what was written, read back from storage (which also cuts the lineage).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from remitflow import config, schemas
+from remitflow.operators import fraud, reports, rollups, senders, trends
+from remitflow.plans import batch
+from remitflow.session import new_run_dir
+from remitflow.sources import messages, sinks, tables
+
+DATE_COL = "date"
+
+
+def _with_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+    return df.withColumn(DATE_COL, F.to_date(F.col(ts)))
+
+
+def apply_fraud_results_frame(txns: DataFrame, results: DataFrame) -> DataFrame:
+    """Stored rows with score, both flags and risk level replaced by key; all else kept."""
+    r = results.select("transaction_id", "timestamp",
+                       F.col("fraud_score").alias("_score"), F.col("is_flagged").alias("_flag"),
+                       F.col("verification_required").alias("_verify"), F.col("risk_level").alias("_risk"))
+    j = txns.join(r, ["transaction_id", "timestamp"], "left")
+    replaced = {
+        "fraud_score": F.when(F.col("_score").isNotNull(), F.col("_score")).otherwise(F.col("fraud_score")),
+        "is_flagged": F.when(F.col("_score").isNotNull(), F.col("_flag")).otherwise(F.col("is_flagged")),
+        "verification_required": F.when(F.col("_score").isNotNull(), F.col("_verify"))
+        .otherwise(F.col("verification_required")),
+        "risk_level": F.when(F.col("_score").isNotNull(), F.col("_risk")).otherwise(F.col("risk_level")),
+    }
+    return j.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in schemas.TRANSFER_COLUMNS])
+
+
+def run_fraud_detection(spark: SparkSession, txns: DataFrame, out_root: str, batch_id: int = 0) -> str:
+    """Score transfers, write the results and the updated transfers, append and publish alerts.
+
+    Scores are written once and reused by every output, so the scoring plan runs once.
+    """
+    scored = fraud.score_transfers(txns)
+    keep = ["transaction_id", "timestamp", "sender_id", "send_amount", "send_currency", "rules", "hits",
+            "hit_count", "prior_24h", "typical_amount", "fraud_score_new", "recommended_action_new",
+            "auto_action_taken_new", "is_flagged_new", "verification_required_new", "risk_level_new"]
+    results = sinks.VersionedTable(spark, f"{out_root}/fraud_scores", DATE_COL)
+    results.write_batch(_with_date(scored.select(*keep)), batch_id)
+    stored = results.read()
+    detection = fraud.detection_result(stored)
+    updated = apply_fraud_results_frame(txns, detection)
+    sinks.VersionedTable(spark, f"{out_root}/transfers", DATE_COL).write_batch(_with_date(updated), batch_id)
+    alert_table = sinks.VersionedTable(spark, f"{out_root}/fraud_alerts", DATE_COL)
+    alert_table.write_batch(_with_date(fraud.alert_rows(stored)), batch_id)
+    events = fraud.alert_events(stored).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+                                               .alias("value"))
+    sinks.write_text_topic(events, f"{out_root}/alert_topic", batch_id)
+    return out_root
+
+
+def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every stored transfer, write scores back, raise and publish alerts."""
+    out = run_fraud_detection(spark, batch.transfers(spark, data_dir), new_run_dir(spark, "fraud"))
+    stored = sinks.VersionedTable(spark, f"{out}/fraud_scores", DATE_COL).read()
+    return fraud.detection_result(stored)
+
+
+def fraud_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert rows of flagged transfers, as appended to the alert table by the detection job."""
+    out = run_fraud_detection(spark, batch.transfers(spark, data_dir), new_run_dir(spark, "fraud"))
+    return sinks.VersionedTable(spark, f"{out}/fraud_alerts", DATE_COL).read()
+
+
+def apply_fraud_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfer table after fraud results are written back by (transaction_id, timestamp)."""
+    out = run_fraud_detection(spark, batch.transfers(spark, data_dir), new_run_dir(spark, "fraud"))
+    return sinks.VersionedTable(spark, f"{out}/transfers", DATE_COL).read() \
+        .select(*schemas.TRANSFER_COLUMNS)
+
+
+def run_publish(txns: DataFrame, topic_path: str, batch_id: int = 0) -> None:
+    """Publish stored transfers as JSON events to a text-folder topic."""
+    sinks.write_text_topic(messages.publish_transfer_events(txns), topic_path, batch_id)
+
+
+def publish_transfer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode transfers as nested JSON messages, write them to a topic folder, read them back."""
+    root = new_run_dir(spark, "publish")
+    msgs = messages.publish_transfer_events(batch.transfers(spark, data_dir))
+    msgs.write.mode("overwrite").parquet(f"{root}/messages")
+    written = spark.read.parquet(f"{root}/messages")
+    sinks.write_text_topic(written, f"{root}/topic", 0)
+    return written
+
+
+def run_validation(spark: SparkSession, raw: DataFrame, out_root: str, batch_id: int = 0) -> None:
+    """Decode and check messages; write accepted rows and a quarantine with reasons."""
+    checked = messages.checked_messages(raw)
+    checked.write.mode("overwrite").parquet(f"{out_root}/checked/{sinks.BATCH_COL}={batch_id}")
+    stored = spark.read.parquet(f"{out_root}/checked/{sinks.BATCH_COL}={batch_id}")
+    stored.filter(~F.col("valid")).select(*messages.MESSAGE_KEY, "value", "reasons") \
+        .write.mode("overwrite").parquet(f"{out_root}/quarantine/{sinks.BATCH_COL}={batch_id}")
+
+
+def validate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation result per message; rejected messages land in a quarantine folder."""
+    root = new_run_dir(spark, "validate")
+    run_validation(spark, tables.transfer_messages(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/checked/{sinks.BATCH_COL}=0") \
+        .select(*messages.MESSAGE_KEY, "transaction_id", "valid", "reasons")
+
+
+def _sender_part(df: DataFrame, buckets: int = 64) -> DataFrame:
+    return df.withColumn("_part", F.pmod(F.xxhash64("sender_id"), F.lit(buckets)).cast("int"))
+
+
+def run_sender_profiles(spark: SparkSession, txns: DataFrame, table_root: str, events_root: str,
+                        batch_id: int, as_of=config.DEFAULT_AS_OF) -> None:
+    """Upsert full profile rows by sender and emit one profile_updated event per sender."""
+    rows = _sender_part(senders.sender_profile_table(txns, as_of))
+    table = sinks.VersionedTable(spark, table_root, "_part")
+    table.upsert(rows, ["sender_id"], batch_id)
+    sinks.change_events(rows, ["sender_id"], "profile_updated") \
+        .write.mode("overwrite").parquet(f"{events_root}/{sinks.BATCH_COL}={batch_id}")
+
+
+def sender_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the sender profile table (upsert by sender) and read it back."""
+    root = new_run_dir(spark, "profiles")
+    run_sender_profiles(spark, batch.transfers(spark, data_dir), f"{root}/sender_profiles",
+                        f"{root}/profile_events", 0)
+    return sinks.VersionedTable(spark, f"{root}/sender_profiles", "_part").read().drop("_part")
+
+
+def run_geo_monthly(spark: SparkSession, txns: DataFrame, table_root: str, events_root: str,
+                    batch_id: int) -> None:
+    """Upsert the monthly geography rows (with origins, growth, impact) by place and month."""
+    geo = rollups.geo_monthly(txns)
+    rows = batch.geo_rollup_row(geo, rollups.top_origins(txns)).withColumn("window_type", F.lit("monthly"))
+    rows = rows.withColumn("_month", F.date_format("window_start", "yyyy-MM"))
+    sinks.VersionedTable(spark, table_root, "_month").upsert(rows, ["geo_id", "window_start"], batch_id)
+    sinks.change_events(rows, ["geo_id", "window_start"], "geo_updated") \
+        .write.mode("overwrite").parquet(f"{events_root}/{sinks.BATCH_COL}={batch_id}")
+
+
+def geo_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the monthly geography table and read it back."""
+    root = new_run_dir(spark, "geo")
+    run_geo_monthly(spark, batch.transfers(spark, data_dir), f"{root}/geo_analytics", f"{root}/geo_events", 0)
+    return sinks.VersionedTable(spark, f"{root}/geo_analytics", "_month").read().drop("_month", "window_type")
+
+
+def run_late_row_repair(spark: SparkSession, txns: DataFrame, corridor_root: str, batch_id: int,
+                        delay_seconds: int = 600) -> DataFrame:
+    """Recompute corridor-day rows touched by late transfers and replace them in the table."""
+    repaired = _with_date(rollups.late_row_repair(txns, delay_seconds), "window_start")
+    sinks.VersionedTable(spark, corridor_root, DATE_COL).upsert(repaired, ["corridor_id", "window_start"],
+                                                                batch_id)
+    return repaired
+
+
+def late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the corridor rollup rows touched by late-landing transfers; return those rows."""
+    root = new_run_dir(spark, "repair")
+    txns = batch.transfers(spark, data_dir)
+    run_late_row_repair(spark, txns, f"{root}/corridor_analytics", 1)
+    table = sinks.VersionedTable(spark, f"{root}/corridor_analytics", DATE_COL)
+    stored = table.read()
+    touched = rollups.late_row_repair(txns).select("corridor_id", "window_start")
+    return stored.join(touched, ["corridor_id", "window_start"], "left_semi").drop(DATE_COL)
+
+
+def run_snapshot_refresh(spark: SparkSession, txns: DataFrame, out_root: str, batch_id: int,
+                         as_of=config.DEFAULT_AS_OF, growth_as_of=config.DEFAULT_GROWTH_AS_OF) -> None:
+    """Recompute the hourly, corridor and channel summaries and the growth insights.
+
+    Each snapshot is written as a new batch folder; readers take the newest complete one,
+    so a refresh never overwrites what a reader may be scanning.
+    """
+    snaps = {
+        "realtime_summary": reports.realtime_summary(txns, as_of),
+        "corridor_summary": reports.corridor_summary(txns, as_of),
+        "channel_summary": reports.channel_summary(txns, as_of),
+        "corridor_insights": trends.corridor_growth(rollups.corridor_daily(txns), growth_as_of)
+        .withColumn("expires_at", F.current_timestamp() + F.expr(f"INTERVAL {config.RESULT_TTL_SECONDS} SECONDS")),
+    }
+    for name, df in snaps.items():
+        df.withColumn("refreshed_at", F.current_timestamp()).write.mode("overwrite") \
+            .parquet(f"{out_root}/{name}/{sinks.BATCH_COL}={batch_id}")
+
+
+def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all summary snapshots; returns the newest corridor growth insights."""
+    root = new_run_dir(spark, "snapshots")
+    run_snapshot_refresh(spark, batch.transfers(spark, data_dir), root, 0)
+    newest = max(sinks.list_batches(spark, f"{root}/corridor_insights"))
+    return spark.read.parquet(f"{root}/corridor_insights/{sinks.BATCH_COL}={newest}")
+

@@ -1,0 +1,281 @@
+"""Streaming jobs over landed files, each run to completion with ``availableNow``.
+
+In production the same handlers run with a processing-time trigger on the live topic.
+Every query keeps its checkpoint and output under a fresh folder of the session's work
+root, so a restart resumes from the checkpoint and a retried micro-batch rewrites the
+folders named by its batch id.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from remitflow import schemas
+from remitflow.functions import keys, money
+from remitflow.operators import fraud, rollups, senders, trends
+from remitflow.session import new_run_dir
+from remitflow.sources import sinks
+from remitflow.streaming import ingest, state
+
+DATE_COL = "date"
+WATERMARK = "10 minutes"
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def transfer_stream(spark: SparkSession, folder: str, file_glob: str = "transfers.parquet") -> DataFrame:
+    """Stored transfer files of ``folder`` replayed as a stream, fixed schema."""
+    return spark.readStream.schema(schemas.TRANSFERS).option("pathGlobFilter", file_glob).parquet(folder)
+
+
+# Intake --------------------------------------------------------------------------------
+
+def run_ingest(spark: SparkSession, data_dir: str, root: str) -> ingest.TransferIngest:
+    raw = ingest.message_stream(spark, data_dir, "transfer_messages.parquet")
+    handler = ingest.TransferIngest(spark, f"{root}/transfers", f"{root}/quarantine")
+    _await(ingest.start_ingest(raw, handler, f"{root}/_checkpoints/ingest"))
+    return handler
+
+
+def ingest_transfer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode, validate, quarantine and deduplicate the topic into the transfers table."""
+    root = new_run_dir(spark, "ingest")
+    handler = run_ingest(spark, data_dir, root)
+    out = handler.read()
+    return out.select(*schemas.TRANSFER_COLUMNS) if out is not None else \
+        spark.createDataFrame([], schemas.TRANSFERS)
+
+
+# Live fraud scoring -------------------------------------------------------------------
+
+class FraudSink:
+    """foreachBatch: score features with the batch rule expressions; write scores and alerts."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def __call__(self, feats: DataFrame, batch_id: int) -> None:
+        feat = feats.withColumn("typical_amount", fraud.sequence.typical_amount())
+        scored = fraud.with_rule_hits(feat)
+        scored = scored.withColumn("fraud_score_new", fraud.score_from_hits(F.col("hits")))
+        scored = scored.withColumns({f"{k}_new": v for k, v in fraud.action_columns(F.col("fraud_score_new")).items()})
+        scored = scored.withColumn("rules", F.transform("hits", lambda h: h["rule"]))
+        keep = scored.select("transaction_id", "timestamp", "sender_id", "send_amount", "send_currency", "rules",
+                             "hits", "hit_count", "prior_24h", "typical_amount", "fraud_score_new",
+                             "recommended_action_new", "auto_action_taken_new", "is_flagged_new",
+                             "verification_required_new", "risk_level_new")
+        target = f"{self.root}/scores/{sinks.BATCH_COL}={batch_id}"
+        keep.write.mode("overwrite").parquet(target)
+        stored = self.spark.read.parquet(target)
+        fraud.alert_rows(stored).write.mode("overwrite").parquet(f"{self.root}/alerts/{sinks.BATCH_COL}={batch_id}")
+        events = fraud.alert_events(stored).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+                                                   .alias("value"))
+        sinks.write_text_topic(events, f"{self.root}/alert_topic", batch_id)
+
+
+def run_stream_fraud(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Score accepted topic events against per-sender state seeded from stored transfers."""
+    handler = run_ingest(spark, data_dir, root)
+    events = handler.read()
+    live = transfer_stream(spark, f"{root}/transfers", "*.parquet") if events is not None else None
+    history = transfer_stream(spark, data_dir)
+    rows = state.sender_rows(history, seed=True)
+    if live is not None:
+        live_rows = spark.readStream.schema(events.schema).option("basePath", f"{root}/transfers") \
+            .parquet(f"{root}/transfers")
+        rows = rows.unionByName(state.sender_rows(live_rows, seed=False))
+    feats = state.sender_features_stream(rows)
+    q = feats.writeStream.foreachBatch(FraudSink(spark, f"{root}/fraud")) \
+        .option("checkpointLocation", f"{root}/_checkpoints/fraud").trigger(availableNow=True).start()
+    _await(q)
+    return root
+
+
+def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live scores of accepted topic events, history seeded from the stored transfers."""
+    root = new_run_dir(spark, "live-fraud")
+    run_stream_fraud(spark, data_dir, root)
+    ids = sinks.list_batches(spark, f"{root}/fraud/scores")
+    if not ids:
+        return fraud.detection_result(spark.createDataFrame([], _scores_schema()))
+    stored = spark.read.option("basePath", f"{root}/fraud/scores").parquet(
+        *[f"{root}/fraud/scores/{sinks.BATCH_COL}={b}" for b in ids]).drop(sinks.BATCH_COL)
+    return fraud.detection_result(stored)
+
+
+def _scores_schema():
+    return T.StructType([
+        T.StructField("transaction_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
+        T.StructField("sender_id", T.StringType()), T.StructField("rules", T.ArrayType(T.StringType())),
+        T.StructField("fraud_score_new", T.DecimalType(5, 4)),
+        T.StructField("recommended_action_new", T.StringType()),
+        T.StructField("auto_action_taken_new", T.StringType()),
+        T.StructField("is_flagged_new", T.BooleanType()),
+        T.StructField("verification_required_new", T.BooleanType()),
+        T.StructField("risk_level_new", T.StringType())])
+
+
+# Daily rollups ---------------------------------------------------------------------------
+
+class RollupUpsert:
+    """foreachBatch: upsert changed rollup rows by key and emit one change event per key."""
+
+    def __init__(self, spark: SparkSession, root: str, keys_: list[str], kind: str, finish):
+        self.table = sinks.VersionedTable(spark, f"{root}/table", DATE_COL)
+        self.events_root = f"{root}/events"
+        self.keys = keys_
+        self.kind = kind
+        self.finish = finish
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        rows = self.finish(changed).withColumn(DATE_COL, F.to_date("window_start"))
+        self.table.upsert(rows, self.keys, batch_id)
+        sinks.change_events(rows, self.keys, self.kind) \
+            .write.mode("overwrite").parquet(f"{self.events_root}/{sinks.BATCH_COL}={batch_id}")
+
+
+def _settled_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = transfer_stream(spark, data_dir)
+    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
+    return rollups.with_usd(rollups.settled(s))
+
+
+def _corridor_changes(spark, data_dir) -> DataFrame:
+    t = _settled_stream(spark, data_dir).filter(F.col("origin_country").isNotNull()
+                                                & F.col("dest_region").isNotNull())
+    return t.groupBy("origin_country", "dest_region", F.window("timestamp", "1 day")).agg(
+        F.min_by(F.struct("origin_city", "dest_country"), rollups.first_order()).alias("_f"),
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("usd").cast("decimal(25,2)").alias("total_volume_usd"))
+
+
+def _corridor_finish(g: DataFrame) -> DataFrame:
+    return g.select(
+        keys.corridor_key().alias("corridor_id"), F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"), F.lit("daily").alias("window_type"), "origin_country",
+        F.col("_f.origin_city").alias("origin_city"), F.col("_f.dest_country").alias("destination_country"),
+        F.col("dest_region").alias("destination_region"), "transaction_count", "total_volume_usd",
+        money.mean_cents_half_up(money.cents("total_volume_usd"), F.col("transaction_count"))
+        .alias("average_transaction_usd"))
+
+
+def _run_rollup(spark, changes: DataFrame, root: str, keys_: list[str], kind: str, finish) -> DataFrame:
+    handler = RollupUpsert(spark, root, keys_, kind, finish)
+    q = changes.writeStream.outputMode("update").foreachBatch(handler) \
+        .option("checkpointLocation", f"{root}/_checkpoints").trigger(availableNow=True).start()
+    _await(q)
+    return handler.table.read().drop(DATE_COL)
+
+
+def corridor_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily corridor rollup, upserted by (corridor, day) with change events."""
+    root = new_run_dir(spark, "corridor-stream")
+    return _run_rollup(spark, _corridor_changes(spark, data_dir), root, ["corridor_id", "window_start"],
+                       "corridor_updated", _corridor_finish)
+
+
+def _channel_changes(spark, data_dir) -> DataFrame:
+    t = _settled_stream(spark, data_dir).filter(F.col("channel_id").isNotNull() & F.col("agent_id").isNotNull())
+    return t.groupBy("channel_id", "agent_id", F.window("timestamp", "1 day")).agg(
+        F.min_by(F.struct("channel_name", "agent_name", "channel_type", "dest_city", "dest_country"),
+                 rollups.first_order()).alias("_f"),
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("usd").cast("decimal(25,2)").alias("transaction_volume_usd"),
+        F.count_if(F.col("status") == "completed").alias("_ok"),
+        F.count_if(F.col("status") == "failed").alias("_ko"),
+        F.sum("processing_time_ms").alias("_ms"), F.count("processing_time_ms").alias("_ms_n"))
+
+
+def _channel_finish(g: DataFrame) -> DataFrame:
+    n = F.col("transaction_count").cast("decimal(20,0)")
+    return g.select(
+        "channel_id", "agent_id", F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.col("_f.channel_name").alias("channel_name"), F.col("_f.agent_name").alias("agent_name"),
+        F.col("_f.channel_type").alias("channel_type"),
+        F.concat(F.col("_f.dest_city"), F.lit(", "), F.col("_f.dest_country")).alias("location"),
+        "transaction_count", "transaction_volume_usd",
+        F.round(F.col("_ok").cast("decimal(20,0)") / n, 4).cast("decimal(10,4)").alias("success_rate"),
+        F.round(F.col("_ko").cast("decimal(20,0)") / n, 4).cast("decimal(10,4)").alias("failure_rate"),
+        F.when(F.col("_ms_n") > 0, rollups._trunc_div(F.col("_ms"), F.col("_ms_n"))).cast("int")
+        .alias("avg_processing_time_ms"))
+
+
+def channel_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily channel-agent rollup, upserted by key with change events."""
+    root = new_run_dir(spark, "channel-stream")
+    return _run_rollup(spark, _channel_changes(spark, data_dir), root,
+                       ["channel_id", "agent_id", "window_start"], "performance_updated", _channel_finish)
+
+
+def rollup_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change notices (key, time, kind) emitted by the corridor and channel rollup streams."""
+    root = new_run_dir(spark, "changes")
+    _run_rollup(spark, _corridor_changes(spark, data_dir), f"{root}/corridor", ["corridor_id", "window_start"],
+                "corridor_updated", _corridor_finish)
+    _run_rollup(spark, _channel_changes(spark, data_dir), f"{root}/channel",
+                ["channel_id", "agent_id", "window_start"], "performance_updated", _channel_finish)
+    corridor = spark.read.parquet(f"{root}/corridor/events").drop(sinks.BATCH_COL)
+    channel = spark.read.parquet(f"{root}/channel/events").drop(sinks.BATCH_COL)
+    return corridor.unionByName(channel)
+
+
+# Keyed-state jobs -----------------------------------------------------------------------
+
+class KeyedUpsert:
+    def __init__(self, spark, root: str, key: str, finish):
+        self.table = sinks.VersionedTable(spark, f"{root}/table", "_part")
+        self.key = key
+        self.finish = finish
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        rows = self.finish(changed).withColumn("_part", F.pmod(F.xxhash64(self.key), F.lit(64)).cast("int"))
+        self.table.upsert(rows, [self.key], batch_id)
+
+
+def hourly_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sender hour-of-day histogram kept in state, upserted by sender, with peak hours."""
+    root = new_run_dir(spark, "pattern-stream")
+    s = transfer_stream(spark, data_dir)
+    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
+    patterns = state.hourly_pattern_stream(rollups.completed(s), delay=None)
+    handler = KeyedUpsert(spark, root, "sender_id",
+                          lambda df: df.withColumn("peak_hours", senders.peak_hours_of("hour_counts")))
+    q = patterns.writeStream.outputMode("update").foreachBatch(handler) \
+        .option("checkpointLocation", f"{root}/_checkpoints").trigger(availableNow=True).start()
+    _await(q)
+    return handler.table.read().drop("_part")
+
+
+class AnomalySink:
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, points: DataFrame, batch_id: int) -> None:
+        trends.with_expiry(trends.judge_anomalies(points)).write.mode("overwrite") \
+            .parquet(f"{self.root}/{sinks.BATCH_COL}={batch_id}")
+
+
+def corridor_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each completed transfer on arrival against its corridor's baseline state."""
+    root = new_run_dir(spark, "anomaly-stream")
+    s = transfer_stream(spark, data_dir)
+    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
+    t = rollups.with_usd(rollups.settled(s)).filter(F.col("origin_country").isNotNull()
+                                                    & F.col("dest_region").isNotNull())
+    rows = t.select(keys.corridor_key().alias("corridor_id"), "transaction_id", "timestamp", "status",
+                    F.unix_micros("timestamp").alias("us"), money.cents("usd").alias("cents"))
+    points = state.corridor_points_stream(rows)
+    q = points.writeStream.foreachBatch(AnomalySink(f"{root}/anomalies")) \
+        .option("checkpointLocation", f"{root}/_checkpoints").trigger(availableNow=True).start()
+    _await(q)
+    ids = sinks.list_batches(spark, f"{root}/anomalies")
+    return spark.read.parquet(*[f"{root}/anomalies/{sinks.BATCH_COL}={b}" for b in ids])
+

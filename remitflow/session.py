@@ -1,0 +1,58 @@
+"""Spark session helpers: recommended settings and the shared work folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+# Settings every job relies on: UTC event time, adaptive execution with skew handling.
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+                  app_name: str = "remitflow", extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's recommended settings."""
+    builder = SparkSession.builder.master(master).appName(app_name)
+    conf = dict(RECOMMENDED_CONF)
+    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra or {})
+    for key, value in conf.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for checkpoints and job output: the session's ``spark.checkpoint.dir``.
+
+    On a cluster this must be set to a shared file system. Only a local-mode session
+    without the setting gets a fresh private folder, which is then registered.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+    root = tempfile.mkdtemp(prefix="remitflow-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def new_run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder under the work root for one job run."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,0 +1,99 @@
+"""Sinks: versioned Parquet tables with idempotent upserts, topics as text folders.
+
+Parquet files cannot be updated in place, and Spark refuses to overwrite a path it is
+reading. A ``VersionedTable`` therefore writes each change as a new folder named by its
+batch id, holding only the partitions that batch touched. A reader takes, for every
+partition value, the newest batch that wrote it. Re-running a batch id rewrites exactly the
+same folder from the versions before it, so a retried micro-batch leaves the same result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COL = "_batch"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def list_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids present under ``root`` (folder names ``_batch=<id>``), from the listing only."""
+    if not path_exists(spark, root):
+        return []
+    fs, hpath = _fs(spark, root)
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(BATCH_COL + "="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+class VersionedTable:
+    """A Parquet table under ``root``, partitioned by ``partition_col``, written in batches."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema=None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self.schema = schema
+
+    def batches(self) -> list[int]:
+        return list_batches(self.spark, self.root)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """Current rows: per partition value, the rows of the newest batch that wrote it."""
+        ids = [b for b in self.batches() if before is None or b < before]
+        if not ids:
+            return None
+        paths = [f"{self.root}/{BATCH_COL}={b}" for b in ids]
+        df = self.spark.read.option("basePath", self.root).parquet(*paths)
+        latest = df.select(self.partition_col, BATCH_COL).distinct() \
+            .groupBy(self.partition_col).agg(F.max(BATCH_COL).alias("_newest"))
+        kept = df.join(F.broadcast(latest) if len(ids) < 1000 else latest, self.partition_col) \
+            .filter(F.col(BATCH_COL) == F.col("_newest"))
+        return kept.drop(BATCH_COL, "_newest")
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` (whole partitions) as batch ``batch_id``; a rerun replaces it."""
+        # REBALANCE lets adaptive execution size the files: small partitions are combined,
+        # a huge partition value is split, instead of one file per task and partition.
+        df.hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(self.partition_col) \
+            .parquet(f"{self.root}/{BATCH_COL}={int(batch_id)}")
+
+    def upsert(self, changes: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+        """Insert or replace rows by ``keys``, rewriting only the partitions ``changes`` touch."""
+        current = self.read(before=batch_id)
+        if current is None:
+            merged = changes
+        else:
+            touched = changes.select(self.partition_col).distinct()
+            kept = current.join(touched, self.partition_col, "left_semi") \
+                .join(changes.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(changes.select(*kept.columns))
+        self.write_batch(merged, batch_id)
+        return changes
+
+
+def write_text_topic(events: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Publish a ``value`` column as newline-delimited text, one folder per batch id."""
+    target = path if batch_id is None else f"{path}/{BATCH_COL}={int(batch_id)}"
+    events.select("value").write.mode("overwrite").text(target)
+
+
+def change_events(changes: DataFrame, key_cols: list[str], kind: str, at_col: str | None = None) -> DataFrame:
+    """One change notice per changed rollup key: (key, time, kind)."""
+    key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
+    at = F.col(at_col) if at_col else F.current_timestamp()
+    return changes.select(key.alias("key"), at.alias("changed_at"), F.lit(kind).alias("kind")).distinct()

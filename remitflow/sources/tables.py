@@ -1,0 +1,44 @@
+"""Readers for the stored tables, always with an explicit schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from remitflow import schemas
+
+
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one stored table (Parquet) from ``base_dir`` with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+
+
+def transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "transfers")
+
+
+def transfer_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "transfer_messages")
+
+
+def alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "alert_log")
+
+
+def fx_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "fx_quotes")
+
+
+def pay_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "pay_channels")
+
+
+def pay_agents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "pay_agents")
+
+
+def dest_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "dest_places")

@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+The views are the stored tables under their own names. These statements are independent
+re-statements used to test the Spark implementations; they are not used by the jobs.
+"""
+
+QUERIES: dict[str, str] = {}
