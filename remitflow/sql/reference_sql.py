@@ -1,7 +1,261 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Reference SQL (DuckDB dialect, session time zone UTC) for queries plain SQL can state.
 
-The views are the stored tables under their own names. These statements are independent
-re-statements used to test the Spark implementations; they are not used by the jobs.
+The views are the stored tables under their own names. Each statement re-states a query
+independently of the Spark code and is used only to test it.
 """
 
-QUERIES: dict[str, str] = {}
+# One row per transfer key, earliest landing kept.
+_T = """t AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id, "timestamp"
+                                 ORDER BY created_at ASC NULLS LAST) AS rn
+    FROM transfers) WHERE rn = 1)"""
+
+_A = """a AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY alert_id, "timestamp"
+                                 ORDER BY created_at ASC NULLS LAST) AS rn
+    FROM alert_log) WHERE rn = 1)"""
+
+# USD per unit by send currency, with the default for any other code.
+_RATE = """CASE send_currency WHEN 'USD' THEN 1.0000 WHEN 'AED' THEN 0.2700 WHEN 'SAR' THEN 0.2700
+            WHEN 'PHP' THEN 0.0180 WHEN 'SGD' THEN 0.7400 ELSE 0.2700 END"""
+_USD = f"round(send_amount * ({_RATE}), 2)"
+
+_AS_OF = "TIMESTAMPTZ '2024-12-25 00:00:00+00'"
+
+
+def _mean_cents(total: str, n: str) -> str:
+    """Mean of a 2-place decimal total over n rows, rounded half-up to cents, exactly."""
+    c = f"CAST({total} * 100 AS HUGEINT)"
+    return (f"CAST(CAST(sign({c}) * ((2 * abs({c}) + {n}) // (2 * {n})) AS DECIMAL(38,0)) / 100 "
+            f"AS DECIMAL(25,2))")
+
+
+def _span(seconds: int, col: str = '"timestamp"') -> str:
+    return f"{col} > {_AS_OF} - INTERVAL {seconds} SECOND AND {col} <= {_AS_OF}"
+
+
+# Sender features of the fraud rules: counts of earlier rows in the trailing spans, the
+# previous row's time and the typical (mean prior settled) USD amount.
+_FEATURES = f"""{_T},
+f AS (
+  SELECT *, epoch_us("timestamp") AS us,
+    {_USD} AS usd,
+    count(*) OVER (PARTITION BY sender_id ORDER BY epoch_us("timestamp"), transaction_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_before,
+    count(*) OVER (PARTITION BY sender_id ORDER BY epoch_us("timestamp")
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 86400000000 PRECEDING) AS old24,
+    count(*) OVER (PARTITION BY sender_id ORDER BY epoch_us("timestamp")
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 3600000000 PRECEDING) AS old1,
+    lag(epoch_us("timestamp")) OVER (PARTITION BY sender_id ORDER BY epoch_us("timestamp"), transaction_id) AS prev_us,
+    count(CASE WHEN status IN ('completed', 'failed') THEN {_USD} END) OVER w_prior AS s_n,
+    sum(CASE WHEN status IN ('completed', 'failed') THEN CAST({_USD} * 100 AS BIGINT) END) OVER w_prior AS s_c
+  FROM t
+  WINDOW w_prior AS (PARTITION BY sender_id ORDER BY epoch_us("timestamp"), transaction_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+g AS (
+  SELECT *, n_before - old24 AS c24, n_before - old1 AS c1,
+    CASE WHEN s_n > 0 AND (2 * abs(s_c) + s_n) // (2 * s_n) <> 0
+         THEN CAST(sign(s_c) * ((2 * abs(s_c) + s_n) // (2 * s_n)) AS DECIMAL(18,0)) / 100
+         ELSE 500.00 END AS typical
+  FROM f)"""
+
+QUERIES: dict[str, str] = {
+    "dedupe_transfers": f"WITH {_T} SELECT * FROM t",
+
+    "to_usd": f"""WITH {_T}
+SELECT transaction_id, "timestamp", send_currency, CAST({_RATE} AS DECIMAL(6,4)) AS usd_rate,
+       CAST({_USD} AS DECIMAL(15,2)) AS amount_usd FROM t""",
+
+    "derive_keys": f"""WITH {_T}
+SELECT transaction_id, "timestamp", origin_country || '_' || dest_region AS corridor_key,
+       origin_country || ' -> ' || dest_region AS corridor_label,
+       'GEO_' || dest_country || '_' || dest_region || '_' || dest_city AS geo_id,
+       dest_city || ', ' || dest_country AS location,
+       'ALERT_' || strftime("timestamp", '%Y%m%d_%H%M%S') || '_' || right(transaction_id, 6) AS alert_id
+FROM t""",
+
+    "derive_amounts": f"""WITH {_T}
+SELECT transaction_id, "timestamp", CAST(round(send_amount * exchange_rate, 2) AS DECIMAL(15,2)) AS receive_amount,
+       CAST(send_amount - fees AS DECIMAL(15,2)) AS total_deducted FROM t""",
+
+    "ingest_risk_label": f"""WITH {_T}
+SELECT transaction_id, "timestamp", fraud_score,
+  CASE WHEN fraud_score > 0.7 THEN 'high' WHEN fraud_score > 0.4 THEN 'medium'
+       WHEN fraud_score IS NOT NULL THEN 'low' END AS risk_level,
+  fraud_score > 0.7 AS is_flagged, fraud_score > 0.7 AS verification_required FROM t""",
+
+    "large_transaction": f"""WITH {_T}
+SELECT transaction_id, "timestamp", sender_id, 'medium' AS severity, CAST(50000 AS DECIMAL(15,2)) AS threshold,
+       send_amount AS actual_value,
+       'Large transaction: $' || CAST(send_amount AS VARCHAR) || ' (threshold: $50000)' AS description
+FROM t WHERE send_amount >= 50000""",
+
+    "velocity_check_24h": f"""WITH {_FEATURES}
+SELECT transaction_id, "timestamp", sender_id, 'medium' AS severity, CAST(5 AS DECIMAL(15,2)) AS threshold,
+       CAST(c24 AS DECIMAL(15,2)) AS actual_value,
+       'Sender has ' || c24 || ' transactions in 24h (threshold: 5)' AS description
+FROM g WHERE c24 >= 5""",
+
+    "velocity_check_1h": f"""WITH {_FEATURES}
+SELECT transaction_id, "timestamp", sender_id, 'high' AS severity, CAST(3 AS DECIMAL(15,2)) AS threshold,
+       CAST(c1 AS DECIMAL(15,2)) AS actual_value,
+       'Sender has ' || c1 || ' transactions in 1h (threshold: 3)' AS description
+FROM g WHERE c1 >= 3""",
+
+    "rapid_succession": f"""WITH {_FEATURES}
+SELECT transaction_id, "timestamp", sender_id, 'medium' AS severity, CAST(300 AS DECIMAL(15,2)) AS threshold,
+       CAST((us - prev_us) // 1000000 AS DECIMAL(15,2)) AS actual_value,
+       'Transaction within ' || ((us - prev_us) // 1000000) || 's of previous (threshold: 300s)' AS description
+FROM g WHERE prev_us IS NOT NULL AND us - prev_us < 300000000""",
+
+    "profile_lookup": f"""WITH {_FEATURES}
+SELECT transaction_id, "timestamp", sender_id, CAST(typical AS DECIMAL(15,2)) AS average_transaction,
+       14 AS frequency_days, CAST(0.1 AS DECIMAL(5,4)) AS risk_score, CAST(c24 AS INTEGER) AS txn_count_24h
+FROM g""",
+
+    "fraud_score_action": f"""WITH {_FEATURES},
+h AS (
+  SELECT transaction_id, "timestamp",
+    (CASE WHEN c24 >= 5 THEN 0.3 ELSE 0 END) + (CASE WHEN c1 >= 3 THEN 0.6 ELSE 0 END)
+    + (CASE WHEN prev_us IS NOT NULL AND us - prev_us < 300000000 THEN 0.3 ELSE 0 END)
+    + (CASE WHEN send_amount > 3 * typical THEN 0.6 ELSE 0 END)
+    + (CASE WHEN send_amount >= 50000 THEN 0.3 ELSE 0 END) AS w
+  FROM g),
+s AS (SELECT transaction_id, "timestamp", CAST(round(least(w / 2, 1), 4) AS DECIMAL(5,4)) AS fraud_score FROM h)
+SELECT transaction_id, "timestamp", fraud_score,
+  CASE WHEN fraud_score >= 0.8 THEN 'auto_block' WHEN fraud_score >= 0.5 THEN 'manual_review'
+       WHEN fraud_score >= 0.3 THEN 'enhanced_monitoring' ELSE 'none' END AS recommended_action,
+  CASE WHEN fraud_score >= 0.8 THEN 'blocked' WHEN fraud_score >= 0.5 THEN 'flagged_for_review'
+       WHEN fraud_score >= 0.3 THEN 'monitored' ELSE 'approved' END AS auto_action_taken,
+  fraud_score >= 0.5 AS is_flagged, fraud_score >= 0.5 AS verification_required,
+  CASE WHEN fraud_score >= 0.7 THEN 'high' WHEN fraud_score >= 0.4 THEN 'medium' ELSE 'low' END AS risk_level
+FROM s""",
+
+    "dashboard_metrics": f"""WITH {_T}, {_A},
+x AS (SELECT count(*) AS n, sum(send_amount) AS vol, avg(send_amount) AS mean,
+             count(DISTINCT sender_id) AS senders, count(*) FILTER (WHERE status = 'completed') AS done
+      FROM t WHERE {_span(86400)}),
+y AS (SELECT count(*) AS alerts FROM a WHERE {_span(86400)})
+SELECT CAST(n AS BIGINT) AS total_transactions_24h, CAST(coalesce(vol, 0) AS DOUBLE) AS total_volume_24h,
+       CAST(coalesce(mean, 0) AS DOUBLE) AS average_transaction, CAST(alerts AS BIGINT) AS fraud_alerts_24h,
+       CAST(senders AS BIGINT) AS active_senders,
+       CASE WHEN n > 0 THEN CAST(done AS DOUBLE) / n ELSE 0.0 END AS success_rate
+FROM x, y""",
+
+    "hourly_stats": f"""WITH {_T}
+SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS count,
+       CAST(sum(send_amount) AS DECIMAL(25,2)) AS volume, CAST(avg(fraud_score) AS DOUBLE) AS avg_fraud_score
+FROM t WHERE {_span(86400)} GROUP BY 1 ORDER BY 1""",
+
+    "fraud_stats": f"""WITH {_T}, {_A},
+x AS (SELECT count(*) AS total, count(*) FILTER (WHERE severity = 'high') AS high,
+             count(*) FILTER (WHERE severity = 'medium') AS medium, count(*) FILTER (WHERE severity = 'low') AS low,
+             count(*) FILTER (WHERE status = 'open') AS open, avg(fraud_score) AS score
+      FROM a WHERE {_span(86400)}),
+y AS (SELECT count(*) AS n, count(*) FILTER (WHERE is_flagged) AS flagged FROM t WHERE {_span(86400)})
+SELECT CAST(total AS BIGINT) AS total_alerts, CAST(high AS BIGINT) AS high_severity,
+       CAST(medium AS BIGINT) AS medium_severity, CAST(low AS BIGINT) AS low_severity,
+       CAST(open AS BIGINT) AS open_alerts, CAST(score AS DOUBLE) AS avg_fraud_score,
+       CASE WHEN n > 0 THEN CAST(flagged AS DOUBLE) / n ELSE 0.0 END AS flagged_transaction_rate
+FROM x, y""",
+
+    "top_corridors": f"""WITH {_T}
+SELECT origin_country || ' -> ' || dest_region AS corridor_id, origin_country, dest_region AS destination_region,
+       count(*) AS transaction_count, CAST(sum(send_amount) AS DOUBLE) AS total_volume,
+       CAST(avg(send_amount) AS DOUBLE) AS average_transaction
+FROM t WHERE {_span(7 * 86400)} AND origin_country IS NOT NULL AND dest_region IS NOT NULL
+GROUP BY origin_country, dest_region ORDER BY total_volume DESC NULLS LAST, corridor_id LIMIT 20""",
+
+    "channel_report": f"""WITH {_T}
+SELECT channel_name, count(*) AS transaction_count,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS DOUBLE) / count(*) AS success_rate,
+       CAST(round(avg(processing_time_ms)) AS INTEGER) AS avg_processing_time, 4.5 AS average_rating
+FROM t WHERE {_span(7 * 86400)} AND channel_name IS NOT NULL
+GROUP BY channel_name ORDER BY transaction_count DESC, channel_name""",
+
+    "geographic_report": f"""WITH {_T}
+SELECT dest_region, dest_city, count(*) AS transaction_count, CAST(sum(receive_amount) AS DOUBLE) AS total_received,
+       CAST(avg(receive_amount) AS DOUBLE) AS avg_transaction, count(DISTINCT sender_id) AS unique_senders
+FROM t WHERE {_span(30 * 86400)}
+GROUP BY dest_region, dest_city ORDER BY total_received DESC NULLS LAST, dest_region, dest_city LIMIT 50""",
+
+    "realtime_summary": f"""WITH {_T}
+SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS txn_count,
+       CAST(sum(send_amount) AS DECIMAL(25,2)) AS total_volume_usd, CAST(avg(send_amount) AS DOUBLE) AS avg_transaction_usd,
+       CAST(avg(fraud_score) AS DOUBLE) AS avg_fraud_score, count(*) FILTER (WHERE is_flagged) AS flagged_count,
+       count(DISTINCT sender_id) AS unique_senders, count(DISTINCT channel_id) AS active_channels
+FROM t WHERE {_span(86400)} GROUP BY 1 ORDER BY 1 DESC""",
+
+    "corridor_summary": f"""WITH {_T}
+SELECT origin_country, dest_region, count(*) AS txn_count, CAST(sum(send_amount) AS DECIMAL(25,2)) AS total_volume_usd,
+       CAST(avg(send_amount) AS DOUBLE) AS avg_transaction_usd, count(DISTINCT sender_id) AS unique_senders
+FROM t WHERE {_span(30 * 86400)} AND origin_country IS NOT NULL AND dest_region IS NOT NULL
+GROUP BY origin_country, dest_region ORDER BY total_volume_usd DESC NULLS LAST, origin_country, dest_region LIMIT 20""",
+
+    "channel_summary": f"""WITH {_T}
+SELECT channel_id, channel_name, channel_type, count(*) AS txn_count,
+       CAST(sum(send_amount) AS DECIMAL(25,2)) AS total_volume_usd,
+       CAST(avg(processing_time_ms) AS DOUBLE) AS avg_processing_time,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS DOUBLE) / count(*) AS success_rate
+FROM t WHERE {_span(7 * 86400)} GROUP BY channel_id, channel_name, channel_type
+ORDER BY total_volume_usd DESC NULLS LAST, channel_id, channel_name, channel_type""",
+
+    "latest_transactions": f"""WITH {_T}
+SELECT transaction_id, "timestamp", sender_name, recipient_name, send_amount, send_currency, receive_amount,
+       status, fraud_score, risk_level
+FROM t ORDER BY "timestamp" DESC, transaction_id DESC LIMIT 50""",
+
+    "list_alerts": f"""WITH {_A}
+SELECT alert_id, "timestamp", transaction_id, alert_type, severity, description, sender_id, fraud_score,
+       recommended_action, status
+FROM a ORDER BY "timestamp" DESC, alert_id DESC LIMIT 50""",
+
+    "sender_windows": f"""WITH {_T}
+SELECT sender_id,
+  count(*) FILTER (WHERE {_span(86400)}) AS txn_count_24h,
+  count(*) FILTER (WHERE {_span(7 * 86400)}) AS txn_count_7d,
+  count(*) FILTER (WHERE {_span(30 * 86400)}) AS txn_count_30d,
+  CAST(coalesce(sum(send_amount) FILTER (WHERE {_span(86400)}), 0) AS DECIMAL(25,2)) AS txn_amount_24h,
+  CAST(coalesce(sum(send_amount) FILTER (WHERE {_span(7 * 86400)}), 0) AS DECIMAL(25,2)) AS txn_amount_7d,
+  CAST(coalesce(sum(send_amount) FILTER (WHERE {_span(30 * 86400)}), 0) AS DECIMAL(25,2)) AS txn_amount_30d
+FROM t GROUP BY sender_id""",
+
+    "sender_profiles": f"""WITH {_T},
+s AS (SELECT *, {_USD} AS usd FROM t WHERE status IN ('completed', 'failed'))
+SELECT sender_id,
+  arg_min(sender_name, ("timestamp", transaction_id)) AS name,
+  arg_min(sender_email, ("timestamp", transaction_id)) AS email,
+  arg_min(sender_phone, ("timestamp", transaction_id)) AS phone,
+  arg_min(sender_kyc_level, ("timestamp", transaction_id)) AS kyc_level,
+  arg_min(sender_customer_since, ("timestamp", transaction_id)) AS registration_date,
+  arg_min(origin_country, ("timestamp", transaction_id)) AS country_of_residence,
+  count(*) AS total_transactions, CAST(sum(usd) AS DECIMAL(25,2)) AS total_sent_usd,
+  {_mean_cents("sum(usd)", "count(*)")} AS average_transaction_usd,
+  CAST(min("timestamp") AS DATE) AS first_transaction_date, CAST(max("timestamp") AS DATE) AS last_transaction_date
+FROM s GROUP BY sender_id""",
+
+    "corridor_daily": f"""WITH {_T},
+s AS (SELECT *, {_USD} AS usd FROM t
+      WHERE status IN ('completed', 'failed') AND origin_country IS NOT NULL AND dest_region IS NOT NULL)
+SELECT origin_country || '_' || dest_region AS corridor_id, date_trunc('day', "timestamp") AS window_start,
+  date_trunc('day', "timestamp") + INTERVAL 1 DAY AS window_end, 'daily' AS window_type, origin_country,
+  arg_min(origin_city, ("timestamp", transaction_id)) AS origin_city,
+  arg_min(dest_country, ("timestamp", transaction_id)) AS destination_country,
+  dest_region AS destination_region, count(*) AS transaction_count,
+  CAST(sum(usd) AS DECIMAL(25,2)) AS total_volume_usd,
+  {_mean_cents("sum(usd)", "count(*)")} AS average_transaction_usd
+FROM s GROUP BY origin_country, dest_region, date_trunc('day', "timestamp")""",
+
+    "geo_monthly": f"""WITH {_T},
+s AS (SELECT * FROM t WHERE status = 'completed' AND dest_country IS NOT NULL AND dest_region IS NOT NULL
+      AND dest_city IS NOT NULL)
+SELECT 'GEO_' || dest_country || '_' || dest_region || '_' || dest_city AS geo_id,
+  date_trunc('month', "timestamp") AS window_start, date_trunc('month', "timestamp") + INTERVAL 1 MONTH AS window_end,
+  dest_country AS country, dest_region AS region, arg_min(dest_province, ("timestamp", transaction_id)) AS province,
+  dest_city AS city, CAST(sum(receive_amount) AS DECIMAL(25,2)) AS total_received_php, count(*) AS transaction_count,
+  count(DISTINCT recipient_id) AS unique_recipients,
+  {_mean_cents("sum(receive_amount)", "count(*)")} AS average_transaction_php
+FROM s GROUP BY dest_country, dest_region, dest_city, date_trunc('month', "timestamp")""",
+}
