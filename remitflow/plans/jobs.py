@@ -18,12 +18,19 @@ from remitflow.session import new_run_dir
 from remitflow.sources import messages, sinks, tables
 
 DATE_COL = "date"
+# Derived fraud tables (scores, alerts) are partitioned by UTC month: far fewer, larger
+# files than daily folders, and still pruned by time.
+MONTH_COL = "month"
 
 
 def _with_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn(DATE_COL, F.to_date(F.col(ts)))
 
 
+def _with_month(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+    return df.withColumn(MONTH_COL, F.date_format(F.col(ts), "yyyy-MM"))
+
+
 def apply_fraud_results_frame(txns: DataFrame, results: DataFrame) -> DataFrame:
     """Stored rows with score, both flags and risk level replaced by key; all else kept."""
     r = results.select("transaction_id", "timestamp",
@@ -49,14 +56,14 @@ def run_fraud_detection(spark: SparkSession, txns: DataFrame, out_root: str, bat
     keep = ["transaction_id", "timestamp", "sender_id", "send_amount", "send_currency", "rules", "hits",
             "hit_count", "prior_24h", "typical_amount", "fraud_score_new", "recommended_action_new",
             "auto_action_taken_new", "is_flagged_new", "verification_required_new", "risk_level_new"]
-    results = sinks.VersionedTable(spark, f"{out_root}/fraud_scores", DATE_COL)
-    results.write_batch(_with_date(scored.select(*keep)), batch_id)
+    results = sinks.VersionedTable(spark, f"{out_root}/fraud_scores", MONTH_COL)
+    results.write_batch(_with_month(scored.select(*keep)), batch_id)
     stored = results.read()
     detection = fraud.detection_result(stored)
     updated = apply_fraud_results_frame(txns, detection)
     sinks.VersionedTable(spark, f"{out_root}/transfers", DATE_COL).write_batch(_with_date(updated), batch_id)
-    alert_table = sinks.VersionedTable(spark, f"{out_root}/fraud_alerts", DATE_COL)
-    alert_table.write_batch(_with_date(fraud.alert_rows(stored)), batch_id)
+    alert_table = sinks.VersionedTable(spark, f"{out_root}/fraud_alerts", MONTH_COL)
+    alert_table.write_batch(_with_month(fraud.alert_rows(stored)), batch_id)
     events = fraud.alert_events(stored).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
                                                .alias("value"))
     sinks.write_text_topic(events, f"{out_root}/alert_topic", batch_id)
@@ -66,14 +73,14 @@ def run_fraud_detection(spark: SparkSession, txns: DataFrame, out_root: str, bat
 def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored transfer, write scores back, raise and publish alerts."""
     out = run_fraud_detection(spark, batch.transfers(spark, data_dir), new_run_dir(spark, "fraud"))
-    stored = sinks.VersionedTable(spark, f"{out}/fraud_scores", DATE_COL).read()
+    stored = sinks.VersionedTable(spark, f"{out}/fraud_scores", MONTH_COL).read()
     return fraud.detection_result(stored)
 
 
 def fraud_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows of flagged transfers, as appended to the alert table by the detection job."""
     out = run_fraud_detection(spark, batch.transfers(spark, data_dir), new_run_dir(spark, "fraud"))
-    return sinks.VersionedTable(spark, f"{out}/fraud_alerts", DATE_COL).read()
+    return sinks.VersionedTable(spark, f"{out}/fraud_alerts", MONTH_COL).read().drop(MONTH_COL)
 
 
 def apply_fraud_results(spark: SparkSession, data_dir: str) -> DataFrame:
