@@ -89,16 +89,6 @@ def sender_activity(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_R
     base = base.withColumn("_t_flag", F.coalesce(counts, F.lit(False)).cast("int")) \
         .withColumn("_t_cents", F.when(F.col("_t_flag") == 1, money.cents("usd")).otherwise(F.lit(0)))
 
-    # Lifetime prefix per (sender, bucket): small table, one row per active sender-bucket.
-    per_bucket = base.groupBy(sender, "_bucket").agg(
-        F.sum("_t_flag").alias("_b_n"), F.sum("_t_cents").alias("_b_c"))
-    before_w = Window.partitionBy(sender).orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        sender, "_bucket",
-        F.coalesce(F.sum("_b_n").over(before_w), F.lit(0)).alias("_pre_n"),
-        F.coalesce(F.sum("_b_c").over(before_w), F.lit(0)).alias("_pre_c"))
-
     u = with_halo(base, width)
     w = seq_window(sender)
     run_w = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -112,6 +102,17 @@ def sender_activity(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_R
           .withColumn("prior_24h", prior_count_within(rules.velocity_24h_seconds, sender))
           .withColumn("prior_1h", prior_count_within(rules.velocity_1h_seconds, sender))
           .filter(~F.col("_halo")))
+    # Lifetime prefix per (sender, bucket): totals of the small (sender, bucket) table before
+    # this bucket. The totals come from the rows already partitioned by (sender, bucket),
+    # so they reuse that shuffle; only the small table is shuffled again, by sender.
+    per_bucket = u.groupBy(sender, "_bucket").agg(
+        F.sum("_t_flag").alias("_b_n"), F.sum("_t_cents").alias("_b_c"))
+    before_w = Window.partitionBy(sender).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(
+        sender, "_bucket",
+        F.coalesce(F.sum("_b_n").over(before_w), F.lit(0)).alias("_pre_n"),
+        F.coalesce(F.sum("_b_c").over(before_w), F.lit(0)).alias("_pre_c"))
     out = u.join(prefix, [sender, "_bucket"], "left")
     out = (out.withColumn("settled_before", (F.col("_pre_n") + F.col("_in_n")).cast("long"))
               .withColumn("settled_cents_before", (F.col("_pre_c") + F.col("_in_c")).cast("long"))
