@@ -41,23 +41,38 @@ def cents(amount: Column | str) -> Column:
 
 
 def exact_int_div(a: Column, b: Column) -> Column:
-    """Floor division of longs, exact for every magnitude (b > 0)."""
-    rem = F.pmod(a, b)
-    return ((a - rem).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
+    """Floor division of integers (as decimal(38,0)), exact for every magnitude (b > 0)."""
+    a = a.cast("decimal(38,0)")
+    b = b.cast("decimal(38,0)")
+    return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
 def half_up_div(numerator: Column, denominator: Column) -> Column:
-    """Long quotient rounded half away from zero; null when the denominator is 0 or null."""
-    num = numerator.cast("long")
-    den = F.when(denominator != 0, denominator.cast("long"))
+    """Integer quotient rounded half away from zero; null when the denominator is 0 or null."""
+    num = numerator.cast("decimal(38,0)")
+    den = F.when(denominator != 0, denominator.cast("decimal(38,0)"))
     q = exact_int_div(F.abs(num) * 2 + den, den * 2)
     return F.when(num < 0, -q).otherwise(q)
 
 
+def div_half_up(numerator: Column, denominator: Column, places: int, scale: int = 2) -> Column:
+    """numerator / denominator rounded half-up to ``places``, both decimals of ``scale``.
+
+    Works on scaled integers, so no intermediate quotient is cut to a fixed number of
+    digits before the final rounding. Null when the denominator is 0 or null.
+    """
+    unit = 10 ** scale
+    num = (numerator * unit).cast("decimal(38,0)") * F.lit(10 ** places).cast("decimal(38,0)")
+    den = (denominator * unit).cast("decimal(38,0)")
+    sign = F.when((num < 0) != (den < 0), -1).otherwise(1)
+    q = half_up_div(F.abs(num), F.abs(den))
+    return (sign * q).cast("decimal(38,0)") / F.lit(10 ** places).cast("decimal(38,0)")
+
+
 def mean_cents_half_up(total_cents: Column, count: Column) -> Column:
     """Mean of a cent total over ``count`` rows, rounded half-up to cents, as decimal(25,2)."""
     q = half_up_div(total_cents, count)
-    return (q.cast("decimal(38,0)") / 100).cast("decimal(25,2)")
+    return (q / 100).cast("decimal(25,2)")
 
 
 def round_half_up(value: Column, places: int, type_: str) -> Column:

@@ -22,7 +22,7 @@ D38 = "decimal(38,0)"
 
 def _growth(cur: Column, base: Column) -> Column:
     """(cur - base) / base rounded half-up to 4 places; null unless base > 0."""
-    return F.when(base > 0, F.round((cur - base) / base, 4)).cast("decimal(20,4)")
+    return F.when(base > 0, money.div_half_up(cur - base, base, 4)).cast("decimal(20,4)")
 
 
 def geo_growth(geo: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def geo_seasonality(geo: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(w).alias("months_used"),
         F.sum("total_received_php").over(w).alias("_s"))
     mean = F.col("_s") / F.col("_n").cast("decimal(20,0)")
-    index = F.when(F.col("_s") != 0, F.round(F.col("total_received_php") * F.col("_n").cast("decimal(20,0)")
-                                           / F.col("_s"), 4))
+    index = money.div_half_up(F.col("total_received_php") * F.col("_n").cast("decimal(20,0)"), F.col("_s"), 4)
     return g.select("geo_id", "window_start", F.col("months_used").cast("int"),
                     mean.cast("double").alias("trailing_mean"),
                     index.cast("decimal(20,4)").alias("seasonality_index"))
@@ -96,7 +95,7 @@ def corridor_growth(daily: DataFrame, as_of=config.DEFAULT_GROWTH_AS_OF, k: int
         F.sum(F.when(prev, F.col("total_volume_usd"))).alias("_p"),
         F.count_if(cur).alias("_nc"), F.count_if(prev).alias("_np"))
     q = g.filter((F.col("_nc") > 0) & (F.col("_np") > 0) & (F.col("_p") > 0))
-    growth = F.round((F.col("_c") - F.col("_p")) * 100 / F.col("_p"), 2).cast("decimal(20,2)")
+    growth = money.div_half_up((F.col("_c") - F.col("_p")) * 100, F.col("_p"), 2).cast("decimal(20,2)")
     w = Window.partitionBy(F.lit(0)).orderBy(F.col("growth_percent").desc(), F.col("corridor_id").asc())
     top = q.withColumn("growth_percent", growth).orderBy(F.col("growth_percent").desc(),
                                                          F.col("corridor_id").asc()).limit(k)

@@ -259,3 +259,177 @@ SELECT 'GEO_' || dest_country || '_' || dest_region || '_' || dest_city AS geo_i
   {_mean_cents("sum(receive_amount)", "count(*)")} AS average_transaction_php
 FROM s GROUP BY dest_country, dest_region, dest_city, date_trunc('month', "timestamp")""",
 }
+
+_SETTLED = "status IN ('completed', 'failed')"
+_DAILY = f"""{_T},
+s AS (SELECT *, {_USD} AS usd FROM t
+      WHERE {_SETTLED} AND origin_country IS NOT NULL AND dest_region IS NOT NULL),
+daily AS (
+  SELECT origin_country || '_' || dest_region AS corridor_id, date_trunc('day', "timestamp") AS window_start,
+    count(*) AS transaction_count, CAST(sum(usd) AS DECIMAL(25,2)) AS total_volume_usd,
+    {_mean_cents("sum(usd)", "count(*)")} AS average_transaction_usd
+  FROM s GROUP BY origin_country, dest_region, date_trunc('day', "timestamp"))"""
+
+_GEO = f"""{_T},
+gs AS (SELECT *, 'GEO_' || dest_country || '_' || dest_region || '_' || dest_city AS geo_id,
+              date_trunc('month', "timestamp") AS window_start
+       FROM t WHERE status = 'completed' AND dest_country IS NOT NULL AND dest_region IS NOT NULL
+       AND dest_city IS NOT NULL),
+geo AS (SELECT geo_id, window_start, CAST(sum(receive_amount) AS DECIMAL(25,2)) AS total_received_php,
+               count(DISTINCT recipient_id) AS unique_recipients
+        FROM gs GROUP BY geo_id, window_start)"""
+
+QUERIES.update({
+    "channel_daily": f"""WITH {_T},
+s AS (SELECT *, {_USD} AS usd FROM t WHERE {_SETTLED} AND channel_id IS NOT NULL AND agent_id IS NOT NULL)
+SELECT channel_id, agent_id, date_trunc('day', "timestamp") AS window_start,
+  date_trunc('day', "timestamp") + INTERVAL 1 DAY AS window_end,
+  arg_min(channel_name, ("timestamp", transaction_id)) AS channel_name,
+  arg_min(agent_name, ("timestamp", transaction_id)) AS agent_name,
+  arg_min(channel_type, ("timestamp", transaction_id)) AS channel_type,
+  arg_min(dest_city || ', ' || dest_country, ("timestamp", transaction_id)) AS location,
+  count(*) AS transaction_count, CAST(sum(usd) AS DECIMAL(25,2)) AS transaction_volume_usd,
+  CAST(round(CAST(count(*) FILTER (WHERE status = 'completed') AS DECIMAL(20,0)) / count(*), 4) AS DECIMAL(10,4))
+    AS success_rate,
+  CAST(round(CAST(count(*) FILTER (WHERE status = 'failed') AS DECIMAL(20,0)) / count(*), 4) AS DECIMAL(10,4))
+    AS failure_rate,
+  CAST(trunc(sum(processing_time_ms) / count(processing_time_ms)) AS INTEGER) AS avg_processing_time_ms
+FROM s GROUP BY channel_id, agent_id, date_trunc('day', "timestamp")""",
+
+    "top_origins": f"""WITH {_GEO},
+per AS (SELECT geo_id, window_start, origin_country, sum(receive_amount) AS v FROM gs
+        GROUP BY geo_id, window_start, origin_country),
+tot AS (SELECT geo_id, window_start, sum(v) AS total FROM per GROUP BY geo_id, window_start),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY geo_id, window_start
+                                        ORDER BY v DESC NULLS LAST, origin_country) AS rank
+           FROM per WHERE origin_country IS NOT NULL)
+SELECT r.geo_id, r.window_start, CAST(rank AS INTEGER) AS rank, origin_country AS country,
+       CAST(v AS DECIMAL(25,2)) AS volume_php,
+       CAST(CASE WHEN total <> 0 THEN round(v / total, 4) END AS DECIMAL(10,4)) AS share
+FROM ranked r JOIN tot USING (geo_id, window_start) WHERE rank <= 10""",
+
+    "geo_growth": f"""WITH {_GEO}
+SELECT g.geo_id, g.window_start, g.total_received_php,
+  CAST(CASE WHEN m.total_received_php > 0 THEN round((g.total_received_php - m.total_received_php)
+       / m.total_received_php, 4) END AS DECIMAL(20,4)) AS mom_growth,
+  CAST(CASE WHEN y.total_received_php > 0 THEN round((g.total_received_php - y.total_received_php)
+       / y.total_received_php, 4) END AS DECIMAL(20,4)) AS yoy_growth
+FROM geo g
+LEFT JOIN geo m ON m.geo_id = g.geo_id AND m.window_start = g.window_start - INTERVAL 1 MONTH
+LEFT JOIN geo y ON y.geo_id = g.geo_id AND y.window_start = g.window_start - INTERVAL 12 MONTH""",
+
+    "economic_impact": f"""WITH {_GEO}
+SELECT geo_id, window_start,
+  CAST(round(total_received_php / (CASE WHEN coalesce(unique_recipients, 0) = 0 THEN 1 ELSE unique_recipients END
+       * 4.5), 2) AS DECIMAL(25,2)) AS per_capita_remittance,
+  CAST(total_received_php * 0.0001 AS DECIMAL(25,8)) AS gdp_contribution_estimate,
+  CAST(round(least(total_received_php / (CASE WHEN coalesce(unique_recipients, 0) = 0 THEN 1
+       ELSE unique_recipients END * 4.5) / 15000, 1), 4) AS DECIMAL(10,4)) AS remittance_dependency_index
+FROM geo""",
+
+    "geo_seasonality": f"""WITH {_GEO},
+w AS (SELECT g.geo_id, g.window_start, g.total_received_php, count(h.total_received_php) AS n,
+             count(*) AS months_used, sum(h.total_received_php) AS s
+      FROM geo g JOIN geo h ON h.geo_id = g.geo_id AND h.window_start > g.window_start - INTERVAL 12 MONTH
+                              AND h.window_start <= g.window_start
+      GROUP BY g.geo_id, g.window_start, g.total_received_php)
+SELECT geo_id, window_start, CAST(months_used AS INTEGER) AS months_used, CAST(s / n AS DOUBLE) AS trailing_mean,
+       CAST(CASE WHEN s <> 0 THEN round(total_received_php * n / s, 4) END AS DECIMAL(20,4)) AS seasonality_index
+FROM w""",
+
+    "corridor_growth": f"""WITH {_DAILY},
+a AS (SELECT corridor_id,
+        sum(total_volume_usd) FILTER (WHERE window_start > TIMESTAMPTZ '2024-12-17 23:59:59+00'
+                                      AND window_start <= TIMESTAMPTZ '2024-12-24 23:59:59+00') AS c,
+        sum(total_volume_usd) FILTER (WHERE window_start > TIMESTAMPTZ '2024-12-10 23:59:59+00'
+                                      AND window_start <= TIMESTAMPTZ '2024-12-17 23:59:59+00') AS p
+      FROM daily GROUP BY corridor_id),
+q AS (SELECT *, CAST(round((c - p) * 100 / p, 2) AS DECIMAL(20,2)) AS growth_percent FROM a
+      WHERE c IS NOT NULL AND p IS NOT NULL AND p > 0)
+SELECT CAST(row_number() OVER (ORDER BY growth_percent DESC, corridor_id) AS INTEGER) AS rank, corridor_id,
+       CAST(c AS DECIMAL(25,2)) AS current_volume, CAST(p AS DECIMAL(25,2)) AS previous_volume, growth_percent,
+       'high_growth_corridor' AS insight_type
+FROM q ORDER BY growth_percent DESC, corridor_id LIMIT 5""",
+
+    "corridor_period_growth": f"""WITH {_DAILY}
+SELECT d.corridor_id, d.window_start, d.total_volume_usd,
+  CAST(CASE WHEN p.total_volume_usd > 0 THEN round((d.total_volume_usd - p.total_volume_usd)
+       / p.total_volume_usd, 4) END AS DECIMAL(20,4)) AS dod_growth,
+  CAST(CASE WHEN y.total_volume_usd > 0 THEN round((d.total_volume_usd - y.total_volume_usd)
+       / y.total_volume_usd, 4) END AS DECIMAL(20,4)) AS yoy_growth
+FROM daily d
+LEFT JOIN daily p ON p.corridor_id = d.corridor_id AND p.window_start = d.window_start - INTERVAL 1 DAY
+LEFT JOIN daily y ON y.corridor_id = d.corridor_id AND y.window_start = d.window_start - INTERVAL 12 MONTH""",
+
+    "corridor_rates": f"""WITH {_T}
+SELECT origin_country || '_' || dest_region AS corridor_id, send_currency, date_trunc('day', "timestamp") AS window_start,
+  CAST(avg(exchange_rate) AS DOUBLE) AS avg_rate, max(exchange_rate) AS max_rate, min(exchange_rate) AS min_rate,
+  count(*) AS rate_count,
+  CASE WHEN avg(exchange_rate) <> 0 THEN stddev_pop(CAST(exchange_rate AS DOUBLE)) / avg(exchange_rate) END
+    AS volatility
+FROM t WHERE exchange_rate IS NOT NULL AND send_currency IS NOT NULL AND origin_country IS NOT NULL
+  AND dest_region IS NOT NULL
+GROUP BY 1, 2, 3""",
+
+    "channel_latency": f"""WITH {_T}
+SELECT channel_id, agent_id, date_trunc('day', "timestamp") AS window_start,
+  CAST(quantile_cont(processing_time_ms, 0.5) AS DOUBLE) AS p50_ms,
+  CAST(quantile_cont(processing_time_ms, 0.95) AS DOUBLE) AS p95_ms,
+  CAST(quantile_cont(processing_time_ms, 0.99) AS DOUBLE) AS p99_ms,
+  CAST(count(*) FILTER (WHERE processing_time_ms <= 5000) AS DOUBLE) / count(*) AS within_sla_share
+FROM t WHERE {_SETTLED} AND channel_id IS NOT NULL AND agent_id IS NOT NULL AND processing_time_ms IS NOT NULL
+GROUP BY 1, 2, 3""",
+
+    "corridor_population": f"""WITH {_T},
+s AS (SELECT *, {_USD} AS usd, origin_country || '_' || dest_region AS corridor_id,
+             date_trunc('day', "timestamp") AS window_start
+      FROM t WHERE {_SETTLED} AND origin_country IS NOT NULL AND dest_region IS NOT NULL),
+firsts AS (SELECT corridor_id, sender_id, min(window_start) AS window_start FROM s
+           WHERE sender_id IS NOT NULL GROUP BY 1, 2),
+news AS (SELECT corridor_id, window_start, count(*) AS new_senders FROM firsts GROUP BY 1, 2)
+SELECT g.corridor_id, g.window_start, g.median_usd, g.unique_senders, g.unique_recipients,
+       CAST(coalesce(n.new_senders, 0) AS BIGINT) AS new_senders
+FROM (SELECT corridor_id, window_start, CAST(quantile_cont(CAST(usd AS DOUBLE), 0.5) AS DOUBLE) AS median_usd,
+             count(DISTINCT sender_id) AS unique_senders, count(DISTINCT recipient_id) AS unique_recipients
+      FROM s GROUP BY 1, 2) g LEFT JOIN news n USING (corridor_id, window_start)""",
+
+    "derive_lifecycle": f"""WITH {_T}
+SELECT transaction_id, "timestamp",
+  CASE WHEN status = 'completed' THEN 'remittance_completed' ELSE 'remittance_initiated' END AS event_type,
+  CASE WHEN status = 'completed' THEN "timestamp" + processing_time_ms * INTERVAL 1 MILLISECOND END
+    AS completion_timestamp,
+  CASE WHEN status = 'failed' THEN failure_reason END AS failure_reason
+FROM t""",
+
+    "derive_calendar": f"""WITH {_T}
+SELECT transaction_id, "timestamp", CAST(hour("timestamp") AS INTEGER) AS hour_of_day,
+  date_trunc('day', "timestamp") AS day_start, date_trunc('month', "timestamp") AS month_start,
+  date_trunc('month', "timestamp") - INTERVAL 1 MONTH AS prev_month_start,
+  date_trunc('month', "timestamp") - INTERVAL 12 MONTH AS last_year_month_start
+FROM t""",
+
+    "enrich_dimensions": f"""WITH {_T},
+pl AS (SELECT city, region, min(city_code) AS city_code, arg_min(province, city_code) AS ref_province
+       FROM dest_places GROUP BY city, region)
+SELECT t.transaction_id, t."timestamp", t.channel_id, c.channel_name AS ref_channel_name,
+  c.channel_type AS ref_channel_type, c.active AS channel_active, t.agent_id, a.agent_name AS ref_agent_name,
+  a.home_country AS agent_home_country, pl.city_code, pl.ref_province
+FROM t LEFT JOIN pay_channels c ON c.channel_id = t.channel_id
+LEFT JOIN pay_agents a ON a.agent_id = t.agent_id
+LEFT JOIN pl ON pl.city = t.dest_city AND pl.region = t.dest_region""",
+
+    "channel_share": f"""WITH {_T},
+g AS (SELECT channel_name, count(*) AS transaction_count FROM t
+      WHERE {_span(7 * 86400)} AND channel_name IS NOT NULL GROUP BY channel_name)
+SELECT channel_name, transaction_count, CAST(transaction_count AS DOUBLE) / sum(transaction_count) OVER () AS share
+FROM g""",
+
+    "channel_health": f"""WITH {_T},
+g AS (SELECT channel_name, count(*) AS n, count(*) FILTER (WHERE status = 'completed') AS done FROM t
+      WHERE {_span(7 * 86400)} AND channel_name IS NOT NULL GROUP BY channel_name)
+SELECT channel_name, n AS transaction_count,
+  CAST(round(CAST(done AS DECIMAL(20,0)) * 100 / n, 1) AS DOUBLE) AS success_percent,
+  CASE WHEN CAST(done AS DECIMAL(20,0)) * 100 / n >= 95 THEN 'green'
+       WHEN CAST(done AS DECIMAL(20,0)) * 100 / n >= 90 THEN 'orange' ELSE 'red' END AS health
+FROM g""",
+})
