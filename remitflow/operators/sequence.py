@@ -129,3 +129,25 @@ def typical_amount(n: Column | str = "settled_before",
     mean = money.mean_cents_half_up(c, n).cast("decimal(15,2)")
     default = F.lit(config.DEFAULT_TYPICAL_AMOUNT).cast("decimal(15,2)")
     return F.when((n > 0) & (mean != 0), mean).otherwise(default)
+
+
+def totals_before(df: DataFrame, keys: list[str], bucket: str, order: list[str],
+                  values: dict[str, Column]) -> DataFrame:
+    """Add, per row, the sums of ``values`` over rows of the same ``keys`` that come earlier
+    in (``bucket``, ``order``) order.
+
+    The work is split by (keys, bucket): a running sum inside each bucket plus the totals
+    of the earlier buckets, taken from the small (keys, bucket) table. A hot key therefore
+    spreads over as many tasks as it has buckets.
+    """
+    names = list(values)
+    base = df.withColumns({f"_v_{n}": c for n, c in values.items()})
+    run_w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    base = base.withColumns({f"_in_{n}": F.coalesce(F.sum(f"_v_{n}").over(run_w), F.lit(0)) for n in names})
+    per_bucket = base.groupBy(*keys, bucket).agg(*[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in names])
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select(*keys, bucket, *[F.coalesce(F.sum(f"_b_{n}").over(before), F.lit(0))
+                                                 .alias(f"_p_{n}") for n in names])
+    out = base.join(prefix, [*keys, bucket], "left")
+    out = out.withColumns({n: F.col(f"_in_{n}") + F.coalesce(F.col(f"_p_{n}"), F.lit(0)) for n in names})
+    return out.drop(*[f"_{k}_{n}" for k in ("v", "in", "p") for n in names])

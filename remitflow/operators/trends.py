@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from remitflow import config
 from remitflow.functions import keys, money
-from remitflow.operators import rollups
+from remitflow.operators import rollups, sequence
 
 D38 = "decimal(38,0)"
 
@@ -149,11 +149,13 @@ def corridor_anomalies(txns: DataFrame, daily: DataFrame | None = None, z: int =
         .select("transaction_id", "timestamp", "status", "usd",
                 keys.corridor_key().alias("corridor_id"),
                 F.unix_date(F.to_date("timestamp")).alias("_dn"))
-    # Running mean of the same corridor-day's earlier settled rows (partition = one day).
-    run = Window.partitionBy("corridor_id", "_dn").orderBy("timestamp", "transaction_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_tn", F.count("usd").over(run)) \
-        .withColumn("_tc", F.sum(money.cents("usd")).over(run))
+    # Count and cents of the same corridor-day's earlier settled rows, split by hour so a
+    # busy corridor-day is spread over up to 24 tasks.
+    s = sequence.totals_before(
+        s.withColumn("_hour", F.hour("timestamp")), ["corridor_id", "_dn"], "_hour",
+        ["timestamp", "transaction_id"],
+        {"_tn": F.when(F.col("usd").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+         "_tc": F.coalesce(money.cents("usd"), F.lit(0))})
     c = s.filter((F.col("status") == config.COMPLETED) & F.col("usd").isNotNull())
     j = c.join(base, ["corridor_id", "_dn"], "left")
     today = F.when(F.col("_tn") > 0, money.half_up_div(F.col("_tc"), F.col("_tn")))
