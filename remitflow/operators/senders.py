@@ -120,9 +120,9 @@ def sender_habits(txns: DataFrame, rates: dict | None = None, default=None) -> D
     s = rollups.with_usd(rollups.settled(txns), rates, default)
     g = s.groupBy("sender_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"),
-        F.percentile(F.col("usd").cast("double"), 0.25).alias("amount_p25"),
-        F.percentile(F.col("usd").cast("double"), 0.75).alias("amount_p75"))
+        F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
+    g = g.join(exact_percentiles(s, ["sender_id"], "usd", {"amount_p25": 0.25, "amount_p75": 0.75}),
+               "sender_id", "left")
     span_days = (F.unix_micros("_hi") - F.unix_micros("_lo")) / F.lit(86400.0 * 1_000_000)
     g = g.select("sender_id",
                  F.when(F.col("_n") >= 2, span_days / (F.col("_n") - 1)).cast("double").alias("avg_days_between"),
@@ -135,6 +135,31 @@ def sender_habits(txns: DataFrame, rates: dict | None = None, default=None) -> D
     return g.join(top, "sender_id", "left")
 
 
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, points: dict[str, float]) -> DataFrame:
+    """Exact percentiles (linear interpolation at position (n-1)p) per group of ``keys``.
+
+    Rows are first counted per (group, value) with map-side partial aggregation, so a busy
+    group ships one row per distinct value, not one per transfer; positions are then found
+    with running counts over the distinct values.
+    """
+    v = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    v = v.withColumn("_cum", F.sum("_c").over(w)) \
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    aggs = []
+    for name, p in points.items():
+        pos = (F.col("_n") - 1) * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        aggs += [F.min(F.when(F.col("_cum") > lo, F.col("_v"))).alias(f"_{name}_lo"),
+                 F.min(F.when(F.col("_cum") > hi, F.col("_v"))).alias(f"_{name}_hi"),
+                 F.first(pos - lo).alias(f"_{name}_f")]
+    g = v.groupBy(*keys).agg(*aggs)
+    out = [(F.col(f"_{n}_lo").cast("double") + (F.col(f"_{n}_hi").cast("double") - F.col(f"_{n}_lo").cast("double"))
+            * F.col(f"_{n}_f")).alias(n) for n in points]
+    return g.select(*keys, *out)
+
+
 def sender_risk(scored: DataFrame) -> DataFrame:
     """Per sender: mean fraud score, its band, flagged and scored counts, last scored time."""
     g = scored.groupBy("sender_id").agg(

@@ -433,3 +433,18 @@ SELECT channel_name, n AS transaction_count,
        WHEN CAST(done AS DECIMAL(20,0)) * 100 / n >= 90 THEN 'orange' ELSE 'red' END AS health
 FROM g""",
 })
+
+QUERIES.update({
+    "sender_habits": f"""WITH {_T},
+s AS (SELECT *, {_USD} AS usd FROM t WHERE {_SETTLED}),
+g AS (SELECT sender_id,
+        CASE WHEN count(*) >= 2 THEN (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 86400e6
+             / (count(*) - 1) END AS avg_days_between,
+        CAST(quantile_cont(CAST(usd AS DOUBLE), 0.25) AS DOUBLE) AS amount_p25,
+        CAST(quantile_cont(CAST(usd AS DOUBLE), 0.75) AS DOUBLE) AS amount_p75
+      FROM s GROUP BY sender_id),
+wd AS (SELECT sender_id, isodow("timestamp") AS wd, count(*) AS c FROM s GROUP BY 1, 2),
+top AS (SELECT sender_id, list(CAST(wd AS INTEGER) ORDER BY c DESC, wd) AS l FROM wd GROUP BY sender_id)
+SELECT g.sender_id, avg_days_between, amount_p25, amount_p75, l[1:3] AS top_weekdays
+FROM g LEFT JOIN top USING (sender_id)""",
+})
