@@ -141,14 +141,14 @@ class RollupUpsert:
             .write.mode("overwrite").parquet(f"{self.events_root}/{sinks.BATCH_COL}={batch_id}")
 
 
-def _settled_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = transfer_stream(spark, data_dir)
+def _settled_stream(spark: SparkSession, data_dir: str, file_glob: str = "transfers.parquet") -> DataFrame:
+    s = transfer_stream(spark, data_dir, file_glob)
     s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
     return rollups.with_usd(rollups.settled(s))
 
 
-def _corridor_changes(spark, data_dir) -> DataFrame:
-    t = _settled_stream(spark, data_dir).filter(F.col("origin_country").isNotNull()
+def _corridor_changes(spark, data_dir, file_glob: str = "transfers.parquet") -> DataFrame:
+    t = _settled_stream(spark, data_dir, file_glob).filter(F.col("origin_country").isNotNull()
                                                 & F.col("dest_region").isNotNull())
     return t.groupBy("origin_country", "dest_region", F.window("timestamp", "1 day")).agg(
         F.min_by(F.struct("origin_city", "dest_country"), rollups.first_order()).alias("_f"),
@@ -174,11 +174,19 @@ def _run_rollup(spark, changes: DataFrame, root: str, keys_: list[str], kind: st
     return handler.table.read().drop(DATE_COL)
 
 
+def run_corridor_stream(spark: SparkSession, source: str, root: str, file_glob: str = "*.parquet") -> DataFrame:
+    """Drain the transfer files of ``source`` into the corridor table under ``root``.
+
+    Re-running with the same ``root`` resumes from its checkpoint: only new files are read,
+    and the windows they touch are upserted.
+    """
+    return _run_rollup(spark, _corridor_changes(spark, source, file_glob), root, ["corridor_id", "window_start"],
+                       "corridor_updated", _corridor_finish)
+
+
 def corridor_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily corridor rollup, upserted by (corridor, day) with change events."""
-    root = new_run_dir(spark, "corridor-stream")
-    return _run_rollup(spark, _corridor_changes(spark, data_dir), root, ["corridor_id", "window_start"],
-                       "corridor_updated", _corridor_finish)
+    return run_corridor_stream(spark, data_dir, new_run_dir(spark, "corridor-stream"), "transfers.parquet")
 
 
 def _channel_changes(spark, data_dir) -> DataFrame:

@@ -54,3 +54,22 @@ def test_ingest_keeps_lowest_offset_copy_and_rejects_bad(spark, sf0001):
     valid_keys = checked.filter("valid").select("transaction_id", "timestamp").distinct()
     assert out.count() == valid_keys.count()
     assert out.select("transaction_id", "timestamp").distinct().count() == out.count()
+
+
+def test_corridor_stream_restart_counts_each_row_once(spark, sf0001, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf0001}/transfers.parquet")
+    cut = pc.quantile(table["timestamp"].cast("int64"), 0.5)[0].as_py()
+    early = table.filter(pc.less(table["timestamp"].cast("int64"), cut))
+    late = table.filter(pc.greater_equal(table["timestamp"].cast("int64"), cut))
+    source = tmp_path / "landing"
+    source.mkdir()
+    pq.write_table(early, source / "part-1.parquet")
+    root = str(tmp_path / "corridor")
+    streams.run_corridor_stream(spark, str(source), root)
+    pq.write_table(late, source / "part-2.parquet")
+    final = streams.run_corridor_stream(spark, str(source), root)
+    cols = ["corridor_id", "window_start", "transaction_count", "total_volume_usd"]
+    _same(final.select(*cols), batch.corridor_daily(spark, sf0001).select(*cols))
