@@ -9,14 +9,20 @@ TRANSFER_KEY = ("transaction_id", "timestamp")
 ALERT_KEY = ("alert_id", "timestamp")
 
 
-def keep_first_landed(df: DataFrame, keys, landed_col: str = "created_at") -> DataFrame:
+# Copies that landed at the same instant but differ are ordered by these few columns, so the
+# kept copy rarely depends on scheduling. A tie-break over every column would force every
+# query to scan and shuffle all columns, so copies equal in these are kept arbitrarily.
+TRANSFER_TIE_BREAK = ("status", "send_amount", "receive_amount", "send_currency")
+
+
+def keep_first_landed(df: DataFrame, keys, landed_col: str = "created_at", tie_break=()) -> DataFrame:
     """Keep one row per ``keys``: the earliest ``landed_col`` (null last).
 
     Exact repeats and redeliveries collapse; the same id at another time stays separate.
     The ``row_number() = 1`` filter lets Spark insert a partial group limit before the
     shuffle, so repeated rows are dropped map-side.
     """
-    order = [F.col(landed_col).asc_nulls_last()]
+    order = [F.col(landed_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_copy_rank", F.row_number().over(w)).filter("_copy_rank = 1") \
         .drop("_copy_rank")
@@ -24,7 +30,7 @@ def keep_first_landed(df: DataFrame, keys, landed_col: str = "created_at") -> Da
 
 def dedupe_transfers(transfers: DataFrame) -> DataFrame:
     """One row per (transaction_id, timestamp), keeping the earliest created_at."""
-    return keep_first_landed(transfers, TRANSFER_KEY)
+    return keep_first_landed(transfers, TRANSFER_KEY, tie_break=TRANSFER_TIE_BREAK)
 
 
 def dedupe_alerts(alerts: DataFrame) -> DataFrame:

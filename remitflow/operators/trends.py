@@ -42,15 +42,14 @@ def economic_impact(geo: DataFrame) -> DataFrame:
     """Per-capita remittance, GDP contribution estimate and dependency index per place-month."""
     recips = F.coalesce(F.when(F.col("unique_recipients") != 0, F.col("unique_recipients")), F.lit(1))
     households = recips.cast("decimal(20,0)") * F.lit(config.HOUSEHOLD_SIZE).cast("decimal(2,1)")
-    per_capita = F.col("total_received_php").cast("decimal(25,2)") / households
-    dependency = F.least(per_capita / F.lit(config.DEPENDENCY_SCALE), F.lit(1))
+    total = F.col("total_received_php").cast("decimal(25,2)")
+    per_capita = money.div_half_up(total, households, 2, scale=2)
+    dependency = money.div_half_up(total, households * F.lit(config.DEPENDENCY_SCALE), 4, scale=2)
     return geo.select(
         "geo_id", "window_start",
-        F.round(per_capita, 2).cast("decimal(25,2)").alias("per_capita_remittance"),
-        (F.col("total_received_php") * F.lit(config.GDP_FACTOR)).cast("decimal(25,8)")
-        .alias("gdp_contribution_estimate"),
-        F.when(F.col("total_received_php").isNotNull(), F.round(dependency, 4))
-        .cast("decimal(10,4)").alias("remittance_dependency_index"))
+        per_capita.cast("decimal(25,2)").alias("per_capita_remittance"),
+        (total * F.lit(config.GDP_FACTOR)).cast("decimal(25,8)").alias("gdp_contribution_estimate"),
+        F.least(dependency, F.lit(1)).cast("decimal(10,4)").alias("remittance_dependency_index"))
 
 
 def geo_seasonality(geo: DataFrame) -> DataFrame:

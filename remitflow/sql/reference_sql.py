@@ -8,7 +8,9 @@ independently of the Spark code and is used only to test it.
 _T = """t AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id, "timestamp"
-                                 ORDER BY created_at ASC NULLS LAST) AS rn
+                                 ORDER BY created_at ASC NULLS LAST, status ASC NULLS LAST,
+                                          send_amount ASC NULLS LAST, receive_amount ASC NULLS LAST,
+                                          send_currency ASC NULLS LAST) AS rn
     FROM transfers) WHERE rn = 1)"""
 
 _A = """a AS (
@@ -225,12 +227,12 @@ FROM t GROUP BY sender_id""",
     "sender_profiles": f"""WITH {_T},
 s AS (SELECT *, {_USD} AS usd FROM t WHERE status IN ('completed', 'failed'))
 SELECT sender_id,
-  arg_min(sender_name, ("timestamp", transaction_id)) AS name,
-  arg_min(sender_email, ("timestamp", transaction_id)) AS email,
-  arg_min(sender_phone, ("timestamp", transaction_id)) AS phone,
-  arg_min(sender_kyc_level, ("timestamp", transaction_id)) AS kyc_level,
-  arg_min(sender_customer_since, ("timestamp", transaction_id)) AS registration_date,
-  arg_min(origin_country, ("timestamp", transaction_id)) AS country_of_residence,
+  (list(sender_name ORDER BY "timestamp", transaction_id))[1] AS name,
+  (list(sender_email ORDER BY "timestamp", transaction_id))[1] AS email,
+  (list(sender_phone ORDER BY "timestamp", transaction_id))[1] AS phone,
+  (list(sender_kyc_level ORDER BY "timestamp", transaction_id))[1] AS kyc_level,
+  (list(sender_customer_since ORDER BY "timestamp", transaction_id))[1] AS registration_date,
+  (list(origin_country ORDER BY "timestamp", transaction_id))[1] AS country_of_residence,
   count(*) AS total_transactions, CAST(sum(usd) AS DECIMAL(25,2)) AS total_sent_usd,
   {_mean_cents("sum(usd)", "count(*)")} AS average_transaction_usd,
   CAST(min("timestamp") AS DATE) AS first_transaction_date, CAST(max("timestamp") AS DATE) AS last_transaction_date
@@ -241,8 +243,8 @@ s AS (SELECT *, {_USD} AS usd FROM t
       WHERE status IN ('completed', 'failed') AND origin_country IS NOT NULL AND dest_region IS NOT NULL)
 SELECT origin_country || '_' || dest_region AS corridor_id, date_trunc('day', "timestamp") AS window_start,
   date_trunc('day', "timestamp") + INTERVAL 1 DAY AS window_end, 'daily' AS window_type, origin_country,
-  arg_min(origin_city, ("timestamp", transaction_id)) AS origin_city,
-  arg_min(dest_country, ("timestamp", transaction_id)) AS destination_country,
+  (list(origin_city ORDER BY "timestamp", transaction_id))[1] AS origin_city,
+  (list(dest_country ORDER BY "timestamp", transaction_id))[1] AS destination_country,
   dest_region AS destination_region, count(*) AS transaction_count,
   CAST(sum(usd) AS DECIMAL(25,2)) AS total_volume_usd,
   {_mean_cents("sum(usd)", "count(*)")} AS average_transaction_usd
@@ -253,7 +255,7 @@ s AS (SELECT * FROM t WHERE status = 'completed' AND dest_country IS NOT NULL AN
       AND dest_city IS NOT NULL)
 SELECT 'GEO_' || dest_country || '_' || dest_region || '_' || dest_city AS geo_id,
   date_trunc('month', "timestamp") AS window_start, date_trunc('month', "timestamp") + INTERVAL 1 MONTH AS window_end,
-  dest_country AS country, dest_region AS region, arg_min(dest_province, ("timestamp", transaction_id)) AS province,
+  dest_country AS country, dest_region AS region, (list(dest_province ORDER BY "timestamp", transaction_id))[1] AS province,
   dest_city AS city, CAST(sum(receive_amount) AS DECIMAL(25,2)) AS total_received_php, count(*) AS transaction_count,
   count(DISTINCT recipient_id) AS unique_recipients,
   {_mean_cents("sum(receive_amount)", "count(*)")} AS average_transaction_php
@@ -284,10 +286,10 @@ QUERIES.update({
 s AS (SELECT *, {_USD} AS usd FROM t WHERE {_SETTLED} AND channel_id IS NOT NULL AND agent_id IS NOT NULL)
 SELECT channel_id, agent_id, date_trunc('day', "timestamp") AS window_start,
   date_trunc('day', "timestamp") + INTERVAL 1 DAY AS window_end,
-  arg_min(channel_name, ("timestamp", transaction_id)) AS channel_name,
-  arg_min(agent_name, ("timestamp", transaction_id)) AS agent_name,
-  arg_min(channel_type, ("timestamp", transaction_id)) AS channel_type,
-  arg_min(dest_city || ', ' || dest_country, ("timestamp", transaction_id)) AS location,
+  (list(channel_name ORDER BY "timestamp", transaction_id))[1] AS channel_name,
+  (list(agent_name ORDER BY "timestamp", transaction_id))[1] AS agent_name,
+  (list(channel_type ORDER BY "timestamp", transaction_id))[1] AS channel_type,
+  (list(dest_city || ', ' || dest_country ORDER BY "timestamp", transaction_id))[1] AS location,
   count(*) AS transaction_count, CAST(sum(usd) AS DECIMAL(25,2)) AS transaction_volume_usd,
   CAST(round(CAST(count(*) FILTER (WHERE status = 'completed') AS DECIMAL(20,0)) / count(*), 4) AS DECIMAL(10,4))
     AS success_rate,
@@ -318,14 +320,17 @@ FROM geo g
 LEFT JOIN geo m ON m.geo_id = g.geo_id AND m.window_start = g.window_start - INTERVAL 1 MONTH
 LEFT JOIN geo y ON y.geo_id = g.geo_id AND y.window_start = g.window_start - INTERVAL 12 MONTH""",
 
-    "economic_impact": f"""WITH {_GEO}
+    "economic_impact": f"""WITH {_GEO},
+e AS (SELECT geo_id, window_start, total_received_php, CAST(total_received_php * 100 AS HUGEINT) AS c,
+             CASE WHEN coalesce(unique_recipients, 0) = 0 THEN 1 ELSE unique_recipients END * 45 AS h
+      FROM geo)
 SELECT geo_id, window_start,
-  CAST(round(total_received_php / (CASE WHEN coalesce(unique_recipients, 0) = 0 THEN 1 ELSE unique_recipients END
-       * 4.5), 2) AS DECIMAL(25,2)) AS per_capita_remittance,
+  CAST(CAST(sign(c) * ((2 * abs(c * 10) + h) // (2 * h)) AS DECIMAL(38,0)) / 100 AS DECIMAL(25,2))
+    AS per_capita_remittance,
   CAST(total_received_php * 0.0001 AS DECIMAL(25,8)) AS gdp_contribution_estimate,
-  CAST(round(least(total_received_php / (CASE WHEN coalesce(unique_recipients, 0) = 0 THEN 1
-       ELSE unique_recipients END * 4.5) / 15000, 1), 4) AS DECIMAL(10,4)) AS remittance_dependency_index
-FROM geo""",
+  CAST(least(CAST(sign(c) * ((2 * abs(c * 10 * 10000) + h * 1500000) // (2 * h * 1500000)) AS DECIMAL(38,0))
+       / 10000, 1) AS DECIMAL(10,4)) AS remittance_dependency_index
+FROM e""",
 
     "geo_seasonality": f"""WITH {_GEO},
 w AS (SELECT g.geo_id, g.window_start, g.total_received_php, count(h.total_received_php) AS n,
