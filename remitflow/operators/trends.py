@@ -157,14 +157,16 @@ def corridor_anomalies(txns: DataFrame, daily: DataFrame | None = None, z: int =
          "_tc": F.coalesce(money.cents("usd"), F.lit(0))})
     c = s.filter((F.col("status") == config.COMPLETED) & F.col("usd").isNotNull())
     j = c.join(base, ["corridor_id", "_dn"], "left")
-    today = F.when(F.col("_tn") > 0, money.half_up_div(F.col("_tc"), F.col("_tn")))
-    t_nz = F.when(today != 0, today)
-    pts = F.coalesce(F.col("_pts"), F.lit(0)) + F.when(today.isNotNull(), 1).otherwise(0)
-    n = (F.coalesce(F.col("_bn"), F.lit(0)) + F.when(t_nz.isNotNull(), 1).otherwise(0)).cast(D38)
-    ssum = F.coalesce(F.col("_bs"), F.lit(0).cast(D38)) + F.coalesce(t_nz.cast(D38), F.lit(0).cast(D38))
-    ssq = F.coalesce(F.col("_bq"), F.lit(0).cast(D38)) + F.coalesce((t_nz * t_nz).cast(D38),
-                                                                   F.lit(0).cast(D38))
-    j = j.withColumn("_pts2", pts).withColumn("_n", n).withColumn("_s", ssum).withColumn("_q", ssq)
+    # Today's point: the mean of the earlier rows in cents, half-up, in long arithmetic.
+    j = j.withColumn("_today", F.expr(
+        "CASE WHEN _tn > 0 THEN sign(_tc) * ((2 * abs(_tc) + _tn) div (2 * _tn)) END"))
+    j = j.withColumn("_tnz", F.expr("CASE WHEN _today <> 0 THEN _today END"))
+    j = j.select("*",
+                 (F.coalesce(F.col("_pts"), F.lit(0)) + F.col("_today").isNotNull().cast("int")).alias("_pts2"),
+                 (F.coalesce(F.col("_bn"), F.lit(0)) + F.col("_tnz").isNotNull().cast("int")).alias("_n"),
+                 (F.col("_bs") + F.coalesce(F.col("_tnz"), F.lit(0))).cast(D38).alias("_s"),
+                 (F.col("_bq") + F.coalesce(F.col("_tnz").cast(D38) * F.col("_tnz").cast(D38),
+                                            F.lit(0).cast(D38))).cast(D38).alias("_q"))
     return judge_anomalies(j, z)
 
 
@@ -176,11 +178,11 @@ def judge_anomalies(points: DataFrame, z: int = 3) -> DataFrame:
     |x - mean| > z std  <=>  (n x - S)^2 > z^2 (n Q - S^2), decided in exact integers.
     """
     j = points.filter((F.col("_pts2") > 7) & (F.col("_n") > 0))
-    x = money.cents("usd").cast(D38)
-    dev = x * F.col("_n") - F.col("_s")
-    var_num = F.col("_q") * F.col("_n") - F.col("_s") * F.col("_s")
+    n = F.col("_n").cast(D38)
+    dev = money.cents("usd").cast(D38) * n - F.col("_s").cast(D38)
+    var_num = F.col("_q").cast(D38) * n - F.col("_s").cast(D38) * F.col("_s").cast(D38)
     anomalous = (var_num > 0) & (dev * dev > F.lit(z * z) * var_num)
-    mean = F.col("_s") / F.col("_n") / 100
+    mean = F.col("_s").cast("double") / F.col("_n").cast("double") / 100
     zval = F.when(var_num > 0, dev.cast("double") / F.sqrt(var_num.cast("double"))).otherwise(F.lit(0.0))
     return j.filter(anomalous).select("transaction_id", "timestamp", "corridor_id",
                                       F.col("usd").alias("amount_usd"),
