@@ -453,3 +453,96 @@ top AS (SELECT sender_id, list(CAST(wd AS INTEGER) ORDER BY c DESC, wd) AS l FRO
 SELECT g.sender_id, avg_days_between, amount_p25, amount_p75, l[1:3] AS top_weekdays
 FROM g LEFT JOIN top USING (sender_id)""",
 })
+
+# Rule hits of every transfer, in rule order, as (rule, severity, threshold, actual_value).
+_HITS = f"""{_FEATURES},
+hh AS (
+  SELECT *, list_filter([
+      CASE WHEN c24 >= 5 THEN {{'rule': 'velocity_check_24h', 'severity': 'medium',
+           'threshold': CAST(5 AS DECIMAL(15,2)), 'actual_value': CAST(c24 AS DECIMAL(15,2))}} END,
+      CASE WHEN c1 >= 3 THEN {{'rule': 'velocity_check_1h', 'severity': 'high',
+           'threshold': CAST(3 AS DECIMAL(15,2)), 'actual_value': CAST(c1 AS DECIMAL(15,2))}} END,
+      CASE WHEN prev_us IS NOT NULL AND us - prev_us < 300000000 THEN {{'rule': 'rapid_succession',
+           'severity': 'medium', 'threshold': CAST(300 AS DECIMAL(15,2)),
+           'actual_value': CAST((us - prev_us) // 1000000 AS DECIMAL(15,2))}} END,
+      CASE WHEN send_amount > 3 * typical THEN {{'rule': 'amount_anomaly', 'severity': 'high',
+           'threshold': CAST(3 * typical AS DECIMAL(15,2)), 'actual_value': CAST(send_amount AS DECIMAL(15,2))}} END,
+      CASE WHEN send_amount >= 50000 THEN {{'rule': 'large_transaction', 'severity': 'medium',
+           'threshold': CAST(50000 AS DECIMAL(15,2)), 'actual_value': CAST(send_amount AS DECIMAL(15,2))}} END
+    ], lambda x: x IS NOT NULL) AS hits
+  FROM g),
+sc AS (
+  SELECT *, CASE WHEN len(hits) > 0 THEN CAST(round(least(list_sum(list_transform(hits, lambda x: CASE x.severity
+         WHEN 'high' THEN 0.6 WHEN 'medium' THEN 0.3 WHEN 'low' THEN 0.1 WHEN 'critical' THEN 1.0 ELSE 0.1 END))
+         / 2, 1), 4) AS DECIMAL(5,4)) END AS score0
+  FROM hh),
+scored AS (SELECT *, coalesce(score0, CAST(0 AS DECIMAL(5,4))) AS score FROM sc)"""
+
+QUERIES.update({
+    "rule_hits": f"""WITH {_HITS}
+SELECT transaction_id, "timestamp", sender_id, hits, CAST(len(hits) AS INTEGER) AS hit_count FROM scored""",
+
+    "fraud_review_queue": f"""WITH {_HITS}
+SELECT transaction_id, "timestamp", sender_id, send_amount, send_currency, score AS fraud_score,
+  CASE WHEN score >= 0.8 THEN 'auto_block' ELSE 'manual_review' END AS recommended_action,
+  list_transform(hits, lambda x: x.rule) AS rules
+FROM scored WHERE score >= 0.5""",
+
+    "fraud_alert_job": f"""WITH {_HITS}
+SELECT 'ALERT_' || strftime("timestamp", '%Y%m%d_%H%M%S') || '_' || right(transaction_id, 6) AS alert_id,
+  "timestamp", transaction_id, hits[1].rule AS alert_type,
+  CASE WHEN list_contains(list_transform(hits, lambda x: x.severity), 'critical') THEN 'critical'
+       WHEN list_contains(list_transform(hits, lambda x: x.severity), 'high') THEN 'high'
+       WHEN list_contains(list_transform(hits, lambda x: x.severity), 'medium') THEN 'medium' ELSE 'low' END
+    AS severity,
+  hits[1].rule AS rule_triggered, hits[1].threshold AS threshold, hits[1].actual_value AS actual_value,
+  len(hits) || ' fraud rules triggered' AS description, sender_id, score AS fraud_score,
+  CASE WHEN score >= 0.8 THEN 'auto_block' ELSE 'manual_review' END AS recommended_action,
+  CASE WHEN score >= 0.8 THEN 'blocked' ELSE 'flagged_for_review' END AS auto_action_taken,
+  {{'average_transaction': CAST(typical AS DECIMAL(15,2)), 'frequency_days': 14,
+    'risk_score': CAST(0.1 AS DECIMAL(5,4)), 'txn_count_24h': CAST(c24 AS INTEGER)}} AS context,
+  'open' AS status
+FROM scored WHERE score >= 0.5""",
+
+    "geographic_anomaly": f"""WITH {_T},
+f AS (SELECT *, lag(epoch_us("timestamp")) OVER w AS prev_us, lag(origin_country) OVER w AS prev_country
+      FROM t WINDOW w AS (PARTITION BY sender_id ORDER BY epoch_us("timestamp"), transaction_id))
+SELECT transaction_id, "timestamp", sender_id, prev_country AS previous_country, origin_country,
+       'medium' AS severity
+FROM f WHERE prev_us IS NOT NULL AND epoch_us("timestamp") - prev_us < 86400000000
+  AND prev_country IS NOT NULL AND origin_country IS NOT NULL AND prev_country <> origin_country""",
+
+    "sender_history": f"""WITH {_T},
+h AS (SELECT a.transaction_id, a."timestamp", a.sender_id,
+        list({{'transaction_id': b.transaction_id, 'timestamp': b."timestamp", 'send_amount': b.send_amount,
+              'send_currency': b.send_currency}} ORDER BY b."timestamp", b.transaction_id)
+          FILTER (WHERE b.transaction_id IS NOT NULL) AS history
+      FROM t a LEFT JOIN t b ON b.sender_id = a.sender_id
+        AND epoch_us(b."timestamp") > epoch_us(a."timestamp") - 86400000000
+        AND (b."timestamp", b.transaction_id) < (a."timestamp", a.transaction_id)
+      GROUP BY a.transaction_id, a."timestamp", a.sender_id)
+SELECT transaction_id, "timestamp", sender_id, coalesce(history, []) AS history,
+       CAST(len(coalesce(history, [])) AS INTEGER) AS history_count FROM h""",
+
+    "transaction_detail": f"""WITH {_T}, {_A},
+ids AS (SELECT DISTINCT transaction_id FROM a WHERE transaction_id IS NOT NULL),
+al AS (SELECT transaction_id, list({{'alert_id': alert_id, 'timestamp': "timestamp", 'alert_type': alert_type,
+              'severity': severity, 'fraud_score': fraud_score, 'status': status}} ORDER BY "timestamp", alert_id)
+              AS alerts
+       FROM a WHERE transaction_id IN (SELECT transaction_id FROM ids) GROUP BY transaction_id)
+SELECT t.transaction_id, t."timestamp", t.sender_id, t.send_amount, t.send_currency, t.status, t.fraud_score,
+       coalesce(al.alerts, []) AS alerts
+FROM t JOIN ids USING (transaction_id) LEFT JOIN al USING (transaction_id)""",
+
+    "corridor_baseline": f"""WITH {_DAILY},
+d AS (SELECT corridor_id, CAST(window_start AS DATE) AS day, average_transaction_usd AS a FROM daily),
+w AS (SELECT x.corridor_id, x.day, count(*) AS pts, count(CASE WHEN y.a <> 0 THEN y.a END) AS n,
+             avg(CASE WHEN y.a <> 0 THEN y.a END) AS m,
+             stddev_pop(CASE WHEN y.a <> 0 THEN CAST(y.a AS DOUBLE) END) AS sd
+      FROM d x JOIN d y ON y.corridor_id = x.corridor_id AND y.day > x.day - 30 AND y.day <= x.day
+      GROUP BY x.corridor_id, x.day)
+SELECT corridor_id, day, CAST(pts AS INTEGER) AS point_count,
+       CASE WHEN pts > 7 AND n > 0 THEN CAST(m AS DOUBLE) END AS baseline_mean,
+       CASE WHEN pts > 7 AND n > 0 THEN sd END AS baseline_std
+FROM w""",
+})

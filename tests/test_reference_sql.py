@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from remitflow.plans import batch
+from remitflow.plans import batch, jobs, streams
 from remitflow.sql import reference_sql
 from tests.compare import assert_same, duck
 
@@ -12,4 +12,5 @@ from tests.compare import assert_same, duck
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
 def test_query_matches_reference_sql(spark, sf001, name):
     expected = duck(sf001).execute(reference_sql.QUERIES[name]).df()
-    assert_same(getattr(batch, name)(spark, sf001), expected)
+    module = next(m for m in (batch, jobs, streams) if hasattr(m, name))
+    assert_same(getattr(module, name)(spark, sf001), expected)
