@@ -546,3 +546,91 @@ SELECT corridor_id, day, CAST(pts AS INTEGER) AS point_count,
        CASE WHEN pts > 7 AND n > 0 THEN sd END AS baseline_std
 FROM w""",
 })
+
+_DETECTION = f"""{_HITS},
+det AS (
+  SELECT transaction_id, "timestamp", sender_id, list_transform(hits, lambda x: x.rule) AS rules,
+    score AS fraud_score,
+    CASE WHEN score >= 0.8 THEN 'auto_block' WHEN score >= 0.5 THEN 'manual_review'
+         WHEN score >= 0.3 THEN 'enhanced_monitoring' ELSE 'none' END AS recommended_action,
+    CASE WHEN score >= 0.8 THEN 'blocked' WHEN score >= 0.5 THEN 'flagged_for_review'
+         WHEN score >= 0.3 THEN 'monitored' ELSE 'approved' END AS auto_action_taken,
+    score >= 0.5 AS is_flagged, score >= 0.5 AS verification_required,
+    CASE WHEN score >= 0.7 THEN 'high' WHEN score >= 0.4 THEN 'medium' ELSE 'low' END AS risk_level
+  FROM scored)"""
+
+# Hour-of-day counts of each sender's last activity session (a gap over 7 days restarts it).
+_PATTERN = f"""{_T},
+c AS (SELECT sender_id, transaction_id, "timestamp",
+        lag(epoch_us("timestamp")) OVER (PARTITION BY sender_id ORDER BY epoch_us("timestamp"), transaction_id)
+          AS prev_us
+      FROM t WHERE status = 'completed'),
+st AS (SELECT sender_id, max("timestamp") FILTER (WHERE prev_us IS NULL
+              OR epoch_us("timestamp") - prev_us > 604800000000) AS session_start
+       FROM c GROUP BY sender_id),
+pat AS (SELECT c.sender_id,
+          st.session_start, max(c."timestamp") AS last_seen
+        FROM c JOIN st USING (sender_id) WHERE c."timestamp" >= st.session_start
+        GROUP BY c.sender_id, st.session_start),
+hc AS (SELECT c.sender_id, hour(c."timestamp") AS h, count(*) AS n
+       FROM c JOIN st USING (sender_id) WHERE c."timestamp" >= st.session_start GROUP BY 1, 2),
+pattern AS (
+  SELECT p.sender_id,
+    list_transform(range(24), lambda h: coalesce(
+      list_extract(list_filter(m.l, lambda e: e.h = h), 1).n, 0)) AS hour_counts,
+    p.session_start, p.last_seen,
+    list_transform(list_slice(list_sort(list_filter(m.l, lambda e: e.n > 0)
+      .list_transform(lambda e: {{'neg': -e.n, 'hour': e.h}})), 1, 3), lambda e: CAST(e.hour AS INTEGER))
+      AS peak_hours
+  FROM (SELECT sender_id, session_start, max(last_seen) AS last_seen FROM pat GROUP BY 1, 2) p
+  JOIN (SELECT sender_id, list({{'h': h, 'n': n}}) AS l FROM hc GROUP BY sender_id) m USING (sender_id))"""
+
+# Corridor anomalies: 29 previous daily averages plus today's earlier mean, decided exactly.
+_ANOMALIES = f"""{_DAILY},
+pts AS (SELECT corridor_id, CAST(window_start AS DATE) AS d,
+               CAST(average_transaction_usd * 100 AS HUGEINT) AS a FROM daily),
+r AS (SELECT origin_country || '_' || dest_region AS corridor_id, transaction_id, "timestamp", status, usd,
+             CAST("timestamp" AS DATE) AS d,
+             count(usd) OVER w AS tn, sum(CAST(usd * 100 AS HUGEINT)) OVER w AS tc
+      FROM s WINDOW w AS (PARTITION BY origin_country || '_' || dest_region, CAST("timestamp" AS DATE)
+                          ORDER BY "timestamp", transaction_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+cur AS (SELECT *, CASE WHEN tn > 0 THEN sign(tc) * ((2 * abs(tc) + tn) // (2 * tn)) END AS today
+        FROM r WHERE status = 'completed' AND usd IS NOT NULL),
+base AS (SELECT c.transaction_id, count(p.d) AS pts, count(CASE WHEN p.a <> 0 THEN p.a END) AS n,
+                coalesce(sum(CASE WHEN p.a <> 0 THEN p.a END), 0) AS sm,
+                coalesce(sum(CASE WHEN p.a <> 0 THEN p.a * p.a END), 0) AS sq
+         FROM cur c LEFT JOIN pts p ON p.corridor_id = c.corridor_id AND p.d >= c.d - 29 AND p.d < c.d
+         GROUP BY c.transaction_id),
+j AS (SELECT c.*, b.pts + CASE WHEN today IS NOT NULL THEN 1 ELSE 0 END AS pts2,
+             b.n + CASE WHEN today <> 0 THEN 1 ELSE 0 END AS n2,
+             b.sm + CASE WHEN today <> 0 THEN today ELSE 0 END AS s2,
+             b.sq + CASE WHEN today <> 0 THEN today * today ELSE 0 END AS q2
+      FROM cur c JOIN base b USING (transaction_id)),
+k AS (SELECT *, CAST(usd * 100 AS HUGEINT) * n2 - s2 AS dev, q2 * n2 - s2 * s2 AS var FROM j
+      WHERE pts2 > 7 AND n2 > 0),
+anomalies AS (
+  SELECT transaction_id, "timestamp", corridor_id, usd AS amount_usd,
+         CAST(s2 AS DOUBLE) / n2 / 100 AS mean_amount, CAST(dev AS DOUBLE) / sqrt(CAST(var AS DOUBLE)) AS z_score
+  FROM k WHERE var > 0 AND dev * dev > 9 * var)"""
+
+QUERIES.update({
+    "fraud_detection_job": f"WITH {_DETECTION} SELECT * FROM det",
+    "corridor_daily_job": QUERIES["corridor_daily"],
+    "channel_daily_job": QUERIES["channel_daily"],
+    "hourly_pattern": f"""WITH {_PATTERN} SELECT sender_id, hour_counts, session_start, last_seen FROM pattern""",
+    "peak_hours": f"""WITH {_PATTERN} SELECT sender_id, peak_hours FROM pattern""",
+    "hourly_pattern_job": f"""WITH {_PATTERN}
+SELECT sender_id, hour_counts, session_start, last_seen, peak_hours FROM pattern""",
+    "corridor_anomalies": f"WITH {_ANOMALIES} SELECT * FROM anomalies",
+    "corridor_anomaly_job": f"""WITH {_ANOMALIES}
+SELECT *, "timestamp" + INTERVAL 3600 SECOND AS expires_at FROM anomalies""",
+    "active_anomalies": f"""WITH {_ANOMALIES}
+SELECT *, "timestamp" + INTERVAL 3600 SECOND AS expires_at FROM anomalies WHERE {_span(3600)}""",
+    "sender_risk": f"""WITH {_DETECTION}
+SELECT sender_id, CAST(round(sum(fraud_score) / count(*), 4) AS DECIMAL(5,4)) AS avg_fraud_score,
+  CASE WHEN round(sum(fraud_score) / count(*), 4) >= 0.7 THEN 'high'
+       WHEN round(sum(fraud_score) / count(*), 4) >= 0.4 THEN 'medium' ELSE 'low' END AS risk_level,
+  count(*) FILTER (WHERE fraud_score >= 0.5) AS flagged_count, count(*) AS scored_count,
+  max("timestamp") AS last_scored_at
+FROM det GROUP BY sender_id""",
+})
