@@ -76,7 +76,7 @@ def rule_hit_columns(rules: config.FraudRules = config.DEFAULT_RULES) -> dict[st
 
 
 def rule_description(rule: str, rules: config.FraudRules = config.DEFAULT_RULES) -> Column:
-    """Human-readable text of one rule's hit, as shown to reviewers."""
+    """Human-readable text of one rule's hit, as shown to fraud analysts."""
     if rule == "velocity_check_24h":
         return F.format_string(f"Sender has %d transactions in 24h (threshold: {rules.velocity_24h_count})",
                                F.col("prior_24h"))

@@ -167,10 +167,10 @@ def corridor_anomalies(txns: DataFrame, daily: DataFrame | None = None, z: int =
                  (F.col("_bs") + F.coalesce(F.col("_tnz"), F.lit(0))).cast(D38).alias("_s"),
                  (F.col("_bq") + F.coalesce(F.col("_tnz").cast(D38) * F.col("_tnz").cast(D38),
                                             F.lit(0).cast(D38))).cast(D38).alias("_q"))
-    return judge_anomalies(j, z)
+    return flag_anomalies(j, z)
 
 
-def judge_anomalies(points: DataFrame, z: int = 3) -> DataFrame:
+def flag_anomalies(points: DataFrame, z: int = 3) -> DataFrame:
     """Keep rows whose ``usd`` is more than ``z`` std from the baseline points.
 
     Input columns: ``_pts2`` (all points), ``_n``, ``_s``, ``_q`` (count, sum and sum of

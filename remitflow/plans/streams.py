@@ -267,12 +267,12 @@ class AnomalySink:
         self.root = root
 
     def __call__(self, points: DataFrame, batch_id: int) -> None:
-        trends.with_expiry(trends.judge_anomalies(points)).write.mode("overwrite") \
+        trends.with_expiry(trends.flag_anomalies(points)).write.mode("overwrite") \
             .parquet(f"{self.root}/{sinks.BATCH_COL}={batch_id}")
 
 
 def corridor_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each completed transfer on arrival against its corridor's baseline state."""
+    """Check each completed transfer on arrival against its corridor's baseline state."""
     root = new_run_dir(spark, "anomaly-stream")
     s = transfer_stream(spark, data_dir)
     s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
