@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from remitflow import schemas
 from remitflow.functions import keys, money
 from remitflow.operators import fraud, rollups, senders, trends
+from remitflow.plans import batch
 from remitflow.session import new_run_dir
 from remitflow.sources import sinks
 from remitflow.streaming import ingest, state
@@ -235,6 +236,74 @@ def rollup_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridor.unionByName(channel)
 
 
+# Monthly geography --------------------------------------------------------------------
+
+GEO_FACT_COLUMNS = ("transaction_id", "timestamp", "status", "recipient_id", "receive_amount", "origin_country",
+                    "dest_country", "dest_region", "dest_city", "dest_province")
+
+
+class GeoMonthlyUpsert:
+    """foreachBatch: land the batch's completed rows, recompute every touched month whole.
+
+    The rows of a micro-batch are appended to a fact folder partitioned by month. Each
+    touched month is then re-aggregated from all landed rows of that month (partition
+    pruned), together with the months its growth compares against, and the rows of the
+    touched month, the following month and the same month a year later are upserted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.facts_root = f"{root}/geo_facts"
+        self.table = sinks.VersionedTable(spark, f"{root}/geo_analytics", "_month")
+        self.events_root = f"{root}/geo_events"
+
+    def _facts(self, upto: int, schema) -> DataFrame:
+        ids = [b for b in sinks.list_batches(self.spark, self.facts_root) if b <= upto]
+        with_batch = T.StructType(schema.fields + [T.StructField(sinks.BATCH_COL, T.IntegerType())])
+        return self.spark.read.schema(with_batch).option("basePath", self.facts_root).parquet(
+            *[f"{self.facts_root}/{sinks.BATCH_COL}={b}" for b in ids]).drop(sinks.BATCH_COL)
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        rows = rollups.geo_rows(batch_df).select(*GEO_FACT_COLUMNS, "window_start") \
+            .withColumn("_month", F.date_format("window_start", "yyyy-MM")).drop("window_start")
+        rows.write.mode("overwrite").partitionBy("_month").parquet(f"{self.facts_root}/{sinks.BATCH_COL}={batch_id}")
+        landed = self.spark.read.schema(rows.schema).parquet(f"{self.facts_root}/{sinks.BATCH_COL}={batch_id}")
+        if landed.isEmpty():
+            return
+        touched = landed \
+            .select(F.to_timestamp(F.concat(F.col("_month").cast("string"), F.lit("-01"))).alias("m")).distinct()
+        shifts = F.explode(F.array(*[F.lit(k) for k in (0, 1, 12)]))
+        targets = touched.select(keys.add_months_ts(F.col("m"), 0).alias("m"), shifts.alias("k")) \
+            .select(F.expr("to_timestamp(add_months(to_date(m), k))").alias("window_start")).distinct()
+        bases = targets.select(F.explode(F.array(*[keys.add_months_ts(F.col("window_start"), -k)
+                                                   for k in (0, 1, 12)])).alias("window_start")).distinct()
+        needed = bases.select(F.date_format("window_start", "yyyy-MM").alias("_month"))
+        facts = self._facts(batch_id, rows.schema).join(needed, "_month", "left_semi").drop("_month")
+        geo = rollups.geo_monthly(facts)
+        out = batch.geo_rollup_row(geo, rollups.top_origins(facts)) \
+            .join(targets, "window_start", "left_semi") \
+            .withColumn("_month", F.date_format("window_start", "yyyy-MM"))
+        self.table.upsert(out, ["geo_id", "window_start"], batch_id)
+        sinks.change_events(out, ["geo_id", "window_start"], "geo_updated") \
+            .write.mode("overwrite").parquet(f"{self.events_root}/{sinks.BATCH_COL}={batch_id}")
+
+
+def run_geo_stream(spark: SparkSession, source: str, root: str, file_glob: str = "*.parquet") -> DataFrame:
+    """Drain transfer files of ``source`` into the monthly geography table under ``root``."""
+    s = transfer_stream(spark, source, file_glob)
+    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
+    handler = GeoMonthlyUpsert(spark, root)
+    q = s.writeStream.foreachBatch(handler).option("checkpointLocation", f"{root}/_checkpoints") \
+        .trigger(availableNow=True).start()
+    _await(q)
+    return handler.table.read().drop("_month")
+
+
+def geo_monthly_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly geography rollup maintained from the transfer stream."""
+    return run_geo_stream(spark, data_dir, new_run_dir(spark, "geo-stream"), "transfers.parquet")
+
+
 # Keyed-state jobs -----------------------------------------------------------------------
 
 class KeyedUpsert:

@@ -73,3 +73,20 @@ def test_corridor_stream_restart_counts_each_row_once(spark, sf0001, tmp_path):
     final = streams.run_corridor_stream(spark, str(source), root)
     cols = ["corridor_id", "window_start", "transaction_count", "total_volume_usd"]
     _same(final.select(*cols), batch.corridor_daily(spark, sf0001).select(*cols))
+
+
+def test_geo_stream_restart_equals_batch(spark, sf0001, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf0001}/transfers.parquet")
+    cut = pc.quantile(table["timestamp"].cast("int64"), 0.6)[0].as_py()
+    source = tmp_path / "landing"
+    source.mkdir()
+    pq.write_table(table.filter(pc.less(table["timestamp"].cast("int64"), cut)), source / "part-1.parquet")
+    root = str(tmp_path / "geo")
+    streams.run_geo_stream(spark, str(source), root)
+    pq.write_table(table.filter(pc.greater_equal(table["timestamp"].cast("int64"), cut)), source / "part-2.parquet")
+    final = streams.run_geo_stream(spark, str(source), root)
+    expected = batch.geo_monthly_table(spark, sf0001)
+    _same(final.select(*expected.columns), expected)
