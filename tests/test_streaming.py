@@ -90,3 +90,9 @@ def test_geo_stream_restart_equals_batch(spark, sf0001, tmp_path):
     final = streams.run_geo_stream(spark, str(source), root)
     expected = batch.geo_monthly_table(spark, sf0001)
     _same(final.select(*expected.columns), expected)
+
+
+def test_profile_stream_equals_batch(spark, sf0001):
+    expected = batch.sender_profile_table(spark, sf0001)
+    got = streams.sender_profile_stream_job(spark, sf0001)
+    _same(got.select(*expected.columns), expected)
