@@ -82,18 +82,23 @@ class FraudSink:
         sinks.write_text_topic(events, f"{self.root}/alert_topic", batch_id)
 
 
-def run_stream_fraud(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Score accepted topic events against per-sender state seeded from stored transfers."""
+def run_stream_fraud(spark: SparkSession, data_dir: str, root: str, keep_seconds: int = 86400 + 3600) -> str:
+    """Score accepted topic events against per-sender state warm-started from stored transfers.
+
+    The warm start is written once as a bounded seed table (recent rows plus one totals row
+    per sender) and read as a second stream source, so a sender without state recovers its
+    history before its first live event is scored.
+    """
     handler = run_ingest(spark, data_dir, root)
+    seeds = state.seed_rows(batch.transfers(spark, data_dir), keep_seconds)
+    seeds.write.mode("overwrite").parquet(f"{root}/seed")
+    rows = spark.readStream.schema(seeds.schema).parquet(f"{root}/seed")
     events = handler.read()
-    live = transfer_stream(spark, f"{root}/transfers", "*.parquet") if events is not None else None
-    history = transfer_stream(spark, data_dir)
-    rows = state.sender_rows(history, seed=True)
-    if live is not None:
+    if events is not None:
         live_rows = spark.readStream.schema(events.schema).option("basePath", f"{root}/transfers") \
             .parquet(f"{root}/transfers")
         rows = rows.unionByName(state.sender_rows(live_rows, seed=False))
-    feats = state.sender_features_stream(rows)
+    feats = state.sender_features_stream(rows, keep_seconds)
     q = feats.writeStream.foreachBatch(FraudSink(spark, f"{root}/fraud")) \
         .option("checkpointLocation", f"{root}/_checkpoints/fraud").trigger(availableNow=True).start()
     _await(q)
