@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from remitflow import schemas
 from remitflow.config import DEFAULT_AS_OF
 from remitflow.functions import keys, money
-from remitflow.operators import fraud, rollups, senders, trends
-from remitflow.plans import batch
+from remitflow.operators import dedupe, fraud, rollups, senders, trends
+from remitflow.plans import batch, jobs
 from remitflow.session import new_run_dir
 from remitflow.sources import sinks
 from remitflow.streaming import ingest, state
@@ -353,6 +353,45 @@ def sender_profile_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_profile_stream(spark, data_dir, new_run_dir(spark, "profile-stream"), file_glob="transfers.parquet")
 
 
+# Snapshot refresh -----------------------------------------------------------------------
+
+class SnapshotRefresh:
+    """foreachBatch: when new transfer files land, rebuild the summary snapshots.
+
+    Each refresh writes new folders named by the batch id and readers take the newest one,
+    so a refresh never overwrites a snapshot that is being read.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, root: str, file_glob: str):
+        self.spark = spark
+        self.source = source
+        self.root = root
+        self.file_glob = file_glob
+
+    def __call__(self, _landed: DataFrame, batch_id: int) -> None:
+        stored = self.spark.read.schema(schemas.TRANSFERS).option("pathGlobFilter", self.file_glob) \
+            .parquet(self.source)
+        jobs.run_snapshot_refresh(self.spark, dedupe.dedupe_transfers(stored), self.root, batch_id)
+
+
+def start_snapshot_refresh(spark: SparkSession, source: str, root: str, file_glob: str = "*.parquet",
+                           every: str | None = "300 seconds"):
+    """Start the refresh stream: a processing-time trigger, or one pass when ``every`` is None."""
+    landed = transfer_stream(spark, source, file_glob).select("transaction_id")
+    writer = landed.writeStream.foreachBatch(SnapshotRefresh(spark, source, root, file_glob)) \
+        .option("checkpointLocation", f"{root}/_checkpoints")
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    return writer.start()
+
+
+def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pass of the snapshot refresh stream; returns the newest corridor growth insights."""
+    root = new_run_dir(spark, "snapshot-stream")
+    _await(start_snapshot_refresh(spark, data_dir, root, "transfers.parquet", every=None))
+    newest = max(sinks.list_batches(spark, f"{root}/corridor_insights"))
+    return spark.read.parquet(f"{root}/corridor_insights/{sinks.BATCH_COL}={newest}")
+
+
 # Keyed-state jobs -----------------------------------------------------------------------
 
 class KeyedUpsert:
