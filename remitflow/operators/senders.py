@@ -1,9 +1,10 @@
 """Per-sender behaviour: channel and recipient queues, hour-of-day pattern, habits, risk.
 
 The hour-of-day sessions use (sender, week) partitions with a halo, like the fraud
-features, so no task holds a whole busy sender. The queues are an order-dependent fold;
-they are computed by streaming each sender's rows, sorted, through a small Arrow-batched
-state machine, after an exact parallel reduction that removes repeats of the previous name.
+features, so no task holds a whole busy sender. The queues are an order-dependent fold:
+after an exact parallel reduction that removes repeats of the previous name, senders with
+few distinct values need no fold at all, ordinary senders stream through one sorted pass,
+and very busy senders are folded in parallel time chunks iterated to a fixed point.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow import config
 from remitflow.operators import rollups, sequence
+from remitflow.session import new_run_dir
 
 WEEK_SECONDS = 7 * 86400
 
@@ -58,21 +60,102 @@ def _queue_fold(batches: Iterator[pd.DataFrame], cap: int) -> Iterator[pd.DataFr
         yield pd.DataFrame({"sender_id": out_ids, "queue": out_queues})
 
 
-def first_use_queue(txns: DataFrame, value: str, cap: int, out_name: str) -> DataFrame:
+# Senders with more rows than this are folded in parallel time chunks (see _chunked_fold).
+HEAVY_SENDER_ROWS = 1_000_000
+CHUNK_SECONDS = 3600
+MAX_FIXPOINT_ROUNDS = 32
+
+
+def _fold(names: Column, start: Column, cap: int) -> Column:
+    """The queue after reading ``names`` in order, starting from the queue ``start``."""
+    def step(acc, x):
+        grown = F.concat(acc, F.array(x))
+        return F.when(F.array_contains(acc, x), acc) \
+            .otherwise(F.when(F.size(acc) >= cap, F.slice(grown, 2, cap)).otherwise(grown))
+    return F.aggregate(names, start, step)
+
+
+def _sequential_fold(rows: DataFrame, cap: int) -> DataFrame:
+    """One sorted pass per sender through a small state machine (O(queue) memory)."""
+    ordered = rows.repartition("sender_id").sortWithinPartitions("sender_id", "_us", "transaction_id") \
+        .select("sender_id", "value")
+    return ordered.mapInPandas(lambda it: _queue_fold(it, cap), "sender_id string, queue array<string>")
+
+
+def _chunked_fold(rows: DataFrame, cap: int, chunk_seconds: int = CHUNK_SECONDS,
+                  max_rounds: int = MAX_FIXPOINT_ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """Fold busy senders in parallel time chunks; returns (queues, senders left unresolved).
+
+    Each (sender, hour) chunk is folded by a JVM ``aggregate`` from an assumed start queue.
+    Round 0 assumes empty start queues; each round sets a chunk's start queue to the end
+    queue of the sender's previous chunk. The first chunk's start is exact, so after r
+    rounds the first r chunks are exact, and once no start queue changes every chunk is
+    exact. A first-use queue forgets its start after ``cap`` insertions, so busy senders
+    settle in a few rounds; senders still changing after ``max_rounds`` are returned for
+    the sequential fold. Chunk tables are written under the work folder between rounds.
+    """
+    spark = rows.sparkSession
+    root = new_run_dir(spark, "queue-chunks")
+    width = chunk_seconds * sequence.MICROS
+    chunks = rows.withColumn("_chunk", ((F.col("_us") - F.pmod("_us", F.lit(width))) / F.lit(width)).cast("long")) \
+        .groupBy("sender_id", "_chunk").agg(F.transform(F.array_sort(F.collect_list(
+            F.struct("_us", "transaction_id", "value"))), lambda x: x["value"]).alias("_names"))
+    chunks = chunks.withColumn("_prev", F.lag("_chunk").over(Window.partitionBy("sender_id").orderBy("_chunk")))
+    chunks.write.mode("overwrite").parquet(f"{root}/chunks")
+    chunks = spark.read.parquet(f"{root}/chunks")
+    empty = F.array().cast("array<string>")
+    starts = chunks.select("sender_id", "_chunk", empty.alias("_in"))
+    converged = False
+    for rnd in range(max_rounds):
+        ends = chunks.join(starts, ["sender_id", "_chunk"]) \
+            .select("sender_id", "_chunk", _fold(F.col("_names"), F.col("_in"), cap).alias("_out"))
+        nxt = chunks.select("sender_id", "_chunk", "_prev").join(
+            ends.select("sender_id", F.col("_chunk").alias("_prev"), F.col("_out").alias("_in")),
+            ["sender_id", "_prev"], "left").select("sender_id", "_chunk", F.coalesce("_in", empty).alias("_in"))
+        nxt.write.mode("overwrite").parquet(f"{root}/starts-{rnd}")
+        nxt = spark.read.parquet(f"{root}/starts-{rnd}")
+        moved = nxt.join(starts.withColumnRenamed("_in", "_old"), ["sender_id", "_chunk"]) \
+            .filter(F.col("_in") != F.col("_old"))
+        starts = nxt
+        if moved.isEmpty():
+            converged = True
+            break
+    ends = chunks.join(starts, ["sender_id", "_chunk"]) \
+        .select("sender_id", "_chunk", _fold(F.col("_names"), F.col("_in"), cap).alias("_out"))
+    queues = ends.groupBy("sender_id").agg(F.max_by("_out", "_chunk").alias("queue"))
+    if converged:
+        return queues, rows.limit(0).select("sender_id")
+    return queues.limit(0), queues.select("sender_id")
+
+
+def first_use_queue(txns: DataFrame, value: str, cap: int, out_name: str,
+                    heavy_rows: int = HEAVY_SENDER_ROWS) -> DataFrame:
     """Per sender with a settled row: the queue of the last ``cap`` first-used values.
 
     Settled rows are read in (timestamp, transaction_id) order; a value not in the queue is
-    appended and the oldest dropped beyond ``cap``; a repeat does not move.
+    appended and the oldest dropped beyond ``cap``; a repeat does not move. Three exact
+    paths, chosen per sender from pre-aggregated counts: at most ``cap`` distinct values
+    (nothing is ever evicted: the values in first-use order), up to ``heavy_rows`` rows (one
+    sorted sequential pass), and busier senders (parallel time chunks, see _chunked_fold).
     """
     s = rollups.settled(txns)
     senders = s.select("sender_id").distinct()
     rows = _drop_repeats(s.filter(F.col(value).isNotNull())
                          .select("sender_id", "timestamp", "transaction_id", F.col(value).alias("value")),
                          "value")
-    ordered = rows.repartition("sender_id").sortWithinPartitions("sender_id", "_us", "transaction_id") \
-        .select("sender_id", "value")
-    folded = ordered.mapInPandas(lambda it: _queue_fold(it, cap),
-                                 "sender_id string, queue array<string>")
+    firsts = rows.groupBy("sender_id", "value").agg(F.min(F.struct("_us", "transaction_id")).alias("_first"))
+    kinds = firsts.groupBy("sender_id").agg(F.count(F.lit(1)).alias("_d")) \
+        .join(rows.groupBy("sender_id").agg(F.count(F.lit(1)).alias("_rows")), "sender_id")
+    few = firsts.join(kinds.filter(F.col("_d") <= cap), "sender_id", "left_semi").groupBy("sender_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_first", "value"))), lambda x: x["value"]).alias("queue"))
+    many = kinds.filter(F.col("_d") > cap)
+    light = rows.join(many.filter(F.col("_rows") <= heavy_rows), "sender_id", "left_semi")
+    heavy = rows.join(many.filter(F.col("_rows") > heavy_rows), "sender_id", "left_semi")
+    folded = few.unionByName(_sequential_fold(light, cap))
+    if not heavy.isEmpty():
+        queues, unresolved = _chunked_fold(heavy, cap, CHUNK_SECONDS, MAX_FIXPOINT_ROUNDS)
+        folded = folded.unionByName(queues).unionByName(
+            _sequential_fold(heavy.join(unresolved, "sender_id", "left_semi"), cap))
     out = senders.join(folded, "sender_id", "left")
     return out.select("sender_id", F.coalesce("queue", F.array().cast("array<string>")).alias(out_name))
 

@@ -131,3 +131,31 @@ def test_money_labels(spark):
     rows = [transfer("A", at(0), amount="1234.5", currency="PHP", receive_amount=Decimal("-1234.50"))]
     r = derive.report_labels(frame(spark, rows)).collect()[0]
     assert (r.send_label, r.receive_label, r.status_icon) == ("₱1,234.50", "₱-1,234.50", "✅")
+
+
+def _brute_queue(names, cap):
+    queue = []
+    for n in names:
+        if n is not None and n not in queue:
+            queue.append(n)
+            queue = queue[-cap:]
+    return queue
+
+
+def test_chunked_queue_fold_matches_sequential(spark, monkeypatch):
+    # A busy sender cycling through 13 recipients with bursts, over several hours and days.
+    names = [f"R{(i * 7 + i // 5) % 13}" for i in range(400)]
+    rows = [transfer(f"T{i:04d}", at(i * 137), recipient_id=n) for i, n in enumerate(names)]
+    rows += [transfer(f"U{i:02d}", at(i * 50), sender="S2", recipient_id=f"R{i % 3}") for i in range(20)]
+    df = frame(spark, rows)
+    expected = {"SND_1": _brute_queue(names, 10), "S2": ["R0", "R1", "R2"]}
+    for heavy_rows in (0, 10_000_000):
+        out = senders.first_use_queue(df, "recipient_id", 10, "q", heavy_rows=heavy_rows).collect()
+        assert {r.sender_id: list(r.q) for r in out} == expected
+    ch = [transfer(f"C{i:03d}", at(i * 900), channel_name=f"C{(i * 3) % 7}") for i in range(120)]
+    out = senders.first_use_queue(frame(spark, ch), "channel_name", 5, "q", heavy_rows=0).collect()
+    assert list(out[0].q) == _brute_queue([f"C{(i * 3) % 7}" for i in range(120)], 5)
+    # With a single round allowed the chunks cannot settle; those senders fall back exactly.
+    monkeypatch.setattr(senders, "MAX_FIXPOINT_ROUNDS", 1)
+    out = senders.first_use_queue(df, "recipient_id", 10, "q", heavy_rows=0).collect()
+    assert {r.sender_id: list(r.q) for r in out} == expected
