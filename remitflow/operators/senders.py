@@ -223,13 +223,16 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, points: dict[s
 
     Rows are first counted per (group, value) with map-side partial aggregation, so a busy
     group ships one row per distinct value, not one per transfer; positions are then found
-    with running counts over the distinct values.
+    with running counts over the distinct values, computed per (group, value band).
     """
     v = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(
         F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    v = v.withColumn("_cum", F.sum("_c").over(w)) \
-        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    # Running counts over the distinct values, split by a logarithmic value band so one
+    # group's values spread over many tasks.
+    band = F.floor(F.signum("_v") * F.log10(F.abs(F.col("_v").cast("double")) + 1) * 64).cast("long")
+    v = sequence.totals_before(v.withColumn("_band", band), keys, "_band", ["_v"], {"_before": F.col("_c")})
+    v = v.withColumn("_cum", F.col("_before") + F.col("_c")) \
+        .join(v.groupBy(*keys).agg(F.sum("_c").alias("_n")), keys)
     aggs = []
     for name, p in points.items():
         pos = (F.col("_n") - 1) * F.lit(p)
