@@ -18,7 +18,7 @@ from remitflow.functions import keys, money
 from remitflow.operators import dedupe, fraud, rollups, senders, trends
 from remitflow.plans import batch, jobs
 from remitflow.session import new_run_dir
-from remitflow.sources import sinks
+from remitflow.sources import sinks, tables
 from remitflow.streaming import ingest, state
 
 DATE_COL = "date"
@@ -33,6 +33,7 @@ def _await(query) -> None:
 
 def transfer_stream(spark: SparkSession, folder: str, file_glob: str = "transfers.parquet") -> DataFrame:
     """Stored transfer files of ``folder`` replayed as a stream, fixed schema."""
+    tables.ensure_utc(spark)
     return spark.readStream.schema(schemas.TRANSFERS).option("pathGlobFilter", file_glob).parquet(folder)
 
 

@@ -11,8 +11,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Days, hours and months are UTC throughout; make the session agree before planning."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table (Parquet) from ``base_dir`` with its declared schema."""
+    ensure_utc(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
