@@ -634,3 +634,27 @@ SELECT sender_id, CAST(round(sum(fraud_score) / count(*), 4) AS DECIMAL(5,4)) AS
   max("timestamp") AS last_scored_at
 FROM det GROUP BY sender_id""",
 })
+
+QUERIES.update({
+    "apply_fraud_results": f"""WITH {_DETECTION}
+SELECT t.* REPLACE (d.fraud_score AS fraud_score, d.is_flagged AS is_flagged,
+                    d.verification_required AS verification_required, d.risk_level AS risk_level)
+FROM t JOIN det d USING (transaction_id, "timestamp")""",
+
+    "late_row_repair": f"""WITH {_T},
+s AS (SELECT *, {_USD} AS usd FROM t
+      WHERE {_SETTLED} AND origin_country IS NOT NULL AND dest_region IS NOT NULL),
+late AS (SELECT DISTINCT origin_country || '_' || dest_region AS corridor_id,
+                date_trunc('day', "timestamp") AS window_start
+         FROM s WHERE epoch_us(created_at) - epoch_us("timestamp") > 600000000)
+SELECT origin_country || '_' || dest_region AS corridor_id, date_trunc('day', "timestamp") AS window_start,
+  date_trunc('day', "timestamp") + INTERVAL 1 DAY AS window_end, 'daily' AS window_type, origin_country,
+  (list(origin_city ORDER BY "timestamp", transaction_id))[1] AS origin_city,
+  (list(dest_country ORDER BY "timestamp", transaction_id))[1] AS destination_country,
+  dest_region AS destination_region, count(*) AS transaction_count,
+  CAST(sum(usd) AS DECIMAL(25,2)) AS total_volume_usd,
+  {_mean_cents("sum(usd)", "count(*)")} AS average_transaction_usd
+FROM s WHERE (origin_country || '_' || dest_region, date_trunc('day', "timestamp")) IN
+  (SELECT (corridor_id, window_start) FROM late)
+GROUP BY origin_country, dest_region, date_trunc('day', "timestamp")""",
+})
