@@ -176,3 +176,25 @@ def late_row_repair(txns: DataFrame, delay_seconds: int = 600, rates: dict | Non
     keyed = txns.withColumn("_corridor", keys.corridor_key()).withColumn("_day", keys.day_start())
     affected = keyed.join(touched, ["_corridor", "_day"], "left_semi").drop("_corridor", "_day")
     return corridor_daily(affected, rates, default)
+
+
+def _late(txns: DataFrame, delay_seconds: int) -> DataFrame:
+    return txns.filter(F.unix_micros("created_at") - F.unix_micros("timestamp") > delay_seconds * 1_000_000)
+
+
+def late_channel_repair(txns: DataFrame, delay_seconds: int = 600, rates: dict | None = None,
+                        default=None) -> DataFrame:
+    """Channel-agent-day rows touched by late settled transfers, recomputed over all rows."""
+    key = [F.col("channel_id"), F.col("agent_id"), keys.day_start().alias("_day")]
+    touched = _late(settled(txns), delay_seconds).select(*key).distinct()
+    affected = txns.withColumn("_day", keys.day_start()) \
+        .join(touched, ["channel_id", "agent_id", "_day"], "left_semi").drop("_day")
+    return channel_daily(affected, rates, default)
+
+
+def late_geo_repair(txns: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Place-month rows touched by late completed transfers, recomputed over all rows."""
+    touched = _late(geo_rows(txns), delay_seconds).select("geo_id", "window_start").distinct()
+    affected = geo_rows(txns).join(touched, ["geo_id", "window_start"], "left_semi") \
+        .drop("geo_id", "window_start")
+    return geo_monthly(affected)

@@ -163,11 +163,23 @@ def geo_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_late_row_repair(spark: SparkSession, txns: DataFrame, corridor_root: str, batch_id: int,
-                        delay_seconds: int = 600) -> DataFrame:
-    """Recompute corridor-day rows touched by late transfers and replace them in the table."""
+                        delay_seconds: int = 600, channel_root: str | None = None,
+                        geo_root: str | None = None) -> DataFrame:
+    """Recompute rollup rows touched by late transfers and replace them in their tables.
+
+    The corridor table is always repaired; the channel and monthly geography tables are
+    repaired too when their folders are given. Returns the repaired corridor rows.
+    """
     repaired = _with_date(rollups.late_row_repair(txns, delay_seconds), "window_start")
     sinks.VersionedTable(spark, corridor_root, DATE_COL).upsert(repaired, ["corridor_id", "window_start"],
                                                                 batch_id)
+    if channel_root:
+        channels = _with_date(rollups.late_channel_repair(txns, delay_seconds), "window_start")
+        sinks.VersionedTable(spark, channel_root, DATE_COL).upsert(
+            channels, ["channel_id", "agent_id", "window_start"], batch_id)
+    if geo_root:
+        geo = rollups.late_geo_repair(txns, delay_seconds).withColumn("_month", F.date_format("window_start", "yyyy-MM"))
+        sinks.VersionedTable(spark, geo_root, "_month").upsert(geo, ["geo_id", "window_start"], batch_id)
     return repaired
 
 
@@ -175,7 +187,8 @@ def late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the corridor rollup rows touched by late-landing transfers; return those rows."""
     root = new_run_dir(spark, "repair")
     txns = batch.transfers(spark, data_dir)
-    run_late_row_repair(spark, txns, f"{root}/corridor_analytics", 1)
+    run_late_row_repair(spark, txns, f"{root}/corridor_analytics", 1,
+                        channel_root=f"{root}/channel_performance", geo_root=f"{root}/geo_analytics")
     table = sinks.VersionedTable(spark, f"{root}/corridor_analytics", DATE_COL)
     stored = table.read()
     touched = rollups.late_row_repair(txns).select("corridor_id", "window_start")

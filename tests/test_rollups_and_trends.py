@@ -159,3 +159,15 @@ def test_chunked_queue_fold_matches_sequential(spark, monkeypatch):
     monkeypatch.setattr(senders, "MAX_FIXPOINT_ROUNDS", 1)
     out = senders.first_use_queue(df, "recipient_id", 10, "q", heavy_rows=0).collect()
     assert {r.sender_id: list(r.q) for r in out} == expected
+
+
+def test_late_rows_repair_every_rollup_they_touch(spark):
+    rows = [transfer("A", at(0)), transfer("B", at(60), created_at=at(7200)),
+            transfer("C", at(3 * 86400), channel_id="CH_009")]
+    df = frame(spark, rows)
+    corridor = rollups.late_row_repair(df).collect()
+    channel = rollups.late_channel_repair(df).collect()
+    geo = rollups.late_geo_repair(df).collect()
+    assert [r.transaction_count for r in corridor] == [2]
+    assert [(r.channel_id, r.transaction_count) for r in channel] == [("CH_001", 2)]
+    assert [r.transaction_count for r in geo] == [3]
