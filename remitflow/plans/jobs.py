@@ -61,7 +61,10 @@ def run_fraud_detection(spark: SparkSession, txns: DataFrame, out_root: str, bat
     stored = results.read()
     detection = fraud.detection_result(stored)
     updated = apply_fraud_results_frame(txns, detection)
-    sinks.VersionedTable(spark, f"{out_root}/transfers", DATE_COL).write_batch(_with_date(updated), batch_id)
+    # Upsert by transfer key: only the date partitions holding scored transfers are rewritten,
+    # as a new folder named by the batch id, so the folders being read are never overwritten.
+    sinks.VersionedTable(spark, f"{out_root}/transfers", DATE_COL).upsert(
+        _with_date(updated), ["transaction_id", "timestamp"], batch_id)
     alert_table = sinks.VersionedTable(spark, f"{out_root}/fraud_alerts", MONTH_COL)
     alert_table.write_batch(_with_month(fraud.alert_rows(stored)), batch_id)
     events = fraud.alert_events(stored).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
