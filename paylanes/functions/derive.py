@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow import config
-from remitflow.functions import keys, money
+from paylanes import config
+from paylanes.functions import keys, money
 
 INTAKE_HIGH = config.RISK_HIGH
 INTAKE_MEDIUM = config.RISK_MEDIUM

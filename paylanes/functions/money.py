@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from remitflow import config
+from paylanes import config
 
 USD_RATE_TYPE = T.DecimalType(6, 4)
 

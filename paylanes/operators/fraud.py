@@ -1,7 +1,7 @@
 """Rule-based fraud scoring: rule hits, score, action, risk flags and alerts.
 
 All rules are column expressions over the per-sender features of
-``remitflow.operators.sequence``; the same expressions score a batch table and each
+``paylanes.operators.sequence``; the same expressions score a batch table and each
 micro-batch of the live stream.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from remitflow import config
-from remitflow.functions import keys
-from remitflow.operators import sequence
+from paylanes import config
+from paylanes.functions import keys
+from paylanes.operators import sequence
 
 HIT = T.StructType([
     T.StructField("rule", T.StringType()),

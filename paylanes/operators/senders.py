@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitflow import config
-from remitflow.operators import rollups, sequence
-from remitflow.session import new_run_dir
+from paylanes import config
+from paylanes.operators import rollups, sequence
+from paylanes.session import new_run_dir
 
 WEEK_SECONDS = 7 * 86400
 

@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitflow import config
-from remitflow.functions import money
+from paylanes import config
+from paylanes.functions import money
 
 MICROS = 1_000_000
 SEQ_ORDER = ("_us", "transaction_id")

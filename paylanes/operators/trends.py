@@ -13,9 +13,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitflow import config
-from remitflow.functions import keys, money
-from remitflow.operators import rollups, sequence
+from paylanes import config
+from paylanes.functions import keys, money
+from paylanes.operators import rollups, sequence
 
 D38 = "decimal(38,0)"
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow import config
-from remitflow.functions import derive
-from remitflow.operators import (dedupe, enrich, extended, fraud, reports, rollups, senders,
+from paylanes import config
+from paylanes.functions import derive
+from paylanes.operators import (dedupe, enrich, extended, fraud, reports, rollups, senders,
                                  trends)
-from remitflow.sources import messages, tables
+from paylanes.sources import messages, tables
 
 
 def transfers(spark: SparkSession, data_dir: str) -> DataFrame:

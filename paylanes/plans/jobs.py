@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow import config, schemas
-from remitflow.operators import fraud, reports, rollups, senders, trends
-from remitflow.plans import batch
-from remitflow.session import new_run_dir
-from remitflow.sources import messages, sinks, tables
+from paylanes import config, schemas
+from paylanes.operators import fraud, reports, rollups, senders, trends
+from paylanes.plans import batch
+from paylanes.session import new_run_dir
+from paylanes.sources import messages, sinks, tables
 
 DATE_COL = "date"
 # Derived fraud tables (scores, alerts) are partitioned by UTC month: far fewer, larger

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from remitflow import schemas
-from remitflow.config import DEFAULT_AS_OF
-from remitflow.functions import keys, money
-from remitflow.operators import dedupe, fraud, rollups, senders, trends
-from remitflow.plans import batch, jobs
-from remitflow.session import new_run_dir
-from remitflow.sources import sinks, tables
-from remitflow.streaming import ingest, state
+from paylanes import schemas
+from paylanes.config import DEFAULT_AS_OF
+from paylanes.functions import keys, money
+from paylanes.operators import dedupe, fraud, rollups, senders, trends
+from paylanes.plans import batch, jobs
+from paylanes.session import new_run_dir
+from paylanes.sources import sinks, tables
+from paylanes.streaming import ingest, state
 
 DATE_COL = "date"
 WATERMARK = "10 minutes"

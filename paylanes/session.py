@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "remitflow", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "paylanes", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
@@ -47,7 +47,7 @@ def work_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="remitflow-")
+    root = tempfile.mkdtemp(prefix="paylanes-")
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow import schemas
+from paylanes import schemas
 
 
 def table_path(base_dir: str, name: str) -> str:

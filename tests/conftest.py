@@ -7,12 +7,12 @@ import tempfile
 
 import pytest
 
-from remitflow.session import build_session
+from paylanes.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="remitflow-tests-")
+    work = tempfile.mkdtemp(prefix="paylanes-tests-")
     session = build_session("local[4]", 4, extra={"spark.checkpoint.dir": work})
     yield session
     session.stop()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-from remitflow import schemas
+from paylanes import schemas
 
 T0 = datetime(2024, 3, 1, 9, 0, 0, tzinfo=timezone.utc)
 

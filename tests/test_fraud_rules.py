@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from remitflow.operators import fraud
+from paylanes.operators import fraud
 from tests.rows import at, frame, transfer
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 
-from remitflow import schemas
-from remitflow.operators import dedupe
-from remitflow.sources import messages, tables
+from paylanes import schemas
+from paylanes.operators import dedupe
+from paylanes.sources import messages, tables
 from tests.rows import at, frame, transfer
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from remitflow.operators import fraud, rollups
+from paylanes.operators import fraud, rollups
 from tests.rows import at, frame, transfer
 
 

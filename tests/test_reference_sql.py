@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from remitflow.plans import batch, jobs, streams
-from remitflow.sql import reference_sql
+from paylanes.plans import batch, jobs, streams
+from paylanes.sql import reference_sql
 from tests.compare import assert_same, duck
 
 

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from remitflow.functions import derive
-from remitflow.operators import dedupe, reports, rollups, senders, trends
+from paylanes.functions import derive
+from paylanes.operators import dedupe, reports, rollups, senders, trends
 from tests.rows import at, frame, transfer
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 
-from remitflow import schemas
-from remitflow.operators import fraud, senders, trends
-from remitflow.plans import batch, streams
-from remitflow.sources import messages, tables
+from paylanes import schemas
+from paylanes.operators import fraud, senders, trends
+from paylanes.plans import batch, streams
+from paylanes.sources import messages, tables
 
 
 def _same(a, b):
