@@ -9,7 +9,10 @@ in the list of a rare shingle are compared:
 2. Each node is listed under the prefix of its shingles, rarest first. Where the sketch
    expects many candidates, the prefix grows by ``k - 1`` shingles, and a partner must then
    share ``k`` of them: this costs a few more list entries and saves many comparisons.
-3. Each list's smallest node leads it. Members are compared with their leader first. Two
+   Of two sets the smaller must hold them in an even shorter part of its prefix, so texts that
+   only share a common passage don't meet.
+3. The node whose shingles are the most frequent leads a list: among near copies of a text,
+   that is the text itself, which is closer to each copy than they are to each other. Members are compared with their leader first. Two
    members linked to the same leader are connected already; and because one minus the
    Jaccard similarity is a metric, members whose distances from it differ too much can't
    link. Only the other pairs are compared, so a group of ``n`` near copies costs ``n``
@@ -55,29 +58,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lists = stored(
         docs.filter("id is not null").select("text").mapInArrow(
             _postings(words, percent, sketch, buckets), "bucket int, entries binary")
-        .groupBy("bucket").applyInArrow(_lists, "token long, leader long, leader_n long, leader_k int, "
-                                                "node long, n long, k int, width int"), "lists")
+        .groupBy("bucket").applyInArrow(_lists, "token long, leader long, leader_n long, "
+                                                "leader_early boolean, node long, n long, k int, early boolean, "
+                                                "width int"), "lists")
 
     classes = stored(sets.filter("n > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id")), "classes")
     alive = lists.select("node").union(lists.select("leader")).distinct()
     texts = stored(docs.join(classes.join(alive, "node"), "id").select("node", "text"), "texts")
 
     fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    led = lists.groupBy(F.col("leader").alias("a"), F.col("node").alias("b")) \
-        .agg(F.count("*").alias("shared"), *[F.first(c).alias(c) for c in ("leader_n", "leader_k", "n", "k")]) \
-        .filter(F.col("shared") >= F.least("leader_k", "k")).filter(fits(F.col("leader_n"), F.col("n")))
-    led = stored(_compare(led.select("a", "b"), texts, words), "compared")
+    # the smaller set, or both of the same size, must list the shingle early
+    early = lambda n, is_early, m, other_is_early: (is_early | (n > m)) & (other_is_early | (m > n))
+    # a pair may share its other shingles in lists that a third set leads, so one is enough here
+    led = lists.filter(early(*map(F.col, ("leader_n", "leader_early", "n", "early")))) \
+        .filter(fits(F.col("leader_n"), F.col("n"))).select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    led = stored(_compare(led, texts, words), "compared")
     linked = 100 * F.col("common") >= percent * F.col("either")
 
     members = lists.filter("width > 2").join(
         led.select(F.col("a").alias("leader"), F.col("b").alias("node"), linked.alias("linked"),
                    (1 - F.col("common") / F.col("either")).alias("far")), ["leader", "node"], "left") \
-        .select("token", "node", "n", "k", "far", F.coalesce("linked", F.lit(False)).alias("linked"))
+        .select("token", "node", "n", "k", "early", "far", F.coalesce("linked", F.lit(False)).alias("linked"))
     members = stored(members, "members")
     x, y = members.filter("not linked").alias("x"), members.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") != F.col("y.node"))
                   & (F.col("y.linked") | (F.col("x.node") < F.col("y.node")))
-                  & fits(F.col("x.n"), F.col("y.n"))
+                  & fits(F.col("x.n"), F.col("y.n")) & early(*map(F.col, ("x.n", "x.early", "y.n", "y.early")))
                   & (F.coalesce(F.abs(F.col("x.far") - F.col("y.far")), F.lit(0.0)) <= 1 - percent / 100 + 1e-9)) \
         .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")) \
         .agg(F.count("*").alias("shared"), F.first(F.least("x.k", "y.k")).alias("k")) \
@@ -133,7 +139,7 @@ def _sketch(parts: DataFrame) -> np.ndarray:
     return whole
 
 
-_ENTRY = np.dtype([("token", np.int64), ("node", np.int64), ("n", np.int32), ("k", np.int8)])
+_ENTRY = np.dtype([("token", np.int64), ("node", np.int64), ("n", np.int32), ("k", np.int8), ("early", np.bool_), ("rank", np.float32)])
 
 
 def _postings(words: int, percent: int, sketch: np.ndarray, buckets: int):
@@ -162,6 +168,7 @@ def _postings(words: int, percent: int, sketch: np.ndarray, buckets: int):
             for _, _, data, offsets in ta.chunks(batch.column("text")):
                 value, bounds = ta.shingles(ta.words(data, offsets), words)
                 n, node = np.diff(bounds), _nodes(value, bounds)
+                needed_of_smaller = -(-2 * percent * n // (100 + percent))
                 # order by how often a shingle's slot occurs, then by its hash
                 token = (classes[(value >> np.uint64(64 - SKETCH_BITS)).view(np.int64)].astype(np.uint64)
                          << np.uint64(56)) | (ta.mix(value) >> np.uint64(8))
@@ -183,11 +190,14 @@ def _postings(words: int, percent: int, sketch: np.ndarray, buckets: int):
                     else:
                         seen.add(int(node[i]))
                 length = np.where(fresh, n - needed + k, 0)
-                at = np.repeat(bounds[:-1] - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
+                place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+                at = np.repeat(bounds[:-1], length) + place
                 entries = np.empty(len(at), _ENTRY)
                 entries["token"] = token[at].view(np.int64)
-                for name, column in (("node", node), ("n", n), ("k", k)):
+                rank = (cost[bounds[:-1]] - cost[bounds[1:]]) / np.maximum(n, 1)
+                for name, column in (("node", node), ("n", n), ("k", k), ("rank", rank)):
                     entries[name] = np.repeat(column, length)
+                entries["early"] = place < np.repeat(n - needed_of_smaller + k, length)
                 held.append(entries)
                 if sum(map(len, held)) > POSTINGS_AT_ONCE:
                     yield from flush()
@@ -199,7 +209,7 @@ def _postings(words: int, percent: int, sketch: np.ndarray, buckets: int):
 def _lists(table: pa.Table) -> pa.Table:
     """The lists of one bucket that have two nodes or more, without their leaders' own rows."""
     entries = np.concatenate([np.frombuffer(x.as_py(), _ENTRY) for x in table.column("entries")])
-    entries = entries[np.lexsort((entries["node"], entries["token"]))]
+    entries = entries[np.lexsort((entries["node"], entries["rank"], entries["token"]))]
     token, node = entries["token"], entries["node"]
     again = np.zeros(len(entries), bool)
     again[1:] = (token[1:] == token[:-1]) & (node[1:] == node[:-1])
@@ -212,8 +222,8 @@ def _lists(table: pa.Table) -> pa.Table:
     member, lead = entries[rows], entries[leader[rows]]
     return pa.table({
         "token": member["token"], "leader": lead["node"], "leader_n": lead["n"].astype(np.int64),
-        "leader_k": lead["k"].astype(np.int32), "node": member["node"], "n": member["n"].astype(np.int64),
-        "k": member["k"].astype(np.int32), "width": width[rows].astype(np.int32)})
+        "leader_early": lead["early"], "node": member["node"], "n": member["n"].astype(np.int64),
+        "k": member["k"].astype(np.int32), "early": member["early"], "width": width[rows].astype(np.int32)})
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
