@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables at most this many rows are broadcast; larger ones use a shuffle join.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after checking the side holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def enrich_dimensions(txns: DataFrame, channels: DataFrame, agents: DataFrame,
                       places: DataFrame) -> DataFrame:
@@ -33,9 +24,9 @@ def enrich_dimensions(txns: DataFrame, channels: DataFrame, agents: DataFrame,
     pl = places.groupBy(F.col("city").alias("dest_city"), F.col("region").alias("dest_region")).agg(
         F.min("city_code").alias("city_code"), F.min_by("province", "city_code").alias("ref_province"))
     t = txns.select("transaction_id", "timestamp", "channel_id", "agent_id", "dest_city", "dest_region")
-    out = t.join(bounded_broadcast(ch), "channel_id", "left") \
-        .join(bounded_broadcast(ag), "agent_id", "left") \
-        .join(bounded_broadcast(pl), ["dest_city", "dest_region"], "left")
+    out = t.join(ch, "channel_id", "left") \
+        .join(ag, "agent_id", "left") \
+        .join(pl, ["dest_city", "dest_region"], "left")
     return out.select("transaction_id", "timestamp", "channel_id", "ref_channel_name", "ref_channel_type",
                       "channel_active", "agent_id", "ref_agent_name", "agent_home_country", "city_code",
                       "ref_province")

@@ -114,7 +114,7 @@ def corridor_baseline(daily: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).over(w).alias("point_count"),
                  F.count(v).over(w).alias("_n"),
                  F.sum(v.cast(D38)).over(w).alias("_s"),
-                 F.sum((v * v).cast(D38)).over(w).alias("_q"))
+                 F.sum(v.cast("decimal(19,0)") * v.cast("decimal(19,0)")).over(w).alias("_q"))
     ok = (F.col("point_count") > 7) & (F.col("_n") > 0)
     mean_c = F.col("_s") / F.col("_n").cast(D38)
     var_num = F.col("_q") * F.col("_n") - F.col("_s") * F.col("_s")
@@ -141,7 +141,7 @@ def corridor_anomalies(txns: DataFrame, daily: DataFrame | None = None, z: int =
                     F.count(F.lit(1)).over(w).alias("_pts"),
                     F.coalesce(F.count(v).over(w), F.lit(0)).alias("_bn"),
                     F.coalesce(F.sum(v.cast(D38)).over(w), F.lit(0).cast(D38)).alias("_bs"),
-                    F.coalesce(F.sum((v * v).cast(D38)).over(w), F.lit(0).cast(D38)).alias("_bq"))
+                    F.coalesce(F.sum(v.cast("decimal(19,0)") * v.cast("decimal(19,0)")).over(w), F.lit(0).cast(D38)).alias("_bq"))
 
     s = rollups.with_usd(rollups.settled(txns), rates, default) \
         .filter(F.col("origin_country").isNotNull() & F.col("dest_region").isNotNull()) \

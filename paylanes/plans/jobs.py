@@ -27,6 +27,9 @@ def _with_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn(DATE_COL, F.to_date(F.col(ts)))
 
 
+ALERT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _with_month(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn(MONTH_COL, F.date_format(F.col(ts), "yyyy-MM"))
 
@@ -58,7 +61,7 @@ def run_fraud_detection(spark: SparkSession, txns: DataFrame, out_root: str, bat
             "auto_action_taken_new", "is_flagged_new", "verification_required_new", "risk_level_new"]
     results = sinks.VersionedTable(spark, f"{out_root}/fraud_scores", MONTH_COL)
     results.write_batch(_with_month(scored.select(*keep)), batch_id)
-    stored = results.read()
+    stored = results.read_appended(batch_id)
     detection = fraud.detection_result(stored)
     updated = apply_fraud_results_frame(txns, detection)
     # Upsert by transfer key: only the date partitions holding scored transfers are rewritten,
@@ -67,23 +70,37 @@ def run_fraud_detection(spark: SparkSession, txns: DataFrame, out_root: str, bat
         _with_date(updated), ["transaction_id", "timestamp"], batch_id)
     alert_table = sinks.VersionedTable(spark, f"{out_root}/fraud_alerts", MONTH_COL)
     alert_table.write_batch(_with_month(fraud.alert_rows(stored)), batch_id)
-    events = fraud.alert_events(stored).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-                                               .alias("value"))
-    sinks.write_text_topic(events, f"{out_root}/alert_topic", batch_id)
+    publish_alerts(fraud.alert_events(stored), f"{out_root}/alert_topic", batch_id)
     return out_root
 
 
+def publish_alerts(events: DataFrame, topic_path: str, batch_id: int = 0) -> None:
+    """Publish alert events as JSON, nulls kept and times to the microsecond."""
+    value = F.to_json(F.struct("*"), ALERT_JSON).alias("value")
+    sinks.write_text_topic(events.select(value), topic_path, batch_id)
+
+
+def alert_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested alert event of each flagged transfer, as published to the alert topic."""
+    out = new_run_dir(spark, "alerts")
+    events = batch.alert_events(spark, data_dir)
+    events.write.parquet(f"{out}/events")
+    stored = spark.read.schema(events.schema).parquet(f"{out}/events")
+    publish_alerts(stored, f"{out}/alert_topic")
+    return stored
+
+
 def fraud_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored transfer, write scores back, raise and publish alerts."""
     out = run_fraud_detection(spark, batch.transfers(spark, data_dir), new_run_dir(spark, "fraud"))
-    stored = sinks.VersionedTable(spark, f"{out}/fraud_scores", MONTH_COL).read()
+    stored = sinks.VersionedTable(spark, f"{out}/fraud_scores", MONTH_COL).read_appended()
     return fraud.detection_result(stored)
 
 
 def fraud_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows of flagged transfers, as appended to the alert table by the detection job."""
     out = run_fraud_detection(spark, batch.transfers(spark, data_dir), new_run_dir(spark, "fraud"))
-    return sinks.VersionedTable(spark, f"{out}/fraud_alerts", MONTH_COL).read().drop(MONTH_COL)
+    return sinks.VersionedTable(spark, f"{out}/fraud_alerts", MONTH_COL).read_appended().drop(MONTH_COL)
 
 
 def apply_fraud_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,7 @@ class FraudSink:
         keep.write.mode("overwrite").parquet(target)
         stored = self.spark.read.parquet(target)
         fraud.alert_rows(stored).write.mode("overwrite").parquet(f"{self.root}/alerts/{sinks.BATCH_COL}={batch_id}")
-        events = fraud.alert_events(stored).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-                                                   .alias("value"))
-        sinks.write_text_topic(events, f"{self.root}/alert_topic", batch_id)
+        jobs.publish_alerts(fraud.alert_events(stored), f"{self.root}/alert_topic", batch_id)
 
 
 def run_stream_fraud(spark: SparkSession, data_dir: str, root: str, keep_seconds: int = 86400 + 3600) -> str:

@@ -61,10 +61,18 @@ class VersionedTable:
         df = self.spark.read.option("basePath", self.root).parquet(*paths)
         latest = df.select(self.partition_col, BATCH_COL).distinct() \
             .groupBy(self.partition_col).agg(F.max(BATCH_COL).alias("_newest"))
-        kept = df.join(F.broadcast(latest) if len(ids) < 1000 else latest, self.partition_col) \
+        kept = df.join(latest, self.partition_col) \
             .filter(F.col(BATCH_COL) == F.col("_newest"))
         return kept.drop(BATCH_COL, "_newest")
 
+    def read_appended(self, batch_id: int | None = None) -> DataFrame | None:
+        """Rows of all batches together, or of one: for tables whose batches only add rows."""
+        ids = [b for b in self.batches() if batch_id in (None, b)]
+        if not ids:
+            return None
+        return self.spark.read.option("basePath", self.root) \
+            .parquet(*[f"{self.root}/{BATCH_COL}={b}" for b in ids]).drop(BATCH_COL)
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` (whole partitions) as batch ``batch_id``; a rerun replaces it."""
         # REBALANCE lets adaptive execution size the files: small partitions are combined,
