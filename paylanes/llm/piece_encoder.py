@@ -1,8 +1,8 @@
 """Tokenise whole texts with the tokenizers library, encoding each distinct piece of text once.
 
 Tokenizers that split text at blanks give the same ids for a text and for its pieces cut
-before single spaces, in turn. Text repeats its words, so a task looks up most pieces. A text
-where a cut isn't safe, because a piece ends in a blank or is one, is encoded as a whole.
+before each run of blanks, in turn. Text repeats its words, so a task looks up most pieces. A text
+where a cut is not safe, because a piece ends in another kind of blank, is encoded as a whole.
 """
 
 from __future__ import annotations

@@ -96,9 +96,9 @@ def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Cut one chunk's texts before each space that follows no ASCII blank; the space stays with its piece."""
+    """Cut one chunk's texts before each run of ASCII blanks, which stays with the word after it."""
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == 32) & ~_BLANK[data[:-1]]
+    cut[1:-1] = _BLANK[data[1:]] & ~_BLANK[data[:-1]]
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     cut[len(data)] = False
     start = np.flatnonzero(cut)
