@@ -15,8 +15,10 @@ in the list of a rare shingle are compared:
    that is the text itself, which is closer to each copy than they are to each other. Members are compared with their leader first. Two
    members linked to the same leader are connected already; and because one minus the
    Jaccard similarity is a metric, members whose distances from it differ too much can't
-   link. Only the other pairs are compared, so a group of ``n`` near copies costs ``n``
-   comparisons, not ``n`` squared.
+   link. Each set also carries marks: bits that tell whether an odd number of its shingles
+   falls on them. Two sets differ in at least as many shingles as marks, which rules out
+   most of the other pairs inside the join. Only the rest are compared, so a group of ``n``
+   near copies costs about ``n`` comparisons, not ``n`` squared.
 4. All comparisons use the whole texts. Connected components finish the grouping.
 """
 
@@ -36,6 +38,7 @@ from paylanes.llm.tables import stored
 SKETCH_BITS = 19  # 2 MB of counts, whatever the size of the corpus
 SKETCH_ROWS = 32
 MAX_SHARED = 8
+ODD_WORDS = 16  # 64-bit words of marks for each set
 POSTINGS_AT_ONCE = 2_000_000
 
 
@@ -50,8 +53,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    seen = stored(docs.mapInArrow(_describe(words), "id long, n long, node long, slot int, counts binary"), "sets")
-    sets = seen.filter("slot is null").select("id", "n", "node")
+    seen = stored(docs.mapInArrow(_describe(words), "id long, n long, node long, odd array<long>, "
+                                      "slot int, counts binary"), "sets")
+    sets = seen.filter("slot is null").select("id", "n", "node", "odd")
     sketch = _sketch(seen.filter("slot is not null").select("slot", "counts"))
 
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1) * 2
@@ -62,9 +66,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                 "leader_early boolean, node long, n long, k int, early boolean, "
                                                 "width int"), "lists")
 
-    classes = stored(sets.filter("n > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id")), "classes")
+    classes = stored(sets.filter("n > 0 and id is not null").groupBy("node").agg(
+        F.min("id").alias("id"), F.first("odd").alias("odd")), "classes")
     alive = lists.select("node").union(lists.select("leader")).distinct()
-    texts = stored(docs.join(classes.join(alive, "node"), "id").select("node", "text"), "texts")
+    texts = stored(docs.join(classes.select("id", "node").join(alive, "node"), "id").select("node", "text"), "texts")
 
     fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     # the smaller set, or both of the same size, must list the shingle early
@@ -79,12 +84,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         led.select(F.col("a").alias("leader"), F.col("b").alias("node"), linked.alias("linked"),
                    (1 - F.col("common") / F.col("either")).alias("far")), ["leader", "node"], "left") \
         .select("token", "node", "n", "k", "early", "far", F.coalesce("linked", F.lit(False)).alias("linked"))
-    members = stored(members, "members")
+    members = stored(members.join(classes.select("node", "odd"), "node"), "members")
+    # each bit in which the odd marks of two sets differ stands for at least one shingle that only one of them has
+    differ = sum((F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(ODD_WORDS)), F.lit(0))
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
     x, y = members.filter("not linked").alias("x"), members.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.node") != F.col("y.node"))
                   & (F.col("y.linked") | (F.col("x.node") < F.col("y.node")))
                   & fits(F.col("x.n"), F.col("y.n")) & early(*map(F.col, ("x.n", "x.early", "y.n", "y.early")))
-                  & (F.coalesce(F.abs(F.col("x.far") - F.col("y.far")), F.lit(0.0)) <= 1 - percent / 100 + 1e-9)) \
+                  & (F.coalesce(F.abs(F.col("x.far") - F.col("y.far")), F.lit(0.0)) <= 1 - percent / 100 + 1e-9) & near) \
         .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")) \
         .agg(F.count("*").alias("shared"), F.first(F.least("x.k", "y.k")).alias("k")) \
         .filter("shared >= k").select("a", "b")
@@ -105,23 +113,34 @@ def _nodes(value: np.ndarray, offsets: np.ndarray) -> np.ndarray:
                   + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def _odd_marks(value: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Of each set, ``64 * ODD_WORDS`` bits: whether an odd number of its shingles falls on the bit."""
+    bits, n = 64 * ODD_WORDS, len(offsets) - 1
+    place = np.repeat(np.arange(n), np.diff(offsets)) * bits + (value % np.uint64(bits)).view(np.int64)
+    odd = np.zeros(n * bits, np.uint8)
+    np.bitwise_xor.at(odd, place, np.uint8(1))
+    return np.packbits(odd).view(np.int64)
+
+
 def _describe(words: int):
     """Sizes and keys of the sets, then this task's counts of shingles by their leading bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "n", "node", "slot", "counts"]
+        names = ["id", "n", "node", "odd", "slot", "counts"]
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             for a, b, data, offsets in ta.chunks(batch.column("text")):
                 value, bounds = ta.shingles(ta.words(data, offsets), words)
                 counts += np.bincount((value >> np.uint64(64 - SKETCH_BITS)).view(np.int64), minlength=len(counts))
                 n = np.diff(bounds)
+                odd = pa.ListArray.from_arrays(
+                    np.arange(0, (b - a + 1) * ODD_WORDS, ODD_WORDS, np.int32), _odd_marks(value, bounds))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(a, b - a), pa.array(n), pa.array(_nodes(value, bounds), mask=n == 0),
+                    [batch.column("id").slice(a, b - a), pa.array(n), pa.array(_nodes(value, bounds), mask=n == 0), odd,
                      pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
         if counts.any():
             none = pa.nulls(SKETCH_ROWS, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, none, pa.array(range(SKETCH_ROWS), pa.int32()),
+                [none, none, none, pa.nulls(SKETCH_ROWS, pa.list_(pa.int64())), pa.array(range(SKETCH_ROWS), pa.int32()),
                  pa.array([x.tobytes() for x in np.split(counts, SKETCH_ROWS)], pa.binary())], names)
     return run
 
