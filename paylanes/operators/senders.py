@@ -2,9 +2,8 @@
 
 The hour-of-day sessions use (sender, week) partitions with a halo, like the fraud
 features, so no task holds a whole busy sender. The queues are an order-dependent fold:
-after an exact parallel reduction that removes repeats of the previous name, senders with
-few distinct values need no fold at all, ordinary senders stream through one sorted pass,
-and very busy senders are folded in parallel time chunks iterated to a fixed point.
+after an exact parallel reduction that removes repeats of the previous name, chunks of each
+sender's rows are folded in parallel until every chunk starts where the one before it ended.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylanes import config
@@ -32,132 +31,82 @@ def _drop_repeats(rows: DataFrame, value: str, width_seconds: int = 86400) -> Da
     b = sequence.with_buckets(rows, width_seconds)
     w = Window.partitionBy("sender_id", "_bucket").orderBy("_us", "transaction_id")
     b = b.withColumn("_prev", F.lag(value).over(w))
-    return b.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(value))).drop("_bucket", "_prev")
+    return b.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(value))).drop("_prev")
 
 
-def _queue_fold(batches: Iterator[pd.DataFrame], cap: int) -> Iterator[pd.DataFrame]:
-    """Fold sorted (sender_id, value) rows into each sender's first-use queue."""
-    sender, queue = None, []
-    out_ids, out_queues = [], []
-    for pdf in batches:
-        for sid, val in zip(pdf["sender_id"].tolist(), pdf["value"].tolist()):
-            if sid != sender:
-                if sender is not None:
-                    out_ids.append(sender)
-                    out_queues.append(list(queue))
-                sender, queue = sid, []
-            if val is not None and val not in queue:
-                queue.append(val)
-                if len(queue) > cap:
-                    queue.pop(0)
-        if len(out_ids) >= 10_000:
-            yield pd.DataFrame({"sender_id": out_ids, "queue": out_queues})
-            out_ids, out_queues = [], []
-    if sender is not None:
-        out_ids.append(sender)
-        out_queues.append(list(queue))
-    if out_ids:
-        yield pd.DataFrame({"sender_id": out_ids, "queue": out_queues})
-
-
-# Senders with more rows than this are folded in parallel time chunks (see _chunked_fold).
-HEAVY_SENDER_ROWS = 1_000_000
-CHUNK_SECONDS = 3600
-MAX_FIXPOINT_ROUNDS = 32
-
-
-def _fold(names: Column, start: Column, cap: int) -> Column:
-    """The queue after reading ``names`` in order, starting from the queue ``start``."""
-    def step(acc, x):
-        grown = F.concat(acc, F.array(x))
-        return F.when(F.array_contains(acc, x), acc) \
-            .otherwise(F.when(F.size(acc) >= cap, F.slice(grown, 2, cap)).otherwise(grown))
-    return F.aggregate(names, start, step)
-
-
-def _sequential_fold(rows: DataFrame, cap: int) -> DataFrame:
-    """One sorted pass per sender through a small state machine (O(queue) memory)."""
-    ordered = rows.repartition("sender_id").sortWithinPartitions("sender_id", "_us", "transaction_id") \
-        .select("sender_id", "value")
-    return ordered.mapInPandas(lambda it: _queue_fold(it, cap), "sender_id string, queue array<string>")
-
-
-def _chunked_fold(rows: DataFrame, cap: int, chunk_seconds: int = CHUNK_SECONDS,
-                  max_rounds: int = MAX_FIXPOINT_ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """Fold busy senders in parallel time chunks; returns (queues, senders left unresolved).
-
-    Each (sender, hour) chunk is folded by a JVM ``aggregate`` from an assumed start queue.
-    Round 0 assumes empty start queues; each round sets a chunk's start queue to the end
-    queue of the sender's previous chunk. The first chunk's start is exact, so after r
-    rounds the first r chunks are exact, and once no start queue changes every chunk is
-    exact. A first-use queue forgets its start after ``cap`` insertions, so busy senders
-    settle in a few rounds; senders still changing after ``max_rounds`` are returned for
-    the sequential fold. Chunk tables are written under the work folder between rounds.
+# Rows of one sender that a task folds in one go.
+CHUNK_ROWS = 100_000
+_FOLDED = "sender_id string, chunk long, start array<string>, end array<string>"
+
+
+def _fold_chunks(batches: Iterator[pd.DataFrame], cap: int) -> Iterator[pd.DataFrame]:
+    """Fold sorted rows of (sender_id, chunk, start, value) into each chunk's end queue.
+
+    The first row of a chunk may carry the queue that the chunk starts from, and no value.
     """
-    spark = rows.sparkSession
-    root = new_run_dir(spark, "queue-chunks")
-    width = chunk_seconds * sequence.MICROS
-    chunks = rows.withColumn("_chunk", ((F.col("_us") - F.pmod("_us", F.lit(width))) / F.lit(width)).cast("long")) \
-        .groupBy("sender_id", "_chunk").agg(F.transform(F.array_sort(F.collect_list(
-            F.struct("_us", "transaction_id", "value"))), lambda x: x["value"]).alias("_names"))
-    chunks = chunks.withColumn("_prev", F.lag("_chunk").over(Window.partitionBy("sender_id").orderBy("_chunk")))
-    chunks.write.mode("overwrite").parquet(f"{root}/chunks")
-    chunks = spark.read.parquet(f"{root}/chunks")
-    empty = F.array().cast("array<string>")
-    starts = chunks.select("sender_id", "_chunk", empty.alias("_in"))
-    converged = False
-    for rnd in range(max_rounds):
-        ends = chunks.join(starts, ["sender_id", "_chunk"]) \
-            .select("sender_id", "_chunk", _fold(F.col("_names"), F.col("_in"), cap).alias("_out"))
-        nxt = chunks.select("sender_id", "_chunk", "_prev").join(
-            ends.select("sender_id", F.col("_chunk").alias("_prev"), F.col("_out").alias("_in")),
-            ["sender_id", "_prev"], "left").select("sender_id", "_chunk", F.coalesce("_in", empty).alias("_in"))
-        nxt.write.mode("overwrite").parquet(f"{root}/starts-{rnd}")
-        nxt = spark.read.parquet(f"{root}/starts-{rnd}")
-        moved = nxt.join(starts.withColumnRenamed("_in", "_old"), ["sender_id", "_chunk"]) \
-            .filter(F.col("_in") != F.col("_old"))
-        starts = nxt
-        if moved.isEmpty():
-            converged = True
-            break
-    ends = chunks.join(starts, ["sender_id", "_chunk"]) \
-        .select("sender_id", "_chunk", _fold(F.col("_names"), F.col("_in"), cap).alias("_out"))
-    queues = ends.groupBy("sender_id").agg(F.max_by("_out", "_chunk").alias("queue"))
-    if converged:
-        return queues, rows.limit(0).select("sender_id")
-    return queues.limit(0), queues.select("sender_id")
+    key, start, queue, done = None, [], [], []
+    for pdf in batches:
+        for sender, chunk, given, value in zip(pdf["sender_id"], pdf["chunk"], pdf["start"], pdf["value"]):
+            if (sender, chunk) != key:
+                if key is not None:
+                    done.append((*key, start, queue))
+                key, start = (sender, chunk), [] if given is None else list(given)
+                queue = list(start)
+            if value is not None and value not in queue:
+                queue = [*queue, value][-cap:]
+        if len(done) >= 10_000:
+            yield pd.DataFrame(done, columns=["sender_id", "chunk", "start", "end"])
+            done = []
+    if key is not None:
+        yield pd.DataFrame([*done, (*key, start, queue)], columns=["sender_id", "chunk", "start", "end"])
 
 
 def first_use_queue(txns: DataFrame, value: str, cap: int, out_name: str,
-                    heavy_rows: int = HEAVY_SENDER_ROWS) -> DataFrame:
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per sender with a settled row: the queue of the last ``cap`` first-used values.
 
     Settled rows are read in (timestamp, transaction_id) order; a value not in the queue is
-    appended and the oldest dropped beyond ``cap``; a repeat does not move. Three exact
-    paths, chosen per sender from pre-aggregated counts: at most ``cap`` distinct values
-    (nothing is ever evicted: the values in first-use order), up to ``heavy_rows`` rows (one
-    sorted sequential pass), and busier senders (parallel time chunks, see _chunked_fold).
+    appended and the oldest dropped beyond ``cap``; a repeat does not move. Each sender's
+    rows are cut into chunks of ``chunk_rows``, which are folded in parallel, at first all
+    from an empty queue. Chunks whose predecessor ended with another queue than they started
+    from are folded again, until there are none. A sender's first chunk is right from the
+    beginning and each round settles at least one more, so this ends, with the queues that
+    one pass over all rows would give. Every round is written to the work folder.
     """
-    s = rollups.settled(txns)
-    senders = s.select("sender_id").distinct()
-    rows = _drop_repeats(s.filter(F.col(value).isNotNull())
-                         .select("sender_id", "timestamp", "transaction_id", F.col(value).alias("value")),
-                         "value")
-    firsts = rows.groupBy("sender_id", "value").agg(F.min(F.struct("_us", "transaction_id")).alias("_first"))
-    kinds = firsts.groupBy("sender_id").agg(F.count(F.lit(1)).alias("_d")) \
-        .join(rows.groupBy("sender_id").agg(F.count(F.lit(1)).alias("_rows")), "sender_id")
-    few = firsts.join(kinds.filter(F.col("_d") <= cap), "sender_id", "left_semi").groupBy("sender_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_first", "value"))), lambda x: x["value"]).alias("queue"))
-    many = kinds.filter(F.col("_d") > cap)
-    light = rows.join(many.filter(F.col("_rows") <= heavy_rows), "sender_id", "left_semi")
-    heavy = rows.join(many.filter(F.col("_rows") > heavy_rows), "sender_id", "left_semi")
-    folded = few.unionByName(_sequential_fold(light, cap))
-    if not heavy.isEmpty():
-        queues, unresolved = _chunked_fold(heavy, cap, CHUNK_SECONDS, MAX_FIXPOINT_ROUNDS)
-        folded = folded.unionByName(queues).unionByName(
-            _sequential_fold(heavy.join(unresolved, "sender_id", "left_semi"), cap))
-    out = senders.join(folded, "sender_id", "left")
-    return out.select("sender_id", F.coalesce("queue", F.array().cast("array<string>")).alias(out_name))
+    settled = rollups.settled(txns)
+    spark, root = txns.sparkSession, new_run_dir(txns.sparkSession, "queues")
+    rows = _drop_repeats(settled.filter(F.col(value).isNotNull() & F.col("sender_id").isNotNull()).select(
+        "sender_id", "timestamp", "transaction_id", F.col(value).alias("value")), "value")
+    rows = sequence.totals_before(rows, ["sender_id"], "_bucket", ["_us", "transaction_id"], {"_place": F.lit(1)})
+    rows.select("sender_id", F.floor(F.col("_place") / chunk_rows).alias("chunk"), "_us", "transaction_id",
+                F.lit(None).cast("array<string>").alias("start"), "value").write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+
+    def folded(some: DataFrame, name: str) -> DataFrame:
+        some.repartition("sender_id", "chunk").sortWithinPartitions("sender_id", "chunk", "_us", "transaction_id") \
+            .select("sender_id", "chunk", "start", "value") \
+            .mapInPandas(lambda batches: _fold_chunks(batches, cap), _FOLDED).write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    queues, turn = folded(rows, "queues-0"), 0
+    while True:
+        before = queues.select("sender_id", (F.col("chunk") + 1).alias("chunk"), F.col("end").alias("given"))
+        moved = queues.join(before, ["sender_id", "chunk"]).filter("start <> given") \
+            .select("sender_id", "chunk", F.col("given").alias("start"))
+        if moved.isEmpty():
+            break
+        turn += 1
+        moved.write.parquet(f"{root}/moved-{turn}")
+        moved = spark.read.parquet(f"{root}/moved-{turn}")
+        # a null time sorts the start queue before the chunk's rows
+        again = folded(rows.join(moved.drop("start"), ["sender_id", "chunk"], "left_semi")
+                       .unionByName(moved, allowMissingColumns=True), f"again-{turn}")
+        queues.join(moved, ["sender_id", "chunk"], "left_anti").unionByName(again) \
+            .write.parquet(f"{root}/queues-{turn}")
+        queues = spark.read.parquet(f"{root}/queues-{turn}")
+    last = queues.groupBy("sender_id").agg(F.max_by("end", "chunk").alias("queue"))
+    return settled.select("sender_id").distinct().join(last, "sender_id", "left").select(
+        "sender_id", F.coalesce("queue", F.array().cast("array<string>")).alias(out_name))
 
 
 def preferred_channels(txns: DataFrame, cap: int = 5) -> DataFrame:
@@ -177,13 +126,15 @@ def hourly_pattern(txns: DataFrame, gap_seconds: int = WEEK_SECONDS) -> DataFram
     starts = b.withColumn("_prev", prev).filter(~F.col("_halo")).filter(
         F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_seconds * sequence.MICROS))
     session = starts.groupBy("sender_id").agg(F.max("timestamp").alias("session_start"))
-    last = c.join(session, "sender_id").filter(F.col("timestamp") >= F.col("session_start"))
-    hour = F.hour("timestamp")
-    g = last.groupBy("sender_id", "session_start").agg(
-        *[F.count_if(hour == h).alias(f"_h{h}") for h in range(24)],
-        F.max("timestamp").alias("last_seen"))
-    return g.select("sender_id", F.array(*[F.col(f"_h{h}").cast("long") for h in range(24)])
-                    .alias("hour_counts"), "session_start", "last_seen")
+    # No row lies in the seven days before a session, so an hour belongs to one session only.
+    hours = c.groupBy("sender_id", F.date_trunc("hour", "timestamp").alias("_at")).agg(
+        F.count("*").alias("_n"), F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
+    g = hours.join(session, "sender_id").filter(F.col("_lo") >= F.col("session_start")) \
+        .groupBy("sender_id", "session_start").agg(
+            *[F.sum(F.when(F.hour("_at") == h, F.col("_n")).otherwise(0)).alias(f"_h{h}") for h in range(24)],
+            F.max("_hi").alias("last_seen"))
+    return g.select("sender_id", F.array(*[F.col(f"_h{h}") for h in range(24)]).alias("hour_counts"),
+                    "session_start", "last_seen")
 
 
 def peak_hours_of(hour_counts: str = "hour_counts", k: int = 3):

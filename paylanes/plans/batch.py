@@ -6,11 +6,13 @@ business key, and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylanes import config
-from paylanes.functions import derive
+from paylanes.functions import derive, keys
 from paylanes.operators import (dedupe, enrich, extended, fraud, reports, rollups, senders,
                                  trends)
 from paylanes.sources import messages, tables
@@ -287,7 +289,9 @@ def corridor_anomalies(spark, data_dir):
 
 
 def active_anomalies(spark, data_dir, as_of=config.DEFAULT_AS_OF):
-    return trends.active_anomalies(trends.corridor_anomalies(transfers(spark, data_dir)), as_of)
+    """Anomalies visible at ``as_of``; reads only the days that their baselines cover."""
+    needed = keys.in_span("timestamp", as_of, config.RESULT_TTL_SECONDS + 30 * 86400)
+    return trends.active_anomalies(trends.corridor_anomalies(transfers(spark, data_dir).filter(needed)), as_of)
 
 
 def corridor_anomaly_table(spark, data_dir):
@@ -299,7 +303,10 @@ def geo_growth(spark, data_dir):
 
 
 def corridor_growth(spark, data_dir, as_of=config.DEFAULT_GROWTH_AS_OF, k: int = 5):
-    return trends.corridor_growth(_daily(spark, data_dir), as_of, k)
+    """Corridors that grew most in a week; reads only the two weeks and the day that ``as_of`` is in."""
+    next_day = keys.parse_instant(as_of) + timedelta(days=1)
+    recent = transfers(spark, data_dir).filter(keys.in_span("timestamp", next_day, 15 * 86400))
+    return trends.corridor_growth(rollups.corridor_daily(recent), as_of, k)
 
 
 def economic_impact(spark, data_dir):

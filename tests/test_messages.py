@@ -38,6 +38,17 @@ def test_rejects_carry_reasons_and_fail_alone(spark):
     assert out == {0: [], 1: ["unparseable"], 2: ["missing_sender_id"], 3: ["bad_currency"], 4: []}
 
 
+def test_only_one_whole_object_is_a_message(spark):
+    values = [_event() + " x", _event() + _event(), _event() + "," + _event(), "[" + _event() + "]", "1", "",
+              None, _event() + "}", "{'transaction_id': 'TXN_1'}", "\n" + _event() + " \n", _event(sender="abc"),
+              _event(timestamp="2024-12-25T01:00:00"), _event(timestamp="2024-12-25")]
+    found = messages.checked_messages(_messages(spark, values)).orderBy("kafka_offset").collect()
+    assert [r.reasons for r in found] == [["unparseable"]] * 9 + [
+        [], ["missing_sender_id"], ["missing_timestamp"], ["missing_timestamp"]]
+    assert [r.corrupt_record for r in found] == values[:9] + [None] * 4
+    assert found[10].transaction_id == "TXN_1" and found[10].recipient_id == "RCP_1"
+
+
 def test_decoding_converts_exactly(spark):
     d = messages.decode_events(_messages(spark, [_event(), _event(amount={"send_amount": 1.005})]))
     rows = {r.kafka_offset: r for r in d.collect()}

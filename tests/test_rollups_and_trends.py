@@ -142,23 +142,25 @@ def _brute_queue(names, cap):
     return queue
 
 
-def test_chunked_queue_fold_matches_sequential(spark, monkeypatch):
-    # A busy sender cycling through 13 recipients with bursts, over several hours and days.
-    names = [f"R{(i * 7 + i // 5) % 13}" for i in range(400)]
-    rows = [transfer(f"T{i:04d}", at(i * 137), recipient_id=n) for i, n in enumerate(names)]
+def test_queues_do_not_depend_on_chunks(spark):
+    # A sender cycling through 13 recipients, one with 11 of which one is rare, and one with few.
+    busy = [f"R{(i * 7 + i // 5) % 13}" for i in range(200)]
+    rare = ["R10" if i in (3, 90) else f"R{i % 10}" for i in range(120)]
+    rows = [transfer(f"T{i:04d}", at(i * 137), recipient_id=n) for i, n in enumerate(busy)]
+    rows += [transfer(f"V{i:04d}", at(i * 3600), sender="S3", recipient_id=n) for i, n in enumerate(rare)]
     rows += [transfer(f"U{i:02d}", at(i * 50), sender="S2", recipient_id=f"R{i % 3}") for i in range(20)]
-    df = frame(spark, rows)
-    expected = {"SND_1": _brute_queue(names, 10), "S2": ["R0", "R1", "R2"]}
-    for heavy_rows in (0, 10_000_000):
-        out = senders.first_use_queue(df, "recipient_id", 10, "q", heavy_rows=heavy_rows).collect()
+    rows += [transfer("W", at(0), sender="S4", recipient_id=None)]
+    expected = {"SND_1": _brute_queue(busy, 10), "S2": ["R0", "R1", "R2"], "S3": _brute_queue(rare, 10), "S4": []}
+    for chunk_rows in (15, 100_000):
+        out = senders.first_use_queue(frame(spark, rows), "recipient_id", 10, "q", chunk_rows).collect()
         assert {r.sender_id: list(r.q) for r in out} == expected
-    ch = [transfer(f"C{i:03d}", at(i * 900), channel_name=f"C{(i * 3) % 7}") for i in range(120)]
-    out = senders.first_use_queue(frame(spark, ch), "channel_name", 5, "q", heavy_rows=0).collect()
-    assert list(out[0].q) == _brute_queue([f"C{(i * 3) % 7}" for i in range(120)], 5)
-    # With a single round allowed the chunks cannot settle; those senders fall back exactly.
-    monkeypatch.setattr(senders, "MAX_FIXPOINT_ROUNDS", 1)
-    out = senders.first_use_queue(df, "recipient_id", 10, "q", heavy_rows=0).collect()
-    assert {r.sender_id: list(r.q) for r in out} == expected
+
+
+def test_hours_count_from_the_last_long_break(spark):
+    week = 7 * 86400
+    rows = [transfer(f"T{i}", at(s)) for i, s in enumerate((0, 60, 60 + week, 61 + 2 * week, 62 + 2 * week, 7200 + 2 * week))]
+    row = senders.hourly_pattern(frame(spark, rows)).first()
+    assert {h: n for h, n in enumerate(row.hour_counts) if n} == {9: 2, 11: 1}
 
 
 def test_late_rows_repair_every_rollup_they_touch(spark):
