@@ -178,8 +178,13 @@ def late_row_repair(txns: DataFrame, delay_seconds: int = 600, rates: dict | Non
     return corridor_daily(affected, rates, default)
 
 
+def is_late(delay_seconds: int) -> Column:
+    """Whether a transfer landed more than ``delay_seconds`` after it was made."""
+    return F.unix_micros("created_at") - F.unix_micros("timestamp") > delay_seconds * 1_000_000
+
+
 def _late(txns: DataFrame, delay_seconds: int) -> DataFrame:
-    return txns.filter(F.unix_micros("created_at") - F.unix_micros("timestamp") > delay_seconds * 1_000_000)
+    return txns.filter(is_late(delay_seconds))
 
 
 def late_channel_repair(txns: DataFrame, delay_seconds: int = 600, rates: dict | None = None,
@@ -192,9 +197,7 @@ def late_channel_repair(txns: DataFrame, delay_seconds: int = 600, rates: dict |
     return channel_daily(affected, rates, default)
 
 
-def late_geo_repair(txns: DataFrame, delay_seconds: int = 600) -> DataFrame:
-    """Place-month rows touched by late completed transfers, recomputed over all rows."""
+def late_geo_transfers(txns: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """All completed transfers, late or not, of the place-months that late ones touch."""
     touched = _late(geo_rows(txns), delay_seconds).select("geo_id", "window_start").distinct()
-    affected = geo_rows(txns).join(touched, ["geo_id", "window_start"], "left_semi") \
-        .drop("geo_id", "window_start")
-    return geo_monthly(affected)
+    return geo_rows(txns).join(touched, ["geo_id", "window_start"], "left_semi").drop("geo_id", "window_start")

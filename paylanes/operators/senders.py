@@ -1,7 +1,7 @@
 """Per-sender behaviour: channel and recipient queues, hour-of-day pattern, habits, risk.
 
-The hour-of-day sessions use (sender, week) partitions with a halo, like the fraud
-features, so no task holds a whole busy sender. The queues are an order-dependent fold:
+The hour-of-day sessions are found from one row per sender and hour, so a busy sender costs
+its task no more than its hours. The queues are an order-dependent fold:
 after an exact parallel reduction that removes repeats of the previous name, chunks of each
 sender's rows are folded in parallel until every chunk starts where the one before it ended.
 """
@@ -117,26 +117,36 @@ def common_recipients(txns: DataFrame, cap: int = 10) -> DataFrame:
     return first_use_queue(txns, "recipient_id", cap, "common_recipients")
 
 
-def hourly_pattern(txns: DataFrame, gap_seconds: int = WEEK_SECONDS) -> DataFrame:
-    """Per sender: completed transfers by UTC hour since the last idle gap over 7 days."""
-    c = rollups.completed(txns).select("sender_id", "transaction_id", "timestamp")
-    b = sequence.with_halo(sequence.with_buckets(c, gap_seconds), gap_seconds)
-    w = sequence.seq_window()
-    prev = F.lag("_us").over(w)
-    starts = b.withColumn("_prev", prev).filter(~F.col("_halo")).filter(
-        F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_seconds * sequence.MICROS))
-    session = starts.groupBy("sender_id").agg(F.max("timestamp").alias("session_start"))
-    # No row lies in the seven days before a session, so an hour belongs to one session only.
-    hours = c.groupBy("sender_id", F.date_trunc("hour", "timestamp").alias("_at")).agg(
-        F.count("*").alias("_n"), F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
-    g = hours.join(session, "sender_id").filter(F.col("_lo") >= F.col("session_start")) \
-        .groupBy("sender_id", "session_start").agg(
-            *[F.sum(F.when(F.hour("_at") == h, F.col("_n")).otherwise(0)).alias(f"_h{h}") for h in range(24)],
-            F.max("_hi").alias("last_seen"))
+def sender_hours(txns: DataFrame) -> DataFrame:
+    """Completed transfers per sender and UTC hour: their count, first and last time."""
+    return rollups.completed(txns).groupBy("sender_id", F.date_trunc("hour", "timestamp").alias("window_start")).agg(
+        F.count("*").alias("transaction_count"), F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"))
+
+
+def pattern_of_hours(hours: DataFrame, gap_seconds: int = WEEK_SECONDS) -> DataFrame:
+    """Per sender: counts by hour of day since the last idle gap of more than ``gap_seconds``.
+
+    The gap must be over an hour, so that an hour belongs to one session only. A busy sender has
+    one row per hour here, however many transfers it makes.
+    """
+    by_sender = Window.partitionBy("sender_id")
+    idle = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_sender.orderBy("window_start")))
+    starts = F.when(idle.isNull() | (idle > gap_seconds * sequence.MICROS), F.col("first_at"))
+    g = hours.withColumn("_start", starts).withColumn("session_start", F.max("_start").over(by_sender)) \
+        .filter(F.col("first_at") >= F.col("session_start")).groupBy("sender_id", "session_start").agg(
+            *[F.sum(F.when(F.hour("window_start") == h, F.col("transaction_count")).otherwise(0)).alias(f"_h{h}")
+              for h in range(24)],
+            F.max("last_at").alias("last_seen"))
     return g.select("sender_id", F.array(*[F.col(f"_h{h}") for h in range(24)]).alias("hour_counts"),
                     "session_start", "last_seen")
 
 
+def hourly_pattern(txns: DataFrame, gap_seconds: int = WEEK_SECONDS) -> DataFrame:
+    """Per sender: completed transfers by UTC hour since the last idle gap over 7 days."""
+    return pattern_of_hours(sender_hours(txns), gap_seconds)
+
+
 def peak_hours_of(hour_counts: str = "hour_counts", k: int = 3):
     """The ``k`` busiest hours with count > 0, ties to the earlier hour."""
     items = F.transform(F.sequence(F.lit(0), F.lit(23)),

@@ -145,14 +145,6 @@ def decode_events(spark, data_dir):
     return messages.decode_events(tables.transfer_messages(spark, data_dir))
 
 
-def validate_transfers(spark, data_dir):
-    return messages.validate_transfers(tables.transfer_messages(spark, data_dir))
-
-
-def publish_transfer_events(spark, data_dir):
-    return messages.publish_transfer_events(transfers(spark, data_dir))
-
-
 # Reports -------------------------------------------------------------------------------
 
 def dashboard_metrics(spark, data_dir, as_of=config.DEFAULT_AS_OF):
@@ -241,10 +233,6 @@ def top_origins(spark, data_dir, k: int = 10):
     return rollups.top_origins(transfers(spark, data_dir), k)
 
 
-def late_row_repair(spark, data_dir, delay_seconds: int = 600):
-    return rollups.late_row_repair(transfers(spark, data_dir), delay_seconds)
-
-
 def preferred_channels(spark, data_dir):
     return senders.preferred_channels(transfers(spark, data_dir))
 
@@ -344,6 +332,13 @@ def geo_rollup_row(geo: DataFrame, origins: DataFrame) -> DataFrame:
                       "remittance_dependency_index")
 
 
+def with_growth(rows: DataFrame) -> DataFrame:
+    """Monthly geography rows with their growth computed anew from the totals among them."""
+    growth = trends.geo_growth(rows).drop("total_received_php")
+    return rows.drop("mom_growth", "yoy_growth").join(growth, ["geo_id", "window_start"], "left") \
+        .select(*rows.columns)
+
+
 # Extended analytics --------------------------------------------------------------------
 
 def sender_habits(spark, data_dir):

@@ -164,55 +164,47 @@ def sender_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.VersionedTable(spark, f"{root}/sender_profiles", "_part").read().drop("_part")
 
 
-def run_geo_monthly(spark: SparkSession, txns: DataFrame, table_root: str, events_root: str,
-                    batch_id: int) -> None:
-    """Upsert the monthly geography rows (with origins, growth, impact) by place and month."""
-    geo = rollups.geo_monthly(txns)
-    rows = batch.geo_rollup_row(geo, rollups.top_origins(txns)).withColumn("window_type", F.lit("monthly"))
-    rows = rows.withColumn("_month", F.date_format("window_start", "yyyy-MM"))
-    sinks.VersionedTable(spark, table_root, "_month").upsert(rows, ["geo_id", "window_start"], batch_id)
-    sinks.change_events(rows, ["geo_id", "window_start"], "geo_updated") \
-        .write.mode("overwrite").parquet(f"{events_root}/{sinks.BATCH_COL}={batch_id}")
-
-
-def geo_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the monthly geography table and read it back."""
-    root = new_run_dir(spark, "geo")
-    run_geo_monthly(spark, batch.transfers(spark, data_dir), f"{root}/geo_analytics", f"{root}/geo_events", 0)
-    return sinks.VersionedTable(spark, f"{root}/geo_analytics", "_month").read().drop("_month", "window_type")
-
-
-def run_late_row_repair(spark: SparkSession, txns: DataFrame, corridor_root: str, batch_id: int,
-                        delay_seconds: int = 600, channel_root: str | None = None,
-                        geo_root: str | None = None) -> DataFrame:
-    """Recompute rollup rows touched by late transfers and replace them in their tables.
+def run_late_row_repair(spark: SparkSession, txns: DataFrame, root: str, batch_id: int,
+                        delay_seconds: int = 600) -> DataFrame:
+    """Recompute the rollup rows that late transfers touch and put them in place of the stored ones.
 
-    The corridor table is always repaired; the channel and monthly geography tables are
-    repaired too when their folders are given. Returns the repaired corridor rows.
+    ``root`` holds the tables ``corridor_analytics``, ``channel_performance`` and ``geo_analytics``.
+    The geography table has one row per place and month; it is rewritten whole, since growth in
+    other months compares with the repaired ones. Returns the repaired corridor rows.
     """
-    repaired = _with_date(rollups.late_row_repair(txns, delay_seconds), "window_start")
-    sinks.VersionedTable(spark, corridor_root, DATE_COL).upsert(repaired, ["corridor_id", "window_start"],
-                                                                batch_id)
-    if channel_root:
-        channels = _with_date(rollups.late_channel_repair(txns, delay_seconds), "window_start")
-        sinks.VersionedTable(spark, channel_root, DATE_COL).upsert(
-            channels, ["channel_id", "agent_id", "window_start"], batch_id)
-    if geo_root:
-        geo = rollups.late_geo_repair(txns, delay_seconds).withColumn("_month", F.date_format("window_start", "yyyy-MM"))
-        sinks.VersionedTable(spark, geo_root, "_month").upsert(geo, ["geo_id", "window_start"], batch_id)
-    return repaired
-
-
-def late_row_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the corridor rollup rows touched by late-landing transfers; return those rows."""
-    root = new_run_dir(spark, "repair")
-    txns = batch.transfers(spark, data_dir)
-    run_late_row_repair(spark, txns, f"{root}/corridor_analytics", 1,
-                        channel_root=f"{root}/channel_performance", geo_root=f"{root}/geo_analytics")
-    table = sinks.VersionedTable(spark, f"{root}/corridor_analytics", DATE_COL)
-    stored = table.read()
-    touched = rollups.late_row_repair(txns).select("corridor_id", "window_start")
-    return stored.join(touched, ["corridor_id", "window_start"], "left_semi").drop(DATE_COL)
+    def table(name: str) -> sinks.VersionedTable:
+        return sinks.VersionedTable(spark, f"{root}/{name}", DATE_COL)
+
+    repaired = table("repaired_corridors")
+    repaired.write_batch(_with_date(rollups.late_row_repair(txns, delay_seconds), "window_start"), batch_id)
+    corridors = repaired.read_appended(batch_id) if repaired.partitions(batch_id) else None
+    if corridors is not None:
+        table("corridor_analytics").upsert(corridors, ["corridor_id", "window_start"], batch_id)
+    table("channel_performance").upsert(_with_date(rollups.late_channel_repair(txns, delay_seconds), "window_start"),
+                                        ["channel_id", "agent_id", "window_start"], batch_id)
+    late = rollups.late_geo_transfers(txns, delay_seconds)
+    months = _with_date(batch.geo_rollup_row(rollups.geo_monthly(late), rollups.top_origins(late)), "window_start")
+    stored = table("geo_analytics").read(before=batch_id)
+    if stored is not None:
+        others = stored.join(months.select("geo_id", "window_start"), ["geo_id", "window_start"], "left_anti")
+        months = batch.with_growth(months.unionByName(others))
+    table("geo_analytics").write_batch(months, batch_id)
+    return rollups.late_row_repair(txns, delay_seconds) if corridors is None else corridors.drop(DATE_COL)
+
+
+def late_row_repair(spark: SparkSession, data_dir: str, delay_seconds: int = 600) -> DataFrame:
+    """Build the rollups from the transfers that landed in time, then repair them for the late ones.
+
+    Returns the repaired corridor rows.
+    """
+    root, txns = new_run_dir(spark, "repair"), batch.transfers(spark, data_dir)
+    in_time = txns.filter(~F.coalesce(rollups.is_late(delay_seconds), F.lit(False)))
+    built = {"corridor_analytics": rollups.corridor_daily(in_time),
+             "channel_performance": rollups.channel_daily(in_time),
+             "geo_analytics": batch.geo_rollup_row(rollups.geo_monthly(in_time), rollups.top_origins(in_time))}
+    for name, rows in built.items():
+        sinks.VersionedTable(spark, f"{root}/{name}", DATE_COL).write_batch(_with_date(rows, "window_start"), 0)
+    return run_late_row_repair(spark, txns, root, 1, delay_seconds)
 
 
 def run_snapshot_refresh(spark: SparkSession, txns: DataFrame, out_root: str, batch_id: int,
@@ -232,12 +224,3 @@ def run_snapshot_refresh(spark: SparkSession, txns: DataFrame, out_root: str, ba
     for name, df in snaps.items():
         df.withColumn("refreshed_at", F.current_timestamp()).write.mode("overwrite") \
             .parquet(f"{out_root}/{name}/{sinks.BATCH_COL}={batch_id}")
-
-
-def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all summary snapshots; returns the newest corridor growth insights."""
-    root = new_run_dir(spark, "snapshots")
-    run_snapshot_refresh(spark, batch.transfers(spark, data_dir), root, 0)
-    newest = max(sinks.list_batches(spark, f"{root}/corridor_insights"))
-    return spark.read.parquet(f"{root}/corridor_insights/{sinks.BATCH_COL}={newest}")
-

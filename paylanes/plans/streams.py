@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 from paylanes import schemas
 from paylanes.config import DEFAULT_AS_OF
 from paylanes.functions import keys, money
-from paylanes.operators import dedupe, fraud, rollups, senders, trends
+from paylanes.operators import dedupe, fraud, senders
 from paylanes.plans import batch, jobs
 from paylanes.session import new_run_dir
 from paylanes.sources import sinks, tables
-from paylanes.streaming import ingest, state
+from paylanes.streaming import ingest, rollup_stream, state
+from paylanes.streaming.rollup_stream import AnomalyStream, RollupStream
 
-DATE_COL = "date"
 WATERMARK = "10 minutes"
 
 
@@ -128,185 +128,61 @@ def _scores_schema():
         T.StructField("risk_level_new", T.StringType())])
 
 
-# Daily rollups ---------------------------------------------------------------------------
+# Rollups ---------------------------------------------------------------------------------
 
-class RollupUpsert:
-    """foreachBatch: upsert changed rollup rows by key and emit one change event per key."""
-
-    def __init__(self, spark: SparkSession, root: str, keys_: list[str], kind: str, finish):
-        self.table = sinks.VersionedTable(spark, f"{root}/table", DATE_COL)
-        self.events_root = f"{root}/events"
-        self.keys = keys_
-        self.kind = kind
-        self.finish = finish
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        rows = self.finish(changed).withColumn(DATE_COL, F.to_date("window_start"))
-        self.table.upsert(rows, self.keys, batch_id)
-        sinks.change_events(rows, self.keys, self.kind) \
-            .write.mode("overwrite").parquet(f"{self.events_root}/{sinks.BATCH_COL}={batch_id}")
-
-
-def _settled_stream(spark: SparkSession, data_dir: str, file_glob: str = "transfers.parquet") -> DataFrame:
-    s = transfer_stream(spark, data_dir, file_glob)
-    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
-    return rollups.with_usd(rollups.settled(s))
-
-
-def _corridor_changes(spark, data_dir, file_glob: str = "transfers.parquet") -> DataFrame:
-    t = _settled_stream(spark, data_dir, file_glob).filter(F.col("origin_country").isNotNull()
-                                                & F.col("dest_region").isNotNull())
-    return t.groupBy("origin_country", "dest_region", F.window("timestamp", "1 day")).agg(
-        F.min_by(F.struct("origin_city", "dest_country"), rollups.first_order()).alias("_f"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("usd").cast("decimal(25,2)").alias("total_volume_usd"))
-
-
-def _corridor_finish(g: DataFrame) -> DataFrame:
-    return g.select(
-        keys.corridor_key().alias("corridor_id"), F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"), F.lit("daily").alias("window_type"), "origin_country",
-        F.col("_f.origin_city").alias("origin_city"), F.col("_f.dest_country").alias("destination_country"),
-        F.col("dest_region").alias("destination_region"), "transaction_count", "total_volume_usd",
-        money.mean_cents_half_up(money.cents("total_volume_usd"), F.col("transaction_count"))
-        .alias("average_transaction_usd"))
-
-
-def _run_rollup(spark, changes: DataFrame, root: str, keys_: list[str], kind: str, finish) -> DataFrame:
-    handler = RollupUpsert(spark, root, keys_, kind, finish)
-    q = changes.writeStream.outputMode("update").foreachBatch(handler) \
-        .option("checkpointLocation", f"{root}/_checkpoints").trigger(availableNow=True).start()
-    _await(q)
-    return handler.table.read().drop(DATE_COL)
+def run_rollups(spark: SparkSession, source: str, handler: RollupStream, file_glob: str = "*.parquet") -> None:
+    """Drain the transfer files of ``source`` into the handler's tables.
 
+    With the same root it resumes from its checkpoint: only new files are read, and what they
+    touch is recomputed.
+    """
+    _await(transfer_stream(spark, source, file_glob).writeStream.foreachBatch(handler)
+           .option("checkpointLocation", f"{handler.root}/_checkpoints").trigger(availableNow=True).start())
 
-def run_corridor_stream(spark: SparkSession, source: str, root: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Drain the transfer files of ``source`` into the corridor table under ``root``.
 
-    Re-running with the same ``root`` resumes from its checkpoint: only new files are read,
-    and the windows they touch are upserted.
-    """
-    return _run_rollup(spark, _corridor_changes(spark, source, file_glob), root, ["corridor_id", "window_start"],
-                       "corridor_updated", _corridor_finish)
+def _drained(spark: SparkSession, data_dir: str, *wanted: rollup_stream.Rollup) -> RollupStream:
+    handler = RollupStream(spark, new_run_dir(spark, "rollups"), *wanted)
+    run_rollups(spark, data_dir, handler, "transfers.parquet")
+    return handler
 
 
 def corridor_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming daily corridor rollup, upserted by (corridor, day) with change events."""
-    return run_corridor_stream(spark, data_dir, new_run_dir(spark, "corridor-stream"), "transfers.parquet")
-
-
-def _channel_changes(spark, data_dir) -> DataFrame:
-    t = _settled_stream(spark, data_dir).filter(F.col("channel_id").isNotNull() & F.col("agent_id").isNotNull())
-    return t.groupBy("channel_id", "agent_id", F.window("timestamp", "1 day")).agg(
-        F.min_by(F.struct("channel_name", "agent_name", "channel_type", "dest_city", "dest_country"),
-                 rollups.first_order()).alias("_f"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("usd").cast("decimal(25,2)").alias("transaction_volume_usd"),
-        F.count_if(F.col("status") == "completed").alias("_ok"),
-        F.count_if(F.col("status") == "failed").alias("_ko"),
-        F.sum("processing_time_ms").alias("_ms"), F.count("processing_time_ms").alias("_ms_n"))
-
-
-def _channel_finish(g: DataFrame) -> DataFrame:
-    n = F.col("transaction_count").cast("decimal(20,0)")
-    return g.select(
-        "channel_id", "agent_id", F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col("_f.channel_name").alias("channel_name"), F.col("_f.agent_name").alias("agent_name"),
-        F.col("_f.channel_type").alias("channel_type"),
-        F.concat(F.col("_f.dest_city"), F.lit(", "), F.col("_f.dest_country")).alias("location"),
-        "transaction_count", "transaction_volume_usd",
-        F.round(F.col("_ok").cast("decimal(20,0)") / n, 4).cast("decimal(10,4)").alias("success_rate"),
-        F.round(F.col("_ko").cast("decimal(20,0)") / n, 4).cast("decimal(10,4)").alias("failure_rate"),
-        F.when(F.col("_ms_n") > 0, rollups._trunc_div(F.col("_ms"), F.col("_ms_n"))).cast("int")
-        .alias("avg_processing_time_ms"))
+    """Streaming daily corridor rollup, kept by (corridor, day), with change notices."""
+    return _drained(spark, data_dir, rollup_stream.CORRIDOR_DAYS).read(rollup_stream.CORRIDOR_DAYS)
 
 
 def channel_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming daily channel-agent rollup, upserted by key with change events."""
-    root = new_run_dir(spark, "channel-stream")
-    return _run_rollup(spark, _channel_changes(spark, data_dir), root,
-                       ["channel_id", "agent_id", "window_start"], "performance_updated", _channel_finish)
+    """Streaming daily channel-agent rollup, kept by key, with change notices."""
+    return _drained(spark, data_dir, rollup_stream.CHANNEL_DAYS).read(rollup_stream.CHANNEL_DAYS)
 
 
-def rollup_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change notices (key, time, kind) emitted by the corridor and channel rollup streams."""
-    root = new_run_dir(spark, "changes")
-    _run_rollup(spark, _corridor_changes(spark, data_dir), f"{root}/corridor", ["corridor_id", "window_start"],
-                "corridor_updated", _corridor_finish)
-    _run_rollup(spark, _channel_changes(spark, data_dir), f"{root}/channel",
-                ["channel_id", "agent_id", "window_start"], "performance_updated", _channel_finish)
-    corridor = spark.read.parquet(f"{root}/corridor/events").drop(sinks.BATCH_COL)
-    channel = spark.read.parquet(f"{root}/channel/events").drop(sinks.BATCH_COL)
-    return corridor.unionByName(channel)
+def geo_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming monthly geography rollup with top origins, growth and impact."""
+    return _drained(spark, data_dir, rollup_stream.GEO_MONTHS).read(rollup_stream.GEO_MONTHS)
 
 
-# Monthly geography --------------------------------------------------------------------
+def rollup_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change notices (key, time, kind) of sender profiles and corridor, channel and geography rollups."""
+    return _drained(spark, data_dir, rollup_stream.SENDER_DAYS, rollup_stream.CORRIDOR_DAYS,
+                    rollup_stream.CHANNEL_DAYS, rollup_stream.GEO_MONTHS).notices()
 
-GEO_FACT_COLUMNS = ("transaction_id", "timestamp", "status", "recipient_id", "receive_amount", "origin_country",
-                    "dest_country", "dest_region", "dest_city", "dest_province")
 
+def hour_patterns(handler: RollupStream) -> DataFrame:
+    """Each sender's current hour-of-day pattern and peak hours, from the stored hour counts."""
+    return senders.pattern_of_hours(handler.read(rollup_stream.SENDER_HOURS)) \
+        .withColumn("peak_hours", senders.peak_hours_of("hour_counts"))
 
-class GeoMonthlyUpsert:
-    """foreachBatch: land the batch's completed rows, recompute every touched month whole.
 
-    The rows of a micro-batch are appended to a fact folder partitioned by month. Each
-    touched month is then re-aggregated from all landed rows of that month (partition
-    pruned), together with the months its growth compares against, and the rows of the
-    touched month, the following month and the same month a year later are upserted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.facts_root = f"{root}/geo_facts"
-        self.table = sinks.VersionedTable(spark, f"{root}/geo_analytics", "_month")
-        self.events_root = f"{root}/geo_events"
-
-    def _facts(self, upto: int, schema) -> DataFrame:
-        ids = [b for b in sinks.list_batches(self.spark, self.facts_root) if b <= upto]
-        with_batch = T.StructType(schema.fields + [T.StructField(sinks.BATCH_COL, T.IntegerType())])
-        return self.spark.read.schema(with_batch).option("basePath", self.facts_root).parquet(
-            *[f"{self.facts_root}/{sinks.BATCH_COL}={b}" for b in ids]).drop(sinks.BATCH_COL)
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        rows = rollups.geo_rows(batch_df).select(*GEO_FACT_COLUMNS, "window_start") \
-            .withColumn("_month", F.date_format("window_start", "yyyy-MM")).drop("window_start")
-        rows.write.mode("overwrite").partitionBy("_month").parquet(f"{self.facts_root}/{sinks.BATCH_COL}={batch_id}")
-        landed = self.spark.read.schema(rows.schema).parquet(f"{self.facts_root}/{sinks.BATCH_COL}={batch_id}")
-        if landed.isEmpty():
-            return
-        touched = landed \
-            .select(F.to_timestamp(F.concat(F.col("_month").cast("string"), F.lit("-01"))).alias("m")).distinct()
-        shifts = F.explode(F.array(*[F.lit(k) for k in (0, 1, 12)]))
-        targets = touched.select(keys.add_months_ts(F.col("m"), 0).alias("m"), shifts.alias("k")) \
-            .select(F.expr("to_timestamp(add_months(to_date(m), k))").alias("window_start")).distinct()
-        bases = targets.select(F.explode(F.array(*[keys.add_months_ts(F.col("window_start"), -k)
-                                                   for k in (0, 1, 12)])).alias("window_start")).distinct()
-        needed = bases.select(F.date_format("window_start", "yyyy-MM").alias("_month"))
-        facts = self._facts(batch_id, rows.schema).join(needed, "_month", "left_semi").drop("_month")
-        geo = rollups.geo_monthly(facts)
-        out = batch.geo_rollup_row(geo, rollups.top_origins(facts)) \
-            .join(targets, "window_start", "left_semi") \
-            .withColumn("_month", F.date_format("window_start", "yyyy-MM"))
-        self.table.upsert(out, ["geo_id", "window_start"], batch_id)
-        sinks.change_events(out, ["geo_id", "window_start"], "geo_updated") \
-            .write.mode("overwrite").parquet(f"{self.events_root}/{sinks.BATCH_COL}={batch_id}")
-
-
-def run_geo_stream(spark: SparkSession, source: str, root: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Drain transfer files of ``source`` into the monthly geography table under ``root``."""
-    s = transfer_stream(spark, source, file_glob)
-    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
-    handler = GeoMonthlyUpsert(spark, root)
-    q = s.writeStream.foreachBatch(handler).option("checkpointLocation", f"{root}/_checkpoints") \
-        .trigger(availableNow=True).start()
-    _await(q)
-    return handler.table.read().drop("_month")
+def hourly_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-of-day histogram and peak hours per sender, from hour counts that a stream maintains."""
+    return hour_patterns(_drained(spark, data_dir, rollup_stream.SENDER_HOURS))
 
 
-def geo_monthly_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly geography rollup maintained from the transfer stream."""
-    return run_geo_stream(spark, data_dir, new_run_dir(spark, "geo-stream"), "transfers.parquet")
+def corridor_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed transfers far from their corridor's baseline, judged as they arrive."""
+    handler = AnomalyStream(spark, new_run_dir(spark, "anomalies"))
+    run_rollups(spark, data_dir, handler, "transfers.parquet")
+    return handler.anomalies()
 
 
 # Sender profiles ------------------------------------------------------------------------
@@ -333,6 +209,17 @@ def _profile_finish(p: DataFrame) -> DataFrame:
         F.coalesce(senders.peak_hours_of("hour_counts"), F.array().cast("array<int>")).alias("peak_sending_hours"))
 
 
+class KeyedUpsert:
+    def __init__(self, spark, root: str, key: str, finish):
+        self.table = sinks.VersionedTable(spark, f"{root}/table", "_part")
+        self.key = key
+        self.finish = finish
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        rows = self.finish(changed).withColumn("_part", F.pmod(F.xxhash64(self.key), F.lit(64)).cast("int"))
+        self.table.upsert(rows, [self.key], batch_id)
+
+
 def run_profile_stream(spark: SparkSession, source: str, root: str, as_of=DEFAULT_AS_OF,
                        file_glob: str = "*.parquet") -> DataFrame:
     """Maintain sender profiles from the transfer stream, upserted by sender."""
@@ -389,57 +276,3 @@ def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _await(start_snapshot_refresh(spark, data_dir, root, "transfers.parquet", every=None))
     newest = max(sinks.list_batches(spark, f"{root}/corridor_insights"))
     return spark.read.parquet(f"{root}/corridor_insights/{sinks.BATCH_COL}={newest}")
-
-
-# Keyed-state jobs -----------------------------------------------------------------------
-
-class KeyedUpsert:
-    def __init__(self, spark, root: str, key: str, finish):
-        self.table = sinks.VersionedTable(spark, f"{root}/table", "_part")
-        self.key = key
-        self.finish = finish
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        rows = self.finish(changed).withColumn("_part", F.pmod(F.xxhash64(self.key), F.lit(64)).cast("int"))
-        self.table.upsert(rows, [self.key], batch_id)
-
-
-def hourly_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sender hour-of-day histogram kept in state, upserted by sender, with peak hours."""
-    root = new_run_dir(spark, "pattern-stream")
-    s = transfer_stream(spark, data_dir)
-    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
-    patterns = state.hourly_pattern_stream(rollups.completed(s), delay=None)
-    handler = KeyedUpsert(spark, root, "sender_id",
-                          lambda df: df.withColumn("peak_hours", senders.peak_hours_of("hour_counts")))
-    q = patterns.writeStream.outputMode("update").foreachBatch(handler) \
-        .option("checkpointLocation", f"{root}/_checkpoints").trigger(availableNow=True).start()
-    _await(q)
-    return handler.table.read().drop("_part")
-
-
-class AnomalySink:
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, points: DataFrame, batch_id: int) -> None:
-        trends.with_expiry(trends.flag_anomalies(points)).write.mode("overwrite") \
-            .parquet(f"{self.root}/{sinks.BATCH_COL}={batch_id}")
-
-
-def corridor_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each completed transfer on arrival against its corridor's baseline state."""
-    root = new_run_dir(spark, "anomaly-stream")
-    s = transfer_stream(spark, data_dir)
-    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
-    t = rollups.with_usd(rollups.settled(s)).filter(F.col("origin_country").isNotNull()
-                                                    & F.col("dest_region").isNotNull())
-    rows = t.select(keys.corridor_key().alias("corridor_id"), "transaction_id", "timestamp", "status",
-                    F.unix_micros("timestamp").alias("us"), money.cents("usd").alias("cents"))
-    points = state.corridor_points_stream(rows)
-    q = points.writeStream.foreachBatch(AnomalySink(f"{root}/anomalies")) \
-        .option("checkpointLocation", f"{root}/_checkpoints").trigger(availableNow=True).start()
-    _await(q)
-    ids = sinks.list_batches(spark, f"{root}/anomalies")
-    return spark.read.parquet(*[f"{root}/anomalies/{sinks.BATCH_COL}={b}" for b in ids])
-

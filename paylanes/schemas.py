@@ -131,16 +131,27 @@ NESTED_COLUMNS = {flat for _, fields in EVENT_OBJECTS for _, flat in fields}
 TOP_LEVEL_COLUMNS = [c for c in FLAT_TRANSFER.fieldNames() if c not in NESTED_COLUMNS]
 
 
+def is_strict(flat: str) -> bool:
+    """Whether a message must give this column's value in the column's own JSON type."""
+    return isinstance(FLAT_TRANSFER[flat].dataType, (T.StringType, T.BooleanType)) \
+        and flat != "recipient_account_number"
+
+
 def _raw_event_schema() -> T.StructType:
     """Wire schema used to decode the topic: every scalar leaf is read as raw JSON text.
 
     Reading leaves as strings lets the decoder accept numbers given as strings, account
     numbers given as JSON numbers, and either time-zone suffix, and then convert each value
     exactly with ``try_`` casts instead of losing it to a type mismatch.
+    Text and booleans are read as variants, which still tell a number from its digits as text.
     """
-    top = [T.StructField(c, T.ArrayType(STR) if c == "fraud_flags" else STR, True)
-           for c in TOP_LEVEL_COLUMNS]
-    objs = [T.StructField(name, T.StructType([T.StructField(w, STR, True) for w, _ in fields]), True)
+    def leaf(wire: str, flat: str) -> T.StructField:
+        if flat == "fraud_flags":
+            return T.StructField(wire, T.ArrayType(STR))
+        return T.StructField(wire, T.VariantType() if is_strict(flat) else STR)
+
+    top = [leaf(c, c) for c in TOP_LEVEL_COLUMNS]
+    objs = [T.StructField(name, T.StructType([leaf(wire, flat) for wire, flat in fields]))
             for name, fields in EVENT_OBJECTS]
     return T.StructType(top + objs)
 

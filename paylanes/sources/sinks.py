@@ -43,15 +43,23 @@ def list_batches(spark: SparkSession, root: str) -> list[int]:
 class VersionedTable:
     """A Parquet table under ``root``, partitioned by ``partition_col``, written in batches."""
 
-    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema=None):
+    def __init__(self, spark: SparkSession, root: str, partition_col: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_col = partition_col
-        self.schema = schema
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.root}/{BATCH_COL}={int(batch_id)}"
 
     def batches(self) -> list[int]:
         return list_batches(self.spark, self.root)
 
+    def partitions(self, batch_id: int) -> list[str]:
+        """Partition values that a batch wrote, from the listing only."""
+        fs, folder = _fs(self.spark, self.batch_path(batch_id))
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(n.split("=", 1)[1] for n in names if n.startswith(self.partition_col + "="))
+
     def read(self, before: int | None = None) -> DataFrame | None:
         """Current rows: per partition value, the rows of the newest batch that wrote it."""
         ids = [b for b in self.batches() if before is None or b < before]
@@ -78,7 +86,7 @@ class VersionedTable:
         # REBALANCE lets adaptive execution size the files: small partitions are combined,
         # a huge partition value is split, instead of one file per task and partition.
         df.hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(self.partition_col) \
-            .parquet(f"{self.root}/{BATCH_COL}={int(batch_id)}")
+            .parquet(self.batch_path(batch_id))
 
     def upsert(self, changes: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
         """Insert or replace rows by ``keys``, rewriting only the partitions ``changes`` touch."""

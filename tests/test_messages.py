@@ -49,6 +49,17 @@ def test_only_one_whole_object_is_a_message(spark):
     assert found[10].transaction_id == "TXN_1" and found[10].recipient_id == "RCP_1"
 
 
+def test_values_of_the_wrong_json_type_are_null(spark):
+    twice = _event().replace('"completed"', '{"a": 1, "a": 2}')
+    values = [_event(transaction_id=12), _event(transaction_id={"id": 1}), _event(is_flagged="true", status=True),
+              _event(is_flagged=True, amount={"send_currency": 840}), _event(status=None, source_system="12"), twice]
+    rows = messages.checked_messages(_messages(spark, values)).orderBy("kafka_offset").collect()
+    assert [r.reasons for r in rows[:5]] == [["missing_transaction_id"]] * 2 + [[], ["bad_currency"], []]
+    assert [r.transaction_id for r in rows[:3]] == [None, None, "TXN_1"]
+    assert [(r.is_flagged, r.status) for r in rows[2:5]] == [(None, None), (True, "completed"), (None, None)]
+    assert rows[4].source_system == "12" and rows[5].status is None
+
+
 def test_decoding_converts_exactly(spark):
     d = messages.decode_events(_messages(spark, [_event(), _event(amount={"send_amount": 1.005})]))
     rows = {r.kafka_offset: r for r in d.collect()}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from paylanes.functions import derive
 from paylanes.operators import dedupe, reports, rollups, senders, trends
+from paylanes.plans import batch, jobs
+from paylanes.sources import sinks
 from tests.rows import at, frame, transfer
 
 
@@ -169,7 +171,29 @@ def test_late_rows_repair_every_rollup_they_touch(spark):
     df = frame(spark, rows)
     corridor = rollups.late_row_repair(df).collect()
     channel = rollups.late_channel_repair(df).collect()
-    geo = rollups.late_geo_repair(df).collect()
+    geo = rollups.geo_monthly(rollups.late_geo_transfers(df)).collect()
     assert [r.transaction_count for r in corridor] == [2]
     assert [(r.channel_id, r.transaction_count) for r in channel] == [("CH_001", 2)]
     assert [r.transaction_count for r in geo] == [3]
+
+
+def test_repair_puts_late_transfers_into_stored_rollups_and_refreshes_growth(spark, tmp_path):
+    april = timedelta(days=31)
+    rows = [transfer("A", at(0), receive_amount=Decimal(100)), transfer("C", at(0) + april, receive_amount=Decimal(300)),
+            transfer("D", at(0), dest_city="City B", receive_amount=Decimal(7))]
+    late = transfer("B", at(60), created_at=at(7200), receive_amount=Decimal(50))
+    in_time, everything = frame(spark, rows), frame(spark, [*rows, late])
+
+    def geo(txns):
+        return batch.geo_rollup_row(rollups.geo_monthly(txns), rollups.top_origins(txns))
+
+    built = {"corridor_analytics": rollups.corridor_daily, "channel_performance": rollups.channel_daily,
+             "geo_analytics": geo}
+    tables = {name: sinks.VersionedTable(spark, f"{tmp_path}/{name}", "date") for name in built}
+    for name, rollup in built.items():
+        tables[name].write_batch(rollup(in_time).withColumn("date", F.to_date("window_start")), 0)
+    assert jobs.run_late_row_repair(spark, everything, str(tmp_path), 1).first().transaction_count == 3
+    for name, rollup in built.items():
+        expected = rollup(everything)
+        stored = tables[name].read().select(*expected.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 
+from datetime import timedelta
+from decimal import Decimal
+
 from paylanes import schemas
-from paylanes.operators import fraud, senders, trends
+from paylanes.operators import dedupe, fraud, rollups, senders, trends
 from paylanes.plans import batch, streams
 from paylanes.sources import messages, tables
+from paylanes.streaming import rollup_stream
+from paylanes.streaming.rollup_stream import AnomalyStream, RollupStream
+from tests.rows import at, frame, transfer
 
 
 def _same(a, b):
@@ -56,40 +62,56 @@ def test_ingest_keeps_lowest_offset_copy_and_rejects_bad(spark, sf0001):
     assert out.select("transaction_id", "timestamp").distinct().count() == out.count()
 
 
-def test_corridor_stream_restart_counts_each_row_once(spark, sf0001, tmp_path):
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
+def _days_of_transfers() -> list[dict]:
+    """Ten transfers on each of twelve days, the last day with one far larger than the rest."""
+    rows = [transfer(f"T{d:02d}{i}", at(d * 86400 + i * 60), amount=str(100 + i + d % 3), receive_amount=Decimal(10 + i))
+            for d in range(12) for i in range(10)]
+    return [*rows, transfer("BIG", at(11 * 86400 + 7200), amount="90000", receive_amount=Decimal(9))]
+
 
-    table = pq.read_table(f"{sf0001}/transfers.parquet")
-    cut = pc.quantile(table["timestamp"].cast("int64"), 0.5)[0].as_py()
-    early = table.filter(pc.less(table["timestamp"].cast("int64"), cut))
-    late = table.filter(pc.greater_equal(table["timestamp"].cast("int64"), cut))
+def test_rollup_streams_keep_the_first_landed_copy_across_files_and_restarts(spark, tmp_path):
+    later, first = timedelta(hours=2), timedelta(0)
+    rows = _days_of_transfers()
+    # these copies differ, and the one that landed first comes in the second file
+    early = [r | {"created_at": r["timestamp"] + later, "send_amount": Decimal(5), "status": "failed"}
+             if r["transaction_id"].endswith("3") else r for r in rows]
+    moved = transfer("LONE", at(40 * 86400), created_at=at(40 * 86400) + later)
+    gone = moved | {"created_at": moved["timestamp"] + first, "status": "cancelled"}
+    files = [[*early, moved], [*[r for r in rows if r["transaction_id"].endswith("3")], gone]]
     source = tmp_path / "landing"
-    source.mkdir()
-    pq.write_table(early, source / "part-1.parquet")
-    root = str(tmp_path / "corridor")
-    streams.run_corridor_stream(spark, str(source), root)
-    pq.write_table(late, source / "part-2.parquet")
-    final = streams.run_corridor_stream(spark, str(source), root)
-    cols = ["corridor_id", "window_start", "transaction_count", "total_volume_usd"]
-    _same(final.select(*cols), batch.corridor_daily(spark, sf0001).select(*cols))
-
-
-def test_geo_stream_restart_equals_batch(spark, sf0001, tmp_path):
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-
-    table = pq.read_table(f"{sf0001}/transfers.parquet")
-    cut = pc.quantile(table["timestamp"].cast("int64"), 0.6)[0].as_py()
+    wanted = (rollup_stream.SENDER_DAYS, rollup_stream.CORRIDOR_DAYS, rollup_stream.CHANNEL_DAYS,
+              rollup_stream.GEO_MONTHS, rollup_stream.SENDER_HOURS)
+    for part in files:
+        frame(spark, part).coalesce(1).write.mode("append").parquet(str(source))
+        handler, watch = RollupStream(spark, f"{tmp_path}/rollups", *wanted), AnomalyStream(spark, f"{tmp_path}/watch")
+        streams.run_rollups(spark, str(source), handler)
+        streams.run_rollups(spark, str(source), watch)
+    txns = dedupe.dedupe_transfers(frame(spark, files[0] + files[1]))
+    _same(handler.read(rollup_stream.CORRIDOR_DAYS), rollups.corridor_daily(txns))
+    _same(handler.read(rollup_stream.CHANNEL_DAYS), rollups.channel_daily(txns))
+    _same(handler.read(rollup_stream.GEO_MONTHS),
+          batch.geo_rollup_row(rollups.geo_monthly(txns), rollups.top_origins(txns)))
+    _same(streams.hour_patterns(handler).drop("peak_hours"), senders.hourly_pattern(txns))
+    expected = trends.with_expiry(trends.corridor_anomalies(txns))
+    assert "BIG" in [r.transaction_id for r in expected.collect()]
+    _same(watch.anomalies(), expected)
+
+
+def test_notices_name_only_changed_rows(spark, tmp_path):
     source = tmp_path / "landing"
-    source.mkdir()
-    pq.write_table(table.filter(pc.less(table["timestamp"].cast("int64"), cut)), source / "part-1.parquet")
-    root = str(tmp_path / "geo")
-    streams.run_geo_stream(spark, str(source), root)
-    pq.write_table(table.filter(pc.greater_equal(table["timestamp"].cast("int64"), cut)), source / "part-2.parquet")
-    final = streams.run_geo_stream(spark, str(source), root)
-    expected = batch.geo_monthly_table(spark, sf0001)
-    _same(final.select(*expected.columns), expected)
+    handler = RollupStream(spark, f"{tmp_path}/rollups", rollup_stream.SENDER_DAYS, rollup_stream.CORRIDOR_DAYS)
+    first = [transfer("A", at(0)), transfer("B", at(1), sender="S2", dest_region="Region B")]
+    for part in (first, [transfer("A", at(0), created_at=at(9)), transfer("C", at(2), sender="S2", dest_region="Region B")]):
+        frame(spark, part).coalesce(1).write.mode("append").parquet(str(source))
+        streams.run_rollups(spark, str(source), handler)
+    found = sorted((r.kind, r.key.split("|")[0]) for r in handler.notices().collect())
+    assert found == [("corridor_updated", "Testland_Region A"), *[("corridor_updated", "Testland_Region B")] * 2,
+                     ("profile_updated", "S2"), ("profile_updated", "S2"), ("profile_updated", "SND_1")]
+
+
+def test_change_notices_cover_every_kind_of_rollup(spark, sf0001):
+    kinds = {r.kind for r in streams.rollup_change_events(spark, sf0001).select("kind").distinct().collect()}
+    assert kinds == {"profile_updated", "corridor_updated", "performance_updated", "geo_updated"}
 
 
 def test_profile_stream_equals_batch(spark, sf0001):
