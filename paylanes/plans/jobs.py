@@ -173,13 +173,12 @@ def run_late_row_repair(spark: SparkSession, txns: DataFrame, root: str, batch_i
     other months compares with the repaired ones. Returns the repaired corridor rows.
     """
     def table(name: str) -> sinks.VersionedTable:
-        return sinks.VersionedTable(spark, f"{root}/{name}", DATE_COL)
+        return sinks.VersionedTable(spark, f"{root}/{name}", DATE_COL, folders=False)
 
     repaired = table("repaired_corridors")
     repaired.write_batch(_with_date(rollups.late_row_repair(txns, delay_seconds), "window_start"), batch_id)
-    corridors = repaired.read_appended(batch_id) if repaired.partitions(batch_id) else None
-    if corridors is not None:
-        table("corridor_analytics").upsert(corridors, ["corridor_id", "window_start"], batch_id)
+    corridors = repaired.read_appended(batch_id)
+    table("corridor_analytics").upsert(corridors, ["corridor_id", "window_start"], batch_id)
     table("channel_performance").upsert(_with_date(rollups.late_channel_repair(txns, delay_seconds), "window_start"),
                                         ["channel_id", "agent_id", "window_start"], batch_id)
     late = rollups.late_geo_transfers(txns, delay_seconds)
@@ -189,7 +188,7 @@ def run_late_row_repair(spark: SparkSession, txns: DataFrame, root: str, batch_i
         others = stored.join(months.select("geo_id", "window_start"), ["geo_id", "window_start"], "left_anti")
         months = batch.with_growth(months.unionByName(others))
     table("geo_analytics").write_batch(months, batch_id)
-    return rollups.late_row_repair(txns, delay_seconds) if corridors is None else corridors.drop(DATE_COL)
+    return corridors.drop(DATE_COL)
 
 
 def late_row_repair(spark: SparkSession, data_dir: str, delay_seconds: int = 600) -> DataFrame:
@@ -203,7 +202,7 @@ def late_row_repair(spark: SparkSession, data_dir: str, delay_seconds: int = 600
              "channel_performance": rollups.channel_daily(in_time),
              "geo_analytics": batch.geo_rollup_row(rollups.geo_monthly(in_time), rollups.top_origins(in_time))}
     for name, rows in built.items():
-        sinks.VersionedTable(spark, f"{root}/{name}", DATE_COL).write_batch(_with_date(rows, "window_start"), 0)
+        sinks.VersionedTable(spark, f"{root}/{name}", DATE_COL, folders=False).write_batch(_with_date(rows, "window_start"), 0)
     return run_late_row_repair(spark, txns, root, 1, delay_seconds)
 
 

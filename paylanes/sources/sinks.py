@@ -41,12 +41,17 @@ def list_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 class VersionedTable:
-    """A Parquet table under ``root``, partitioned by ``partition_col``, written in batches."""
+    """A Parquet table under ``root``, replaced by values of ``partition_col``, written in batches.
 
-    def __init__(self, spark: SparkSession, root: str, partition_col: str):
+    Each value has its own folder within a batch, unless ``folders`` is false: a table with few
+    rows per value then has few files, which readers skip by their statistics.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str, folders: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_col = partition_col
+        self.folders = [partition_col] if folders else []
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/{BATCH_COL}={int(batch_id)}"
@@ -54,11 +59,9 @@ class VersionedTable:
     def batches(self) -> list[int]:
         return list_batches(self.spark, self.root)
 
-    def partitions(self, batch_id: int) -> list[str]:
-        """Partition values that a batch wrote, from the listing only."""
-        fs, folder = _fs(self.spark, self.batch_path(batch_id))
-        names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return sorted(n.split("=", 1)[1] for n in names if n.startswith(self.partition_col + "="))
+    def values(self, rows: DataFrame) -> list:
+        """The partition values among ``rows``, which are few, such as days."""
+        return sorted(r[0] for r in rows.select(self.partition_col).distinct().collect())
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """Current rows: per partition value, the rows of the newest batch that wrote it."""
@@ -85,7 +88,7 @@ class VersionedTable:
         """Write ``df`` (whole partitions) as batch ``batch_id``; a rerun replaces it."""
         # REBALANCE lets adaptive execution size the files: small partitions are combined,
         # a huge partition value is split, instead of one file per task and partition.
-        df.hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(self.partition_col) \
+        df.hint("rebalance", self.partition_col).write.mode("overwrite").partitionBy(*self.folders) \
             .parquet(self.batch_path(batch_id))
 
     def upsert(self, changes: DataFrame, keys: list[str], batch_id: int) -> DataFrame:

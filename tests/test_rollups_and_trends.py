@@ -189,7 +189,7 @@ def test_repair_puts_late_transfers_into_stored_rollups_and_refreshes_growth(spa
 
     built = {"corridor_analytics": rollups.corridor_daily, "channel_performance": rollups.channel_daily,
              "geo_analytics": geo}
-    tables = {name: sinks.VersionedTable(spark, f"{tmp_path}/{name}", "date") for name in built}
+    tables = {name: sinks.VersionedTable(spark, f"{tmp_path}/{name}", "date", folders=False) for name in built}
     for name, rollup in built.items():
         tables[name].write_batch(rollup(in_time).withColumn("date", F.to_date("window_start")), 0)
     assert jobs.run_late_row_repair(spark, everything, str(tmp_path), 1).first().transaction_count == 3
