@@ -1,10 +1,12 @@
 """Benchmark decontamination that also catches questions asked again with other values.
 
 Numbers, units and names in texts and benchmark items are replaced by typed placeholders.
-Runs of ``WINDOW`` words of these templates are hashed and joined. Where a document matches
-enough of an item at one alignment, the words behind the placeholders are compared: a
-re-parameterised question puts the same new value wherever the item repeats an old one,
-while unrelated text that only shares the template doesn't.
+Runs of ``WINDOW`` words of these templates are hashed and
+joined. Names are told by their capitals, so a second template keeps all words in lower case:
+it finds items that were copied in other letters. Where a document matches enough of an item at
+one alignment, the words behind the placeholders are compared: a re-parameterised question puts the same new
+value wherever the item repeats an old one, while unrelated text that only shares the template
+doesn't.
 """
 
 from __future__ import annotations
@@ -24,18 +26,36 @@ UNITS = "km|m|cm|mm|kg|g|mg|lb|lbs|l|ml|h|hr|hrs|min|s|sec|hours?|minutes?|secon
         "miles?|meters?|metres?|dollars?|euros?|cents?|percent|usd|eur"
 
 
-def template(words: Column) -> Column:
-    """Replace numbers, units after numbers, and capitalised words within a sentence.
+def template(words: Column, names: bool) -> Column:
+    """Replace numbers, units after numbers and, with ``names``, capitalised words within a sentence.
 
     Works on the joined text and keeps the number of words, so that word ``i`` of the result
     stands for word ``i`` of ``words``.
     """
+    return F.split(_template_text(words, names), " ")
+
+
+def tokens(words: Column, names: bool) -> Column:
+    """The template of ``words``, one token for each word."""
+    return template(words, names)
+
+
+def _template_text(words: Column, names: bool) -> Column:
     text = F.array_join(words, " ")
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'-]*", "\u0001N")
+    if names:
+        text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'-]*", "\u0001N")
     text = F.regexp_replace(text, r"[$€£]?[0-9]+(?:[.,:/][0-9]+)*%?", "\u0001D")
     text = F.regexp_replace(text, rf"(?i)(?<=\u0001D )(?:{UNITS})(?![\p{{L}}\p{{N}}])", "\u0001U")
-    text = F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\p{M}\u0001 ]+", ""))
-    return F.split(text, " ")
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\p{M}\u0001 ]+", ""))
+
+
+def _with_values(rows: DataFrame, names: bool) -> DataFrame:
+    """Add ``starts``, the first word of each token, and ``values``, its words in lower case."""
+    first = F.transform("plain", lambda w, i: i)
+    value = lambda at, i: F.lower(F.array_join(F.slice(
+        "words", at + 1, F.coalesce(F.get("starts", i + 1), F.size("words")) - at), " "))
+    return rows.withColumn("plain", template(F.col("words"), names)).withColumn("starts", first) \
+        .withColumn("values", F.transform("starts", value)).drop("plain")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -43,62 +63,111 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """List the documents that hold a benchmark item, whole or for the most part.
 
     Returns one row for each (id_col, item_col) found: start (first matching word of the document),
-    covered (share of the item's words that match), n_slots (placeholders compared) and
-    changed (whether any of them has another value). A document repeats an item if at least half
-    of the item's words lie in matching windows at one alignment and all repeated values are
-    replaced consistently. Items of fewer than five words are no evidence and match nothing;
-    nor do null texts, rows with a null id, or null items.
+    covered (share of the item's words that match), n_slots (placeholders
+    compared) and changed (whether any of them has another value). A document repeats an item if
+    at least half of the item's words lie in matching windows at one alignment and all repeated values are replaced consistently. Items of fewer than
+    five words are no evidence and match nothing; nor do null texts, rows with a null id, or null items.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), word_array(F.col(f"`{text_col}`")).alias("words")) \
         .filter(F.col("id").isNotNull())
     items = benchmark.select(F.col(f"`{item_col}`").alias("item"), word_array(F.col(f"`{item_text_col}`")).alias("words")) \
-        .filter(F.col("item").isNotNull() & (F.size("words") >= SHORTEST_ITEM)).dropDuplicates(["item"]) \
-        .withColumn("template", template(F.col("words")))
-    items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+        .filter(F.col("item").isNotNull() & (F.size("words") >= SHORTEST_ITEM)).dropDuplicates(["item"])
+    named = F.transform(template(F.col("words"), True), lambda w, i: F.when(w == "\u0001n", i))
+    views = [_with_values(items, names).select(
+        "item", F.lit(names).alias("names"), tokens(F.col("words"), names).alias("template"), F.col("values").alias("item_values"),
+        (F.array().cast("array<int>") if names else F.array_compact(named)).alias("kept_names")) for names in (True, False)]
+    items = stored(views[0].union(views[1]).filter(F.size("template") >= SHORTEST_ITEM)
+                   .withColumn("length", F.least(F.size("template"), F.lit(WINDOW))), "items")
     lengths = sorted(r.length for r in items.select("length").distinct().collect())  # at most 5 to 8
 
-    def windows(column: Column, size: int) -> Column:
-        return F.transform(window_hashes(column, size), lambda h: h + size)
+    def windows(column: Column, size: int, names: bool) -> Column:
+        return F.transform(window_hashes(column, size), lambda h: h + (2 * size + names))
 
     found = None
-    listed = [items.filter(F.col("length") == n).select("item", "template", F.posexplode(windows(F.col("template"), n)).alias("at", "hash"))
+    listed = [items.filter((F.col("length") == n) & (F.col("names") == names))
+              .select("item", "names", "template", F.posexplode(windows(F.col("template"), n, names)).alias("at", "hash"))
               .filter(F.size(F.filter(F.slice("template", F.col("at") + 1, n), lambda w: ~w.startswith("\u0001"))) >= LEAST_LITERAL)
-              .select("item", "at", "hash", F.lit(n).alias("length")) for n in lengths]
+              .select("item", "names", "at", "hash", F.lit(n).alias("length")) for n in lengths for names in (True, False)]
     for part in listed:
         found = part if found is None else found.union(part)
     if found is None:
-        found = items.select("item", F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash"), "length").limit(0)
+        found = items.select("item", "names", F.lit(0).alias("at"), F.lit(0).cast("long").alias("hash"), "length").limit(0)
     # the stored table's size tells Spark whether it can be broadcast
-    keys = stored(found, "items")
-    hashes = F.concat(*[windows(F.col("template"), n) for n in lengths]) if len(lengths) > 1 \
-        else windows(F.col("template"), (lengths or [WINDOW])[0])
-    starts = F.concat(*[F.when(F.size("template") >= n, F.sequence(F.lit(0), F.size("template") - n))
-                        .otherwise(F.array().cast("array<int>")) for n in lengths or [WINDOW]])
-    seen = texts.select("id", template(F.col("words")).alias("template")) \
+    keys = stored(found, "windows")
+    hashes = F.concat(*[windows(F.col(c), n, names) for n in lengths or [WINDOW] for c, names in (("named", True), ("literal", False))])
+    starts = F.concat(*[F.when(F.size(c) >= n, F.sequence(F.lit(0), F.size(c) - n))
+                        .otherwise(F.array().cast("array<int>")) for n in lengths or [WINDOW] for c in ("named", "literal")])
+    seen = texts.select("id", tokens(F.col("words"), True).alias("named"), tokens(F.col("words"), False).alias("literal")) \
         .select("id", F.explode(F.arrays_zip(hashes.alias("hash"), starts.alias("place"))).alias("w")) \
         .select("id", "w.hash", "w.place")
-    hits = seen.join(keys, "hash").groupBy("id", "item", (F.col("place") - F.col("at")).alias("shift")) \
-        .agg(F.sort_array(F.collect_set(F.struct("at", "length"))).alias("matched"))
+    hits = seen.join(keys, "hash").groupBy("id", "item", "names", (F.col("place") - F.col("at")).alias("shift")) \
+        .agg(F.collect_set(F.struct("at", "length")).alias("matched"))
+    covered = F.array_distinct(F.flatten(F.transform("matched", lambda m: F.sequence(m["at"], m["at"] + m["length"] - 1))))
+    sizes = items.select("item", "names", F.size("template").alias("size"))
+    hits = hits.select("id", "item", "names", "shift", covered.alias("covered")).join(sizes, ["item", "names"]) \
+        .select("id", "item", "names", "size", F.col("shift").alias("cell"),
+                F.struct(F.size("covered").alias("n"), "shift", "covered").alias("run")) \
+        .groupBy("id", "item", "names", "size", "cell").agg(F.sort_array(F.collect_list("run"), asc=False).alias("runs")) \
+        .filter(F.size(F.array_distinct(F.flatten("runs.covered"))) >= LEAST_COVERED * F.col("size"))
     hits = stored(hits, "matches")
 
-    covered = F.array_distinct(F.flatten(F.transform("matched", lambda m: F.sequence(m["at"], m["at"] + m["length"] - 1))))
-    pairs = F.transform(
-        F.filter("covered", lambda i: F.get("template", i).startswith("\u0001")),
-        lambda i: F.struct(F.get("item_words", i).alias("old"), F.get("doc_words", i + F.col("shift")).alias("new")))
-    joined = hits.join(items.select("item", F.col("words").alias("item_words"), "template"), "item") \
-        .withColumn("covered", covered) \
-        .filter(F.size("covered") >= LEAST_COVERED * F.size("item_words")) \
-        .join(texts.select("id", F.col("words").alias("doc_words")), "id") \
-        .withColumn("slots", F.array_distinct(pairs))
-    same = F.size(F.array_distinct(F.transform("slots", lambda s: s.old))) == F.size("slots")
+    # only texts with enough matches are taken apart again
+    texts = texts.join(hits.select("id").distinct(), "id", "left_semi")
+    repeats = None
+    for names in (True, False):
+        ours = hits.filter(F.col("names") == names)
+        part = ours.join(items, ["item", "names"]).join(
+            _with_values(texts, names).select("id", "starts", F.col("values").alias("doc_values")), "id")
+        repeats = part if repeats is None else repeats.union(part)
+    repeats = repeats.withColumn("pairs", _aligned()).filter(F.size("pairs") >= LEAST_COVERED * F.col("size")) \
+        .filter(_one_value_each(_kept_names(-1)) & _one_value_each(_kept_names(1)))
+    slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: p.old.isNotNull()), lambda p: F.struct(p.old, p.new)))
     best = F.max(F.struct(
-        (F.size("covered") / F.size("item_words")).alias("covered"), (-(F.array_min("covered") + F.col("shift"))).alias("start"),
-        F.size("slots").alias("n_slots"), F.exists("slots", lambda s: s.old != s.new).alias("changed"))).alias("best")
-    return joined.filter(same).groupBy("id", "item").agg(best).select(
+        (F.size("pairs") / F.col("size")).alias("covered"), (-F.get("starts", F.array_min("pairs.place"))).alias("start"),
+        F.size(slots).alias("n_slots"), F.exists(slots, lambda p: p.old != p.new).alias("changed"))).alias("best")
+    return repeats.groupBy("id", "item").agg(best).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.start")).alias("start"),
         "best.covered", "best.n_slots", "best.changed")
 
 
+def _aligned() -> Column:
+    """Pair an item's tokens with a document's, from the alignment with the most matches on.
+
+    No token is used twice. An alignment that would give a repeated value two new ones is left out.
+    """
+    def add(taken: Column, run: Column) -> Column:
+        fresh = F.transform(
+            F.filter(run.covered, lambda i: ~F.exists(taken, lambda p: (p.at == i) | (p.place == i + run.shift))),
+            lambda i: F.struct(
+                i.alias("at"), (i + run.shift).alias("place"),
+                F.when(F.get("template", i).startswith("\u0001"), F.get("item_values", i)).alias("old"),
+                F.when(F.get("template", i).startswith("\u0001"), F.get("doc_values", i + run.shift)).alias("new")))
+        both = F.concat(taken, fresh)
+        return F.when(_one_value_each(F.filter(both, lambda p: p.old.isNotNull())), both).otherwise(taken)
+
+    none = F.array().cast("array<struct<at:int,place:int,old:string,new:string>>")
+    return F.aggregate("runs", none, add)
+
+
+def _one_value_each(slots: Column) -> Column:
+    """Whether each old value of ``slots`` has a single new one."""
+    return F.size(F.array_distinct(F.transform(slots, lambda p: p.old))) \
+        == F.size(F.array_distinct(F.transform(slots, lambda p: F.struct(p.old, p.new))))
+
+
+def _kept_names(side: int) -> Column:
+    """What stands for an item's names in the template that keeps them.
+
+    A name that doesn't match was replaced by what lies between the matches around it: ``side``
+    -1 gives the first word of that, next to the match before, and 1 the last.
+    """
+    plain = lambda value: F.regexp_replace(value, r"[^\p{L}\p{N}\p{M}]+", "")
+    place = lambda i: F.get(F.filter("pairs", lambda p: p.at == i), 0).place
+    return F.filter(F.transform("kept_names", lambda i: F.struct(
+        plain(F.get("item_values", i)).alias("old"),
+        plain(F.get("doc_values", F.coalesce(place(i), place(i + side) - side))).alias("new"))), lambda p: p.new.isNotNull())
+
+
 def clean(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows with a null id stay."""
     found = contaminated(docs, benchmark, id_col, **options).select(id_col).distinct()

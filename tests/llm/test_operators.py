@@ -91,6 +91,14 @@ def test_benchmark_items_with_other_values(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_other_letters(spark):
+    item = "Each morning the baker Janet sells 16 rolls to Peter and gives the others to her old neighbour"
+    rows = [(1, f"{prose(8, 50)} {item.upper()} {prose(9, 50)}"), (2, item.lower()), (3, prose(8, 50).upper())]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.covered, r.changed) for r in found} == {(1, 50, 1.0, False), (2, 0, 1.0, False)}
+
+
 def test_mix_comes_near_targets_and_repeats(spark):
     rows = [(i, prose(i, 5 + i % 9), None if i % 10 == 0 else "big" if i % 3 else f"s{i % 5}", None) for i in range(600)]
     rows += [(None, None, "empty", None), (1000, "", "empty", None)]
