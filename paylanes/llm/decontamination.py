@@ -1,10 +1,11 @@
 """Benchmark decontamination that also catches questions asked again with other values.
 
-Numbers, units and names in texts and benchmark items are replaced by typed placeholders.
-Runs of ``WINDOW`` words of these templates are hashed and
+Numbers, units and names in texts and benchmark items are replaced by typed placeholders, a
+name of several words by one. Runs of ``WINDOW`` words of these templates are hashed and
 joined. Names are told by their capitals, so a second template keeps all words in lower case:
-it finds items that were copied in other letters. Where a document matches enough of an item at
-one alignment, the words behind the placeholders are compared: a re-parameterised question puts the same new
+it finds items that were copied in other letters. Added or left out words move the rest of an
+item, so matches at neighbouring alignments are added up. Where they cover enough of an item,
+the words behind the placeholders are compared: a re-parameterised question puts the same new
 value wherever the item repeats an old one, while unrelated text that only shares the template
 doesn't.
 """
@@ -36,8 +37,9 @@ def template(words: Column, names: bool) -> Column:
 
 
 def tokens(words: Column, names: bool) -> Column:
-    """The template of ``words``, one token for each word."""
-    return template(words, names)
+    """The template of ``words`` in which a run of names is one token."""
+    text = _template_text(words, names)
+    return F.split(F.regexp_replace(text, "(?<![^ ])\u0001n(?: \u0001n)+(?![^ ])", "\u0001n") if names else text, " ")
 
 
 def _template_text(words: Column, names: bool) -> Column:
@@ -51,7 +53,9 @@ def _template_text(words: Column, names: bool) -> Column:
 
 def _with_values(rows: DataFrame, names: bool) -> DataFrame:
     """Add ``starts``, the first word of each token, and ``values``, its words in lower case."""
-    first = F.transform("plain", lambda w, i: i)
+    name = F.lit("\u0001n")
+    first = F.filter(F.transform("plain", lambda w, i: F.when(
+        (i == 0) | (w != name) | (F.get("plain", i - 1) != name), i)), lambda i: i.isNotNull())
     value = lambda at, i: F.lower(F.array_join(F.slice(
         "words", at + 1, F.coalesce(F.get("starts", i + 1), F.size("words")) - at), " "))
     return rows.withColumn("plain", template(F.col("words"), names)).withColumn("starts", first) \
@@ -63,9 +67,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """List the documents that hold a benchmark item, whole or for the most part.
 
     Returns one row for each (id_col, item_col) found: start (first matching word of the document),
-    covered (share of the item's words that match), n_slots (placeholders
+    covered (share of the item's words that match, a name counting as one), n_slots (placeholders
     compared) and changed (whether any of them has another value). A document repeats an item if
-    at least half of the item's words lie in matching windows at one alignment and all repeated values are replaced consistently. Items of fewer than
+    at least half of the item's words lie in matching windows, at alignments that differ by less
+    than the item's length, and all repeated values are replaced consistently. Items of fewer than
     five words are no evidence and match nothing; nor do null texts, rows with a null id, or null items.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), word_array(F.col(f"`{text_col}`")).alias("words")) \
@@ -103,9 +108,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     hits = seen.join(keys, "hash").groupBy("id", "item", "names", (F.col("place") - F.col("at")).alias("shift")) \
         .agg(F.collect_set(F.struct("at", "length")).alias("matched"))
     covered = F.array_distinct(F.flatten(F.transform("matched", lambda m: F.sequence(m["at"], m["at"] + m["length"] - 1))))
+    # alignments less than half an item apart share a cell; none of a cell are a whole item apart
     sizes = items.select("item", "names", F.size("template").alias("size"))
+    cell = F.floor(F.col("shift") / F.floor(F.col("size") / 2))
     hits = hits.select("id", "item", "names", "shift", covered.alias("covered")).join(sizes, ["item", "names"]) \
-        .select("id", "item", "names", "size", F.col("shift").alias("cell"),
+        .select("id", "item", "names", "size", F.explode(F.array(cell, cell + 1)).alias("cell"),
                 F.struct(F.size("covered").alias("n"), "shift", "covered").alias("run")) \
         .groupBy("id", "item", "names", "size", "cell").agg(F.sort_array(F.collect_list("run"), asc=False).alias("runs")) \
         .filter(F.size(F.array_distinct(F.flatten("runs.covered"))) >= LEAST_COVERED * F.col("size"))

@@ -99,6 +99,19 @@ def test_benchmark_items_in_other_letters(spark):
     assert {(r.doc_id, r.start, r.covered, r.changed) for r in found} == {(1, 50, 1.0, False), (2, 0, 1.0, False)}
 
 
+def test_benchmark_items_with_longer_names_and_added_words(spark):
+    item = ("Every day the ducks of Janet lay sixteen eggs and three of them are eaten for breakfast by Janet before "
+            "she bakes muffins for her friends with four more and then sells what is left at the market where Janet "
+            "gets two coins for each fresh egg so how much does she make")
+    longer = item.replace("Janet", "Mary Ann")
+    added = item.replace("three of", "about three of").replace("muffins for", "sweet muffins for").replace("what is", "all what is")
+    two_names = longer.replace("Mary Ann", "Eve", 1)
+    rows = [(1, f"{prose(8, 50)} {longer}"), (2, f"{prose(8, 50)} {added}"), (3, two_names), (4, item[:90] + prose(9, 60))]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.changed) for r in found} == {(1, True), (2, False)}
+
+
 def test_mix_comes_near_targets_and_repeats(spark):
     rows = [(i, prose(i, 5 + i % 9), None if i % 10 == 0 else "big" if i % 3 else f"s{i % 5}", None) for i in range(600)]
     rows += [(None, None, "empty", None), (1000, "", "empty", None)]
