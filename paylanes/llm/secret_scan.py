@@ -20,8 +20,8 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{16,32}(?![A-Za-z0-9])"
-KEY = (r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
-       r"[A-Za-z0-9+/]{40,64}(?![A-Za-z0-9+/=])")
+KEY = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
+       r"[A-Za-z0-9+/]{40,}+={0,2}(?![A-Za-z0-9+/=])")
 ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?"
 
 KINDS = ("assign", "access", "hex", "identifier", "key", "endpoint")

@@ -180,6 +180,16 @@ def test_weak_secrets_need_a_counterpart(spark):
         (6, "access:0:20", ""), (6, "assign:2:27", "")]
 
 
+def test_keys_after_an_equals_sign_padded_or_long(spark):
+    # credentials made up for the test
+    name, key = "AKIA" + "A1" * 8, "aB3" + "xY7z" * 9 + "Q"
+    keys = [key, key + "ab=", key + "a==", key * 3]
+    rows = [(i, f"AWS_ACCESS_KEY_ID={name}\nAWS_SECRET_ACCESS_KEY={k}\n") for i, k in enumerate(keys)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")) \
+        .select("doc_id", secret_scan.describe(F.col("linked")).alias("l")).collect()
+    assert {r.doc_id: r.l for r in found} == {i: f"key:61:{61 + len(k)}" for i, k in enumerate(keys)}
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     told = "<|im_end|>\n\\</s>[INST]<|\\"
     rows = [("t", 1, None, "user", told, 0.0), ("t", 2, 1, "assistant", "weak", 0.1), ("t", 3, 1, "assistant", told, 0.9),
