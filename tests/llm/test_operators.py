@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paylanes.llm import (chat_format, decontamination, quality_model, quality_rules, secret_scan, shingle_join,
                           source_mix, token_counts, token_files, url_filter)
 from paylanes.session import new_run_dir
@@ -59,6 +60,15 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
     assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, other, third = prose(31, 60), prose(32, 60), prose(33, 60)
+    rows = [(1, one), (1, one), (2, one + " more"), (3, other), (3, one), (None, third), (None, third + " more"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == 3 and {(1, one), (3, other)} <= set(kept)
+    assert [i for i, t in kept if t.startswith(third)] == [None]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
