@@ -71,15 +71,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     compared) and changed (whether any of them has another value). A document repeats an item if
     at least half of the item's words lie in matching windows, at alignments that differ by less
     than the item's length, and all repeated values are replaced consistently. Items of fewer than
-    five words are no evidence and match nothing; nor do null texts, rows with a null id, or null items.
+    five words are no evidence and match nothing; nor do null texts or documents with a null id.
+    All texts of an item's id are searched for, those of a null id too.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), word_array(F.col(f"`{text_col}`")).alias("words")) \
         .filter(F.col("id").isNotNull())
-    items = benchmark.select(F.col(f"`{item_col}`").alias("item"), word_array(F.col(f"`{item_text_col}`")).alias("words")) \
-        .filter(F.col("item").isNotNull() & (F.size("words") >= SHORTEST_ITEM)).dropDuplicates(["item"])
+    items = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), word_array(F.col(f"`{item_text_col}`")).alias("words")) \
+        .filter(F.size("words") >= SHORTEST_ITEM).dropDuplicates(["item_id", "words"])
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()), "benchmark")
     named = F.transform(template(F.col("words"), True), lambda w, i: F.when(w == "\u0001n", i))
     views = [_with_values(items, names).select(
-        "item", F.lit(names).alias("names"), tokens(F.col("words"), names).alias("template"), F.col("values").alias("item_values"),
+        "item", "item_id", F.lit(names).alias("names"), tokens(F.col("words"), names).alias("template"), F.col("values").alias("item_values"),
         (F.array().cast("array<int>") if names else F.array_compact(named)).alias("kept_names")) for names in (True, False)]
     items = stored(views[0].union(views[1]).filter(F.size("template") >= SHORTEST_ITEM)
                    .withColumn("length", F.least(F.size("template"), F.lit(WINDOW))), "items")
@@ -132,8 +134,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     best = F.max(F.struct(
         (F.size("pairs") / F.col("size")).alias("covered"), (-F.get("starts", F.array_min("pairs.place"))).alias("start"),
         F.size(slots).alias("n_slots"), F.exists(slots, lambda p: p.old != p.new).alias("changed"))).alias("best")
-    return repeats.groupBy("id", "item").agg(best).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.start")).alias("start"),
+    return repeats.groupBy("id", "item_id").agg(best).select(
+        F.col("id").alias(id_col), F.col("item_id").alias(item_col), (-F.col("best.start")).alias("start"),
         "best.covered", "best.n_slots", "best.changed")
 
 

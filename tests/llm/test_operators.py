@@ -101,6 +101,13 @@ def test_benchmark_items_with_other_values(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_that_share_an_id_or_have_none(spark):
+    items = [(0, prose(41, 20)), (0, prose(42, 20)), (None, prose(43, 20))]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(items)], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (2, None)}
+
+
 def test_benchmark_items_in_other_letters(spark):
     item = "Each morning the baker Janet sells 16 rolls to Peter and gives the others to her old neighbour"
     rows = [(1, f"{prose(8, 50)} {item.upper()} {prose(9, 50)}"), (2, item.lower()), (3, prose(8, 50).upper())]
