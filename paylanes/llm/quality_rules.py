@@ -2,7 +2,8 @@
 
 ``RULES`` lists ratios of text measures with the range in which a text counts as prose. All
 measures and the verdict are column expressions on the row's own text, so filtering a corpus
-is a single scan without a shuffle.
+is a single scan without a shuffle. The stop words serve English, French, Spanish and German;
+long texts in other languages don't pass. Short texts may do without any.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ class Rule(NamedTuple):
     measure: str  # SQL expression over the columns of ``measures``
     least: float
     most: float
+    from_words: int = 0  # shorter texts aren't held against the rule
 
 
 RULES = (
     Rule("length", "n_words", 10, float("inf")),
     Rule("word_length", "word_chars / n_words", 2, 20),
     Rule("symbols", "n_symbols / n_words", 0, 0.5),
-    Rule("stop_words", "n_stop_words / n_words", 0.02, 1),
+    Rule("stop_words", "n_stop_words / n_words", 0.02, 1, 50),
     Rule("repeated_lines", "n_dup_lines / n_lines", 0, 0.5),
     Rule("repeated_words", "n_repeat_words / n_words", 0, 0.2),
 )
@@ -78,7 +80,8 @@ def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
     checks = []
     for rule in rules:
         value = F.expr(f"measured.{rule.measure}".replace("/ ", "/ measured.")).cast("double")
-        checks.append(F.when((value < rule.least) | (value > rule.most), F.lit(rule.name)))
+        checks.append(F.when((F.col("measured.n_words") >= rule.from_words) & ((value < rule.least) | (value > rule.most)),
+                             F.lit(rule.name)))
     return F.when(F.col("measured.n_words") == 0, F.array(F.lit("length"))).otherwise(F.array_compact(F.array(*checks)))
 
 

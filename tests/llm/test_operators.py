@@ -81,6 +81,13 @@ def test_rules_keep_prose_and_all_columns(spark, docs):
     assert {0, 1, 23} <= ids and not ids & {25, 27, 28, 29, 90}
 
 
+def test_short_texts_may_lack_stop_words(spark):
+    plain = "Fresh bread rolls sold daily near our harbour market hall"
+    long = " ".join(f"word{i}" for i in range(60))
+    kept = quality_rules.passing(spark.createDataFrame([(1, plain), (2, long)], "doc_id long, text string"))
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_repeated_words_are_counted_once(spark):
     text = "a b c d e f a b c d e g a b c d e"
     measured = quality_rules.measures(spark.createDataFrame([(text,), (None,)], "text string")).collect()
