@@ -68,18 +68,22 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tupl
     return vectors @ (layer[:, 1] - layer[:, 0]), float(constant[1] - constant[0])
 
 
+def training_sample(labelled: DataFrame, examples: int) -> DataFrame:
+    """About ``examples`` rows (place, text, label), chosen by the hash of the text; copies with one label count once."""
+    labelled = labelled.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                               F.col("label").cast("int").alias("label")).filter("label in (0, 1)") \
+        .select(F.xxhash64("text").alias("place"), "text", "label")
+    share = min(1.0, examples / max(labelled.select("place", "label").distinct().count(), 1))
+    return labelled.filter(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20))).dropDuplicates(["place", "label"])
+
+
 def fit(labelled: DataFrame, examples: int = 6000) -> tuple[np.ndarray, float]:
     """Train on about ``examples`` rows of ``labelled`` (text, label 0 or 1), chosen by the hash of the text.
 
     One task trains, which the bound makes possible; only the model comes back, half a megabyte.
     Rows with a null label are left out; without any rows the model gives every text 0.5.
     """
-    labelled = labelled.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                               F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
-    share = min(1.0, examples / max(labelled.count(), 1))
-    place = F.xxhash64("text")
-    sample = labelled.withColumn("place", place).filter(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20))) \
-        .repartition(1).sortWithinPartitions("place", "label").select("text", "label")
+    sample = training_sample(labelled, examples).repartition(1).sortWithinPartitions("place", "label").select("text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bags, labels = [], []

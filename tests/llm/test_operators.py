@@ -88,6 +88,11 @@ def test_short_texts_may_lack_stop_words(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_copies_count_once_in_the_training_sample(spark):
+    rows = [("the same text", 1)] * 500 + [(f"text {i}", i % 2) for i in range(20)] + [(None, None)]
+    assert quality_model.training_sample(spark.createDataFrame(rows, "text string, label int"), 100).count() == 21
+
+
 def test_repeated_words_are_counted_once(spark):
     text = "a b c d e f a b c d e g a b c d e"
     measured = quality_rules.measures(spark.createDataFrame([(text,), (None,)], "text string")).collect()
