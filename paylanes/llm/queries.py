@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylanes.llm import (decontamination, quality_model, quality_rules, secret_scan, shingle_join, source_mix,
-                          token_counts, token_files)
+from paylanes.llm import (collocations, decontamination, importance, merge_codec, quality_model, quality_rules,
+                          secret_scan, shingle_join, source_mix, token_counts, token_files)
 from paylanes.llm.tables import read
 from paylanes.session import new_run_dir
 
@@ -85,3 +85,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"),
                                        new_run_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document by the tokenizer's merges, decode it again and give digests of both results."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoded = merge_codec.ids_digest(merge_codec.encode(read(spark, data_dir, "documents"), path))
+    return merge_codec.decode(encoded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts."""
+    return importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmest phrases of each language in all documents."""
+    return collocations.collocations(read(spark, data_dir, "documents"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paylanes.session import new_run_dir
 
@@ -20,3 +22,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ranked(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Store ``df`` in the given order over all its rows and number them from 1.
+
+    Rows are dealt by ranges of the order; only one count for each range is added up in one task.
+    """
+    place, part = F.col("_place"), F.shiftright("_place", 33)
+    rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("_place", F.monotonically_increasing_id()), name)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")) \
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(starts), part == F.col("_part")) \
+        .withColumn(name, F.col("_before") + place.bitwiseAND((1 << 33) - 1) + 1).drop("_place", "_part", "_before")
+
+
+def schema_with(df: DataFrame, fields: str) -> StructType:
+    """The columns of ``df`` and further ones, written as in ``name type, ...``."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])

@@ -3,18 +3,20 @@
 A word is a run of characters other than the ASCII blanks (space, tab, line feed, vertical
 tab, form feed, carriage return). Words and shingles are represented by 64-bit hashes: a
 word's bytes are read as digits of a number modulo 2**64, which prefix sums give for all
-words of a chunk at once.
+words of a chunk at once. Such numbers are weak for long words, so these have a digest instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+LONG_RUN = 32  # bytes; longer runs are hashed by a digest
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -71,12 +73,15 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         row = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """Find and hash the words of one chunk, A-Z read as a-z if ``lower``."""
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, between: np.ndarray = _BLANK) -> Words:
+    """Find and hash the words of one chunk, A-Z read as a-z if ``lower``.
+
+    ``between`` tells for each of the 256 bytes whether it separates words.
+    """
     n = len(data)
     if lower:
         data = _LOWER[data]
-    blank = _BLANK[data]
+    blank = between[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
@@ -92,7 +97,26 @@ def hash_runs(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     power, inverse = _power_tables(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_DIGIT[data] * power[:n], out=total[1:])
-    return mix((total[end] - total[start]) * inverse[start])
+    value = mix((total[end] - total[start]) * inverse[start])
+    for i in np.flatnonzero(end - start > LONG_RUN).tolist():
+        value[i] = int.from_bytes(blake2b(data[start[i] : end[i]], digest_size=8).digest(), "little")
+    return value
+
+
+def packed(data: np.ndarray, start: np.ndarray, end: np.ndarray, gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Copy runs of bytes one after another, ``gap`` spaces after each; also gives their offsets."""
+    length = end - start + gap
+    bounds = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
+    out = data[np.minimum(np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], length), len(data) - 1)]
+    for k in range(1, gap + 1):
+        out[bounds[1:] - k] = 32
+    return out, bounds
+
+
+def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Runs of bytes as strings."""
+    out, bounds = packed(data, start, end)
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(bounds), pa.py_buffer(out)).cast(pa.string())
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -116,7 +140,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     n_words = np.diff(first)
     odd = [np.uint64(2 * k * 0x632BE59BD9B4E019 + 1 & 2**64 - 1) for k in range(1, size + 1)]
     value = np.zeros(len(h), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         value[: len(h) - k] += h[k:] * odd[k]
     keep = np.ones(len(h), bool)
     for k in range(1, size):

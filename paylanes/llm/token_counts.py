@@ -45,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
         missing = missing.join(known, "content", "left_anti")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen = encoder(tokenizer_path, tokenizer), set()
+        tokens, seen = encoder(tokenizer), set()
         for batch in batches:
             # copies within a task are encoded once; those of other tasks are dropped below
             new = [i for i, c in enumerate(batch.column("content").to_pylist()) if not (c in seen or seen.add(c))]

@@ -111,7 +111,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, tokens = TaskContext.get(), encoder(tokenizer_path, tokenizer)
+        task, tokens = TaskContext.get(), encoder(tokenizer)
         first = next(batches, None)
         if first is None:
             return
