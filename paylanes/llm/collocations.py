@@ -3,7 +3,7 @@
 Phrases grow by one word at a time. A phrase of ``k + 1`` words is a pair of overlapping phrases of
 ``k`` words, and can only be frequent if both are. So every round counts pairs of ids:
 
-1. Texts are stored once as chunks of about a megabyte, each a row of codes for its own words.
+1. Texts are stored once as chunks of some million words, each a row of codes for its own words.
 2. The frequent words or phrases of all chunks get ids by frequency. Each chunk is sent those that
    it holds, by a join, so no vocabulary has to fit into a task.
 3. Within a chunk, ids become ranks, and the table of all pairs of ranks is cut into square tiles.
@@ -15,6 +15,7 @@ Phrases grow by one word at a time. A phrase of ``k + 1`` words is a pair of ove
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from paylanes.llm import text_arrays as ta
 from paylanes.llm.tables import ranked, stored
 
+CHUNK_WORDS = 1_500_000
 TILE = 512
 DENSE = 16  # a tile with one pair or more for so many of its cells is counted by direct address
 NO_LANGUAGE = "und"
@@ -53,11 +55,29 @@ def _chunk(chunk: int, codes: np.ndarray, items: dict[str, pa.Array | np.ndarray
          pa.ListArray.from_arrays(np.array([0, len(parts)], np.int32), parts)], ["chunk", "codes", "width", "items"])
 
 
+def _hash(texts: pa.Array) -> np.ndarray:
+    return np.array([int.from_bytes(blake2b(t.encode(), digest_size=8).digest(), "little") for t in texts.to_pylist()], np.uint64)
+
+
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into chunks of word codes, with a gap wherever a phrase can't go on."""
     number = TaskContext.get().partitionId() << 33
+    held: list[tuple] = []  # hashes, languages, words and counts of distinct words, and codes of all words
+    size = 0
+
+    def join() -> pa.RecordBatch:
+        keys, langs, words, counts, codes = zip(*held)
+        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        total = np.bincount(place, np.concatenate(counts)).astype(np.int64)
+        base = np.cumsum([0, *map(len, keys)])
+        place = np.append(place, -1)  # the code -1 stays a gap
+        codes = [place[np.where(c >= 0, c + b, -1)] for c, b in zip(codes, base)]
+        return _chunk(number, np.concatenate(codes), {
+            "lang": pa.concat_arrays(langs).take(pa.array(first)), "word": pa.concat_arrays(words).take(pa.array(first)), "n": total})
+
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
+        lang_hash = _hash(langs.dictionary)
         for a, b, data, offsets in ta.chunks(batch.column("text")):
             found = ta.words(data, offsets, between=_BETWEEN)
             if not len(found.start):
@@ -66,13 +86,19 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lang = langs.indices.to_numpy()[a:b][text]
             passed = np.cumsum(_BREAKS[found.data])[found.start]
             gap = np.concatenate([[0], np.cumsum((np.diff(passed) > 0) | (np.diff(text) > 0))])
-            _, first, code, n = np.unique(ta.mix(found.hash + lang.astype(np.uint64)), return_index=True,
-                                          return_inverse=True, return_counts=True)
-            codes = np.full(len(text) + gap[-1], -1)
+            keys, first, code, n = np.unique(ta.mix(found.hash + lang_hash[lang]), return_index=True,
+                                             return_inverse=True, return_counts=True)
+            codes = np.full(len(text) + gap[-1] + 1, -1)
             codes[np.arange(len(text)) + gap] = code
-            yield _chunk(number, codes, {"lang": langs.dictionary.take(pa.array(lang[first])),
-                                         "word": ta.strings(found.data, found.start[first], found.end[first]), "n": n})
-            number += 1
+            held.append((keys, langs.dictionary.take(pa.array(lang[first])),
+                         ta.strings(found.data, found.start[first], found.end[first]), n, codes))
+            size += len(codes)
+            if size >= CHUNK_WORDS:
+                yield join()
+                held.clear()
+                number, size = number + 1, 0
+    if held:
+        yield join()
 
 
 def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -28,6 +28,7 @@ from paylanes.llm.tables import schema_with
 
 NONE = 1 << 62  # the rank of a pair that can't be merged
 ADDED = "\0"  # marks added tokens; no symbol of a word is this character
+SPACE = "\u0120"  # the symbol of a blank
 SHARED_SYMBOLS = 65
 CACHED_WORDS = 200_000
 
@@ -54,6 +55,7 @@ class MergeCodec:
         self.split_words = Tokenizer.from_str(tokenizer).pre_tokenizer.pre_tokenize_str
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") \
             if self.added else None
+        self.added_words = any(t.strip().isalpha() for t in self.added)
         self.words: dict[str, list[int]] = {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -68,6 +70,8 @@ class MergeCodec:
 
     def _split(self, text: str) -> list[str]:
         """The words of a text, one symbol for each byte, and added tokens with a mark before them."""
+        if text[1:].isalpha() and text.isascii() and text[0] == " " and not self.added_words:
+            return [SPACE + text[1:]]  # the most frequent kind of text here: a blank and a plain word
         words = []
         for k, part in enumerate(self.split_added.split(text) if self.split_added else [text]):
             if k % 2:
@@ -166,17 +170,17 @@ class MergeCodec:
     def rank_of(self) -> dict[int, int]:
         return dict(zip(self.pairs.tolist(), self.ranks.tolist()))
 
-    def token_bytes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all tokens one after another, and the offsets of each id."""
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-        tokens = [b""] * self.size
-        for token, i in self.vocabulary.items():
-            tokens[i] = bytes(byte_of[c] for c in token)
-        for token, i in self.added.items():
-            tokens[i] = token.encode()
-        return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
+def token_bytes(tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens one after another, and the offsets of each id."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    file = json.loads(tokenizer)
+    found = {i: bytes(byte_of[c] for c in token) for token, i in file["model"]["vocab"].items()} \
+        | {t["id"]: t["content"].encode() for t in file["added_tokens"]}
+    tokens = [found.get(i, b"") for i in range(max(found) + 1)]
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
 def _encode_with(tokenizer: str):
@@ -211,7 +215,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, tokens_col: str = "tokens")
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, start = MergeCodec(tokenizer).token_bytes()
+        data, start = token_bytes(tokenizer)
         length = np.diff(start)
         for batch in batches:
             texts = []
