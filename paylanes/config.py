@@ -82,6 +82,8 @@ class FraudRules:
 
 
 DEFAULT_RULES = FraudRules()
+# Settings on trial, compared with the current ones on live events.
+CANDIDATE_RULES = FraudRules(velocity_1h_seconds=7200, large_amount=Decimal("2000"))
 
 # Score bands: (minimum score, recommended action, action taken), highest first.
 ACTION_BANDS = (

@@ -33,9 +33,9 @@ def _plain(value: Decimal) -> str:
 
 
 def fraud_features(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_RULES,
-                   rates: dict | None = None, default_rate=None) -> DataFrame:
+                   rates: dict | None = None, default_rate=None, totals: DataFrame | None = None) -> DataFrame:
     """Deduplicated transfers plus their sender features and the typical USD amount."""
-    feat = sequence.sender_activity(txns, rules, rates, default_rate)
+    feat = sequence.sender_activity(txns, rules, rates, default_rate, totals=totals)
     return feat.withColumn("typical_amount", sequence.typical_amount())
 
 
@@ -144,9 +144,18 @@ def action_columns(score: Column) -> dict[str, Column]:
             "verification_required": flagged, "risk_level": risk}
 
 
-def score_transfers(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_RULES) -> DataFrame:
-    """Score deduplicated transfers: features, hits, score and actions (one row each)."""
-    feat = with_rule_hits(fraud_features(txns, rules), rules)
+def score_transfers(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_RULES,
+                    totals: DataFrame | None = None) -> DataFrame:
+    """Score deduplicated transfers: features, hits, score and actions (one row each).
+
+    See ``sequence.sender_activity`` for ``totals``.
+    """
+    return score_features(fraud_features(txns, rules, totals=totals), rules)
+
+
+def score_features(feat: DataFrame, rules: config.FraudRules = config.DEFAULT_RULES) -> DataFrame:
+    """Add hits, score and actions to rows that have their sender features."""
+    feat = with_rule_hits(feat, rules)
     feat = feat.withColumn("fraud_score_new", score_from_hits(F.col("hits")))
     acts = action_columns(F.col("fraud_score_new"))
     return feat.withColumns({f"{k}_new": v for k, v in acts.items()}) \
@@ -203,8 +212,8 @@ def _flagged(scored: DataFrame) -> DataFrame:
         .withColumn("_first", F.col("hits")[0])
 
 
-def alert_rows(scored: DataFrame) -> DataFrame:
-    """Flat fraud alert rows, one per flagged transfer, carrying the first hit's details."""
+def alert_rows(scored: DataFrame, *more: str) -> DataFrame:
+    """Flat fraud alert rows, one per flagged transfer, carrying the first hit's details and ``more`` columns."""
     return _flagged(scored).select(
         keys.alert_id().alias("alert_id"), "timestamp", "transaction_id",
         F.coalesce(F.col("_first.rule"), F.lit("unknown")).alias("alert_type"),
@@ -218,7 +227,7 @@ def alert_rows(scored: DataFrame) -> DataFrame:
         F.col("recommended_action_new").alias("recommended_action"),
         F.col("auto_action_taken_new").alias("auto_action_taken"),
         alert_context().alias("context"),
-        F.lit("open").alias("status"))
+        F.lit("open").alias("status"), *more)
 
 
 def alert_events(scored: DataFrame) -> DataFrame:

@@ -70,25 +70,46 @@ def prior_count_within(seconds: int, sender: str = "sender_id") -> Column:
     return (before - old).cast("int")
 
 
+def bucket_seconds(rules: config.FraudRules = config.DEFAULT_RULES) -> int:
+    """Width of the time buckets: the longest span that a rule looks back over."""
+    return max(rules.velocity_24h_seconds, rules.velocity_1h_seconds, rules.rapid_seconds, rules.geo_window_seconds)
+
+
+def _with_settled(txns: DataFrame, rules: config.FraudRules, rates: dict | None, default_rate,
+                  sender: str) -> DataFrame:
+    """Add the bucket, the USD amount, and what a row adds to its sender's typical amount."""
+    # A prior row feeds the typical amount when settled and its USD amount is known.
+    counts = F.col("status").isin(*config.SETTLED_STATUSES) & F.col("usd").isNotNull()
+    base = with_buckets(txns.withColumn("usd", money.to_usd("send_amount", "send_currency", rates, default_rate)),
+                        bucket_seconds(rules), sender)
+    return base.withColumn("_t_flag", F.coalesce(counts, F.lit(False)).cast("int")) \
+        .withColumn("_t_cents", F.when(F.col("_t_flag") == 1, money.cents("usd")).otherwise(F.lit(0)))
+
+
+def _settled_totals(rows: DataFrame, sender: str) -> DataFrame:
+    return rows.groupBy(sender, "_bucket").agg(F.sum("_t_flag").alias("_b_n"), F.sum("_t_cents").alias("_b_c"))
+
+
+def bucket_totals(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_RULES, rates: dict | None = None,
+                  default_rate=None, sender: str = "sender_id") -> DataFrame:
+    """Per sender and bucket, the settled transfers and their USD cents; parts of a history add up."""
+    return _settled_totals(_with_settled(txns, rules, rates, default_rate, sender), sender)
+
+
 def sender_activity(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_RULES,
                     rates: dict | None = None, default_rate=None,
-                    sender: str = "sender_id") -> DataFrame:
+                    sender: str = "sender_id", totals: DataFrame | None = None) -> DataFrame:
     """Attach each transfer's view of its sender's past, strictly before it.
 
     Adds: ``prior_24h`` / ``prior_1h`` (rows younger than the rule spans), ``prev_timestamp``
     and ``prev_origin_country`` (latest prior row if within the bucket reach), ``usd``,
     ``settled_before`` and ``settled_cents_before`` (completed or failed prior rows, all
     history). Output keeps every input column; one row per input row.
-    """
-    width = max(rules.velocity_24h_seconds, rules.velocity_1h_seconds, rules.rapid_seconds,
-                rules.geo_window_seconds)
-    # A prior row feeds the typical amount when settled and its USD amount is known.
-    counts = F.col("status").isin(*config.SETTLED_STATUSES) & F.col("usd").isNotNull()
-    base = with_buckets(txns.withColumn("usd", money.to_usd("send_amount", "send_currency",
-                                                          rates, default_rate)), width, sender)
-    base = base.withColumn("_t_flag", F.coalesce(counts, F.lit(False)).cast("int")) \
-        .withColumn("_t_cents", F.when(F.col("_t_flag") == 1, money.cents("usd")).otherwise(F.lit(0)))
 
+    ``txns`` may hold only a part of the history if ``totals`` gives the ``bucket_totals`` of all of it.
+    """
+    width = bucket_seconds(rules)
+    base = _with_settled(txns, rules, rates, default_rate, sender)
     u = with_halo(base, width)
     w = seq_window(sender)
     run_w = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,8 +126,7 @@ def sender_activity(txns: DataFrame, rules: config.FraudRules = config.DEFAULT_R
     # Lifetime prefix per (sender, bucket): totals of the small (sender, bucket) table before
     # this bucket. The totals come from the rows already partitioned by (sender, bucket),
     # so they reuse that shuffle; only the small table is shuffled again, by sender.
-    per_bucket = u.groupBy(sender, "_bucket").agg(
-        F.sum("_t_flag").alias("_b_n"), F.sum("_t_cents").alias("_b_c"))
+    per_bucket = _settled_totals(u, sender) if totals is None else totals
     before_w = Window.partitionBy(sender).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(
@@ -151,3 +171,18 @@ def totals_before(df: DataFrame, keys: list[str], bucket: str, order: list[str],
     out = base.join(prefix, [*keys, bucket], "left")
     out = out.withColumns({n: F.col(f"_in_{n}") + F.coalesce(F.col(f"_p_{n}"), F.lit(0)) for n in names})
     return out.drop(*[f"_{k}_{n}" for k in ("v", "in", "p") for n in names])
+
+
+def latest_known(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str) -> DataFrame:
+    """Replace ``value`` by the last one that isn't null among rows of the same ``keys`` up to each row.
+
+    Rows follow each other by (``bucket``, ``order``). As in ``totals_before``, a hot key is split into its
+    buckets; what stands at the start of a bucket comes from the small (keys, bucket) table.
+    """
+    so_far = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy(*keys, bucket).agg(last.alias("_last")) \
+        .select(*keys, bucket, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    return df.withColumn("_known", F.last(value, ignorenulls=True).over(so_far)).join(carried, [*keys, bucket], "left") \
+        .withColumn(value, F.coalesce("_known", "_carried")).drop("_known", "_carried")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylanes import config
 from paylanes.functions import derive, keys
-from paylanes.operators import (dedupe, enrich, extended, fraud, reports, rollups, senders,
+from paylanes.operators import (dedupe, enrich, extended, fraud, providers, reports, rollups, senders,
                                  trends)
 from paylanes.sources import messages, tables
 
@@ -379,3 +379,7 @@ def fx_rates(spark, data_dir):
 
 def fx_signals(spark, data_dir):
     return extended.fx_signals(extended.fx_rates(tables.fx_quotes(spark, data_dir)))
+
+
+def provider_savings(spark, data_dir):
+    return providers.provider_savings(transfers(spark, data_dir), tables.fx_quotes(spark, data_dir))

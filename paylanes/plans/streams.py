@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylanes import schemas
-from paylanes.config import DEFAULT_AS_OF
+from paylanes.config import (CANDIDATE_RULES, DEFAULT_AS_OF, DEFAULT_FREQUENCY_DAYS, DEFAULT_RISK_SCORE, DEFAULT_RULES,
+                             DEFAULT_TYPICAL_AMOUNT, FraudRules)
 from paylanes.functions import keys, money
-from paylanes.operators import dedupe, fraud, senders
+from paylanes.operators import dedupe, fraud, rollups, senders
 from paylanes.plans import batch, jobs
 from paylanes.session import new_run_dir
 from paylanes.sources import sinks, tables
@@ -57,57 +58,77 @@ def ingest_transfer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Live fraud scoring -------------------------------------------------------------------
 
+SCORED = ("transaction_id", "timestamp", "sender_id", "send_amount", "send_currency", "rules", "hits", "hit_count",
+          "prior_24h", "typical_amount", "fraud_score_new", "recommended_action_new", "auto_action_taken_new",
+          "is_flagged_new", "verification_required_new", "risk_level_new")
+
+
 class FraudSink:
     """foreachBatch: score features with the batch rule expressions; write scores and alerts."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, rules: FraudRules = DEFAULT_RULES):
+        self.spark, self.root, self.rules = spark, root, rules
+        self.spans = state.rule_spans(rules)
 
     def __call__(self, feats: DataFrame, batch_id: int) -> None:
-        feat = feats.withColumn("typical_amount", fraud.sequence.typical_amount())
-        scored = fraud.with_rule_hits(feat)
-        scored = scored.withColumn("fraud_score_new", fraud.score_from_hits(F.col("hits")))
-        scored = scored.withColumns({f"{k}_new": v for k, v in fraud.action_columns(F.col("fraud_score_new")).items()})
-        scored = scored.withColumn("rules", F.transform("hits", lambda h: h["rule"]))
-        keep = scored.select("transaction_id", "timestamp", "sender_id", "send_amount", "send_currency", "rules",
-                             "hits", "hit_count", "prior_24h", "typical_amount", "fraud_score_new",
-                             "recommended_action_new", "auto_action_taken_new", "is_flagged_new",
-                             "verification_required_new", "risk_level_new")
+        feat = state.for_rules(feats, self.spans, self.rules).withColumn("typical_amount", fraud.sequence.typical_amount())
         target = f"{self.root}/scores/{sinks.BATCH_COL}={batch_id}"
-        keep.write.mode("overwrite").parquet(target)
+        fraud.score_features(feat, self.rules).select(*SCORED).write.mode("overwrite").parquet(target)
         stored = self.spark.read.parquet(target)
         fraud.alert_rows(stored).write.mode("overwrite").parquet(f"{self.root}/alerts/{sinks.BATCH_COL}={batch_id}")
         jobs.publish_alerts(fraud.alert_events(stored), f"{self.root}/alert_topic", batch_id)
 
 
-def run_stream_fraud(spark: SparkSession, data_dir: str, root: str, keep_seconds: int = 86400 + 3600) -> str:
-    """Score accepted topic events against per-sender state warm-started from stored transfers.
+class ShadowSink:
+    """foreachBatch: score the same features under two sets of rules and write both results side by side.
+
+    One pass over the sender state serves both. No transfer is changed and no alert is raised.
+    """
+
+    def __init__(self, root: str, current: FraudRules, candidate: FraudRules):
+        self.root = root
+        self.settings = {"current": current, "candidate": candidate}
+        self.spans = state.rule_spans(current, candidate)
+
+    def __call__(self, feats: DataFrame, batch_id: int) -> None:
+        key = ["transaction_id", "timestamp", "sender_id"]
+        rows = feats.withColumn("typical_amount", fraud.sequence.typical_amount())
+        for name, rules in self.settings.items():
+            scored = fraud.score_features(state.for_rules(rows, self.spans, rules), rules)
+            rows = scored.select(*rows.columns, F.col("fraud_score_new").alias(f"{name}_score"),
+                                 F.col("recommended_action_new").alias(f"{name}_action"), F.col("rules").alias(f"{name}_rules"))
+        rows.select(*key, *[f"{name}_{part}" for part in ("score", "action", "rules") for name in self.settings]) \
+            .write.mode("overwrite").parquet(f"{self.root}/{sinks.BATCH_COL}={batch_id}")
+
+
+def run_live_scoring(spark: SparkSession, data_dir: str, root: str, sink: FraudSink | ShadowSink) -> None:
+    """Hand accepted topic events, with the features of their senders, to ``sink``.
 
     The warm start is written once as a bounded seed table (recent rows plus one totals row
     per sender) and read as a second stream source, so a sender without state recovers its
     history before its first live event is scored.
     """
     handler = run_ingest(spark, data_dir, root)
-    seeds = state.seed_rows(batch.transfers(spark, data_dir), keep_seconds)
+    seeds = state.seed_rows(batch.transfers(spark, data_dir), state.keep_seconds(sink.spans))
     seeds.write.mode("overwrite").parquet(f"{root}/seed")
     rows = spark.readStream.schema(seeds.schema).parquet(f"{root}/seed")
     events = handler.read()
     if events is not None:
-        live_rows = spark.readStream.schema(events.schema).option("basePath", f"{root}/transfers") \
-            .parquet(f"{root}/transfers")
-        rows = rows.unionByName(state.sender_rows(live_rows, seed=False))
-    feats = state.sender_features_stream(rows, keep_seconds)
-    q = feats.writeStream.foreachBatch(FraudSink(spark, f"{root}/fraud")) \
-        .option("checkpointLocation", f"{root}/_checkpoints/fraud").trigger(availableNow=True).start()
-    _await(q)
-    return root
+        rows = rows.unionByName(state.sender_rows(_stored_events(spark, root, events), seed=False))
+    feats = state.sender_features_stream(rows, sink.spans)
+    _await(feats.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoints/fraud")
+           .trigger(availableNow=True).start())
+
+
+def _stored_events(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
+    """The events that the intake accepted, as a stream."""
+    return spark.readStream.schema(events.schema).option("basePath", f"{root}/transfers").parquet(f"{root}/transfers")
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live scores of accepted topic events, history seeded from the stored transfers."""
     root = new_run_dir(spark, "live-fraud")
-    run_stream_fraud(spark, data_dir, root)
+    run_live_scoring(spark, data_dir, root, FraudSink(spark, f"{root}/fraud"))
     ids = sinks.list_batches(spark, f"{root}/fraud/scores")
     if not ids:
         return fraud.detection_result(spark.createDataFrame([], _scores_schema()))
@@ -116,6 +137,62 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.detection_result(stored)
 
 
+BOTH_SCORES = ("transaction_id string, timestamp timestamp, sender_id string, current_score decimal(5,4), "
+               "candidate_score decimal(5,4), current_action string, candidate_action string, "
+               "current_rules array<string>, candidate_rules array<string>")
+
+
+def shadow_rule_scoring(spark: SparkSession, data_dir: str, candidate: FraudRules = CANDIDATE_RULES,
+                        current: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Live events whose recommended action would change under the ``candidate`` rule settings."""
+    root = new_run_dir(spark, "shadow")
+    run_live_scoring(spark, data_dir, root, ShadowSink(f"{root}/scores", current, candidate))
+    if not sinks.list_batches(spark, f"{root}/scores"):
+        return spark.createDataFrame([], BOTH_SCORES)
+    return spark.read.schema(BOTH_SCORES).parquet(f"{root}/scores").drop(sinks.BATCH_COL) \
+        .filter(F.col("current_action") != F.col("candidate_action"))
+
+
+# Stored profiles ------------------------------------------------------------------------
+
+def stored_profiles(txns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What the fraud desk knows of each sender: typical amount, frequency, risk and recent count."""
+    risk = senders.sender_risk(fraud.detection_result(fraud.score_transfers(txns)))
+    return rollups.sender_profiles(txns).select("sender_id", F.col("average_transaction_usd").alias("average_transaction")) \
+        .join(senders.sender_habits(txns).select("sender_id", F.col("avg_days_between").alias("frequency_days")), "sender_id", "left") \
+        .join(risk.select("sender_id", F.col("avg_fraud_score").alias("risk_score")), "sender_id", "left") \
+        .join(rollups.sender_windows(txns, as_of).select("sender_id", "txn_count_24h"), "sender_id", "left")
+
+
+def look_up_profiles(events: DataFrame, profiles: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Attach to each event its sender's stored profile, with defaults for what is unknown or zero."""
+    known = profiles.withColumn("has_profile", F.lit(True))
+    defaults = {"average_transaction": (DEFAULT_TYPICAL_AMOUNT, "decimal(25,2)"), "frequency_days": (DEFAULT_FREQUENCY_DAYS, "double"),
+                "risk_score": (DEFAULT_RISK_SCORE, "decimal(5,4)"), "txn_count_24h": (0, "long")}
+    value = {c: F.when(F.col(c) != 0, F.col(c)).otherwise(F.lit(default)).cast(kind) for c, (default, kind) in defaults.items()}
+    return events.select("transaction_id", "timestamp", "sender_id", "send_amount").join(known, "sender_id", "left").select(
+        "transaction_id", "timestamp", "sender_id", F.coalesce("has_profile", F.lit(False)).alias("has_profile"),
+        *[v.alias(c) for c, v in value.items()],
+        F.coalesce(F.col("send_amount") > rules.amount_multiplier * value["average_transaction"], F.lit(False)).alias("amount_anomaly"))
+
+
+def stored_profile_lookup(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the profile table from stored transfers, then look up each live event's sender in it as it arrives.
+
+    The table stands until it is written anew; live events don't change it.
+    """
+    root = new_run_dir(spark, "profile-lookup")
+    stored_profiles(batch.transfers(spark, data_dir), as_of).write.parquet(f"{root}/sender_profiles")
+    profiles = spark.read.parquet(f"{root}/sender_profiles")
+    events = run_ingest(spark, data_dir, root).read()
+    if events is None:
+        return look_up_profiles(spark.createDataFrame([], schemas.TRANSFERS), profiles)
+    found = look_up_profiles(_stored_events(spark, root, events), profiles)
+    _await(found.writeStream.format("parquet").option("path", f"{root}/lookups")
+           .option("checkpointLocation", f"{root}/_checkpoints/lookups").trigger(availableNow=True).start())
+    return spark.read.schema(found.schema).parquet(f"{root}/lookups")
+
+
 def _scores_schema():
     return T.StructType([
         T.StructField("transaction_id", T.StringType()), T.StructField("timestamp", T.TimestampType()),

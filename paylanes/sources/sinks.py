@@ -76,9 +76,9 @@ class VersionedTable:
             .filter(F.col(BATCH_COL) == F.col("_newest"))
         return kept.drop(BATCH_COL, "_newest")
 
-    def read_appended(self, batch_id: int | None = None) -> DataFrame | None:
-        """Rows of all batches together, or of one: for tables whose batches only add rows."""
-        ids = [b for b in self.batches() if batch_id in (None, b)]
+    def read_appended(self, batch_id: int | None = None, before: int | None = None) -> DataFrame | None:
+        """Rows of all batches together, of one, or of those ``before`` one: for tables whose batches only add rows."""
+        ids = [b for b in self.batches() if batch_id in (None, b) and (before is None or b < before)]
         if not ids:
             return None
         return self.spark.read.option("basePath", self.root) \
