@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from paylanes import config
 from paylanes.functions import derive, keys
-from paylanes.operators import (dedupe, enrich, extended, fraud, providers, reports, rollups, senders,
-                                 trends)
+from paylanes.operators import (alert_ids, cohorts, dedupe, enrich, extended, features, fraud, providers, reports,
+                                 rollups, senders, trends)
 from paylanes.sources import messages, tables
 
 
@@ -381,5 +381,17 @@ def fx_signals(spark, data_dir):
     return extended.fx_signals(extended.fx_rates(tables.fx_quotes(spark, data_dir)))
 
 
+def fraud_feature_table(spark, data_dir):
+    return features.fraud_feature_table(transfers(spark, data_dir), tables.alert_log(spark, data_dir))
+
+
+def fraud_alert_dedupe(spark, data_dir):
+    return alert_ids.alerts_with_own_ids(tables.alert_log(spark, data_dir))
+
+
+def sender_cohorts(spark, data_dir):
+    return cohorts.sender_cohorts(transfers(spark, data_dir))
+
+
 def provider_savings(spark, data_dir):
     return providers.provider_savings(transfers(spark, data_dir), tables.fx_quotes(spark, data_dir))

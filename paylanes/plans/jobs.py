@@ -8,10 +8,13 @@ root and returns what was written, read back from storage (which also cuts the l
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylanes import config, schemas
+from paylanes.functions import keys
 from paylanes.operators import fraud, reports, rollups, senders, trends
 from paylanes.plans import batch
 from paylanes.session import new_run_dir
@@ -223,3 +226,37 @@ def run_snapshot_refresh(spark: SparkSession, txns: DataFrame, out_root: str, ba
     for name, df in snaps.items():
         df.withColumn("refreshed_at", F.current_timestamp()).write.mode("overwrite") \
             .parquet(f"{out_root}/{name}/{sinks.BATCH_COL}={batch_id}")
+
+
+INSIGHTS = ("insight_type string, corridor_id string, transaction_id string, transaction_time timestamp, "
+            "growth_percent decimal(20,2), current_volume decimal(25,2), amount_usd decimal(15,2), mean_amount double, "
+            "z_score double, generated_at timestamp, expires_at timestamp")
+
+
+def run_insights(growth: DataFrame, anomalies: DataFrame, root: str, as_of=config.DEFAULT_GROWTH_AS_OF) -> None:
+    """Store the insight set of one hourly run: fast-growing corridors and anomalies still active."""
+    now = keys.parse_instant(as_of)
+    rows = growth.select("insight_type", "corridor_id", "growth_percent", "current_volume").unionByName(
+        anomalies.select(F.lit("corridor_anomaly").alias("insight_type"), "corridor_id", "transaction_id",
+                         F.col("timestamp").alias("transaction_time"), "amount_usd", "mean_amount", "z_score"),
+        allowMissingColumns=True)
+    ends = now + timedelta(seconds=config.RESULT_TTL_SECONDS)
+    rows.withColumns({"generated_at": F.lit(now), "expires_at": F.lit(ends)}) \
+        .write.mode("overwrite").parquet(f"{root}/{sinks.BATCH_COL}={int(now.timestamp())}")
+
+
+def latest_insights(spark: SparkSession, root: str, at) -> DataFrame:
+    """The insight set of the latest run up to a time, or nothing if it has expired by then."""
+    now = keys.parse_instant(at)
+    runs = [b for b in sinks.list_batches(spark, root) if b <= now.timestamp()]
+    if not runs:
+        return spark.createDataFrame([], INSIGHTS)
+    stored = spark.read.schema(INSIGHTS).parquet(f"{root}/{sinks.BATCH_COL}={runs[-1]}")
+    return stored.filter(F.col("expires_at") > F.lit(now))
+
+
+def corridor_anomaly_insights(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_GROWTH_AS_OF) -> DataFrame:
+    """Run the hourly insight job once and read the set that it leaves."""
+    root = new_run_dir(spark, "insights")
+    run_insights(batch.corridor_growth(spark, data_dir, as_of), batch.active_anomalies(spark, data_dir, as_of), root, as_of)
+    return latest_insights(spark, root, as_of)

@@ -15,16 +15,14 @@ from pyspark.sql import types as T
 from paylanes import schemas
 from paylanes.config import (CANDIDATE_RULES, DEFAULT_AS_OF, DEFAULT_FREQUENCY_DAYS, DEFAULT_RISK_SCORE, DEFAULT_RULES,
                              DEFAULT_TYPICAL_AMOUNT, FraudRules)
-from paylanes.functions import keys, money
 from paylanes.operators import dedupe, fraud, rollups, senders
 from paylanes.plans import batch, jobs
 from paylanes.session import new_run_dir
 from paylanes.sources import sinks, tables
 from paylanes.streaming import ingest, rollup_stream, state
+from paylanes.streaming.profile_stream import ProfileStream
 from paylanes.streaming.rollup_stream import AnomalyStream, RollupStream
 
-WATERMARK = "10 minutes"
-
 
 def _await(query) -> None:
     query.awaitTermination()
@@ -264,56 +262,15 @@ def corridor_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Sender profiles ------------------------------------------------------------------------
 
-def _from_cents(c) -> "F.Column":
-    return (c.cast("decimal(38,0)") / 100).cast("decimal(25,2)")
-
-
-def _profile_finish(p: DataFrame) -> DataFrame:
-    """Profile rows from the state output, typed as the batch profile table."""
-    ident = [F.col("identity")[i] for i in range(len(state.IDENTITY_FIELDS))]
-    total = F.when(F.col("usd_n") > 0, _from_cents(F.col("usd_cents")))
-    return p.select(
-        "sender_id", ident[0].alias("name"), ident[1].alias("email"), ident[2].alias("phone"),
-        ident[3].alias("kyc_level"), ident[4].cast("date").alias("registration_date"),
-        ident[5].alias("country_of_residence"), "total_transactions", total.alias("total_sent_usd"),
-        F.when(F.col("usd_n") > 0, money.mean_cents_half_up(F.col("usd_cents"), F.col("total_transactions")))
-        .alias("average_transaction_usd"),
-        F.to_date(F.timestamp_micros("first_us")).alias("first_transaction_date"),
-        F.to_date(F.timestamp_micros("last_us")).alias("last_transaction_date"),
-        *[F.col("win_counts")[i].alias(f"txn_count_{s}") for i, s in enumerate(("24h", "7d", "30d"))],
-        *[_from_cents(F.col("win_cents")[i]).alias(f"txn_amount_{s}") for i, s in enumerate(("24h", "7d", "30d"))],
-        "preferred_channels", "common_recipients",
-        F.coalesce(senders.peak_hours_of("hour_counts"), F.array().cast("array<int>")).alias("peak_sending_hours"))
-
-
-class KeyedUpsert:
-    def __init__(self, spark, root: str, key: str, finish):
-        self.table = sinks.VersionedTable(spark, f"{root}/table", "_part")
-        self.key = key
-        self.finish = finish
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        rows = self.finish(changed).withColumn("_part", F.pmod(F.xxhash64(self.key), F.lit(64)).cast("int"))
-        self.table.upsert(rows, [self.key], batch_id)
-
-
-def run_profile_stream(spark: SparkSession, source: str, root: str, as_of=DEFAULT_AS_OF,
-                       file_glob: str = "*.parquet") -> DataFrame:
-    """Maintain sender profiles from the transfer stream, upserted by sender."""
-    s = transfer_stream(spark, source, file_glob)
-    s = s.withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["transaction_id", "timestamp"])
-    as_of_us = int(keys.parse_instant(as_of).timestamp() * 1_000_000)
-    profiles = state.sender_profile_stream(state.profile_rows(s), as_of_us)
-    handler = KeyedUpsert(spark, root, "sender_id", _profile_finish)
-    q = profiles.writeStream.outputMode("update").foreachBatch(handler) \
-        .option("checkpointLocation", f"{root}/_checkpoints").trigger(availableNow=True).start()
-    _await(q)
-    return handler.table.read().drop("_part")
-
-
-def sender_profile_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sender profiles kept in keyed state over the transfer stream."""
-    return run_profile_stream(spark, data_dir, new_run_dir(spark, "profile-stream"), file_glob="transfers.parquet")
+def stream_sender_profiles(spark: SparkSession, data_dir: str, files_at_once: int | None = None) -> DataFrame:
+    """Sender profiles of stored transfers and live events, updated with every micro-batch."""
+    root = new_run_dir(spark, "profile-stream")
+    handler = ProfileStream(spark, root)
+    handler.start(batch.transfers(spark, data_dir))
+    raw = ingest.message_stream(spark, data_dir, "transfer_messages.parquet", files_at_once)
+    _await(ingest.start_ingest(raw, handler, f"{root}/_checkpoints/profiles"))
+    profiles = handler.read()
+    return profiles.select("sender_id", "as_of", *[c for c in profiles.columns if c not in ("sender_id", "as_of")])
 
 
 # Snapshot refresh -----------------------------------------------------------------------

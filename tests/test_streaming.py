@@ -112,9 +112,3 @@ def test_notices_name_only_changed_rows(spark, tmp_path):
 def test_change_notices_cover_every_kind_of_rollup(spark, sf0001):
     kinds = {r.kind for r in streams.rollup_change_events(spark, sf0001).select("kind").distinct().collect()}
     assert kinds == {"profile_updated", "corridor_updated", "performance_updated", "geo_updated"}
-
-
-def test_profile_stream_equals_batch(spark, sf0001):
-    expected = batch.sender_profile_table(spark, sf0001)
-    got = streams.sender_profile_stream_job(spark, sf0001)
-    _same(got.select(*expected.columns), expected)
