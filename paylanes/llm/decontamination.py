@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylanes.llm.tables import stored
-from paylanes.llm.words import window_hashes, word_array
+from paylanes.llm.words import window_hashes, word_array, word_hashes
 
 WINDOW = 8
 SHORTEST_ITEM = 5
@@ -27,28 +27,33 @@ UNITS = "km|m|cm|mm|kg|g|mg|lb|lbs|l|ml|h|hr|hrs|min|s|sec|hours?|minutes?|secon
         "miles?|meters?|metres?|dollars?|euros?|cents?|percent|usd|eur"
 
 
-def template(words: Column, names: bool) -> Column:
-    """Replace numbers, units after numbers and, with ``names``, capitalised words within a sentence.
+def with_numbers_marked(words: Column) -> Column:
+    """The text of ``words`` with placeholders for numbers and the units after them; all templates start from it.
 
-    Works on the joined text and keeps the number of words, so that word ``i`` of the result
-    stands for word ``i`` of ``words``.
+    The groups are possessive, as a long list of numbers would otherwise overflow the matcher's stack.
     """
-    return F.split(_template_text(words, names), " ")
+    text = F.regexp_replace(F.array_join(words, " "), r"[$€£]?[0-9]++(?:[.,:/][0-9]++)*+%?", "\u0001D")
+    return F.regexp_replace(text, rf"(?i)(?<=\u0001D )(?:{UNITS})(?![\p{{L}}\p{{N}}])", "\u0001U")
 
 
-def tokens(words: Column, names: bool) -> Column:
-    """The template of ``words`` in which a run of names is one token."""
-    text = _template_text(words, names)
-    return F.split(F.regexp_replace(text, "(?<![^ ])\u0001n(?: \u0001n)+(?![^ ])", "\u0001n") if names else text, " ")
+def template(marked: Column, names: bool) -> Column:
+    """Also replace capitalised words within a sentence, with ``names``, and drop letter case and punctuation.
+
+    Keeps the number of words, so that word ``i`` of the result stands for word ``i`` of the text.
+    """
+    return F.split(_template_text(marked, names), " ")
+
+
+def tokens(marked: Column, names: bool) -> Column:
+    """The template in which a run of names is one token."""
+    text = _template_text(marked, names)
+    return F.split(F.regexp_replace(text, "(?<![^ ])\u0001n(?: \u0001n)++(?![^ ])", "\u0001n") if names else text, " ")
 
 
-def _template_text(words: Column, names: bool) -> Column:
-    text = F.array_join(words, " ")
+def _template_text(marked: Column, names: bool) -> Column:
     if names:
-        text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'-]*", "\u0001N")
-    text = F.regexp_replace(text, r"[$€£]?[0-9]+(?:[.,:/][0-9]+)*%?", "\u0001D")
-    text = F.regexp_replace(text, rf"(?i)(?<=\u0001D )(?:{UNITS})(?![\p{{L}}\p{{N}}])", "\u0001U")
-    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\p{M}\u0001 ]+", ""))
+        marked = F.regexp_replace(marked, r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'-]*+", "\u0001N")
+    return F.lower(F.regexp_replace(marked, r"[^\p{L}\p{N}\p{M}\u0001 ]++", ""))
 
 
 def _with_values(rows: DataFrame, names: bool) -> DataFrame:
@@ -58,7 +63,7 @@ def _with_values(rows: DataFrame, names: bool) -> DataFrame:
         (i == 0) | (w != name) | (F.get("plain", i - 1) != name), i)), lambda i: i.isNotNull())
     value = lambda at, i: F.lower(F.array_join(F.slice(
         "words", at + 1, F.coalesce(F.get("starts", i + 1), F.size("words")) - at), " "))
-    return rows.withColumn("plain", template(F.col("words"), names)).withColumn("starts", first) \
+    return rows.withColumn("plain", template(with_numbers_marked(F.col("words")), names)).withColumn("starts", first) \
         .withColumn("values", F.transform("starts", value)).drop("plain")
 
 
@@ -79,9 +84,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     items = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), word_array(F.col(f"`{item_text_col}`")).alias("words")) \
         .filter(F.size("words") >= SHORTEST_ITEM).dropDuplicates(["item_id", "words"])
     items = stored(items.withColumn("item", F.monotonically_increasing_id()), "benchmark")
-    named = F.transform(template(F.col("words"), True), lambda w, i: F.when(w == "\u0001n", i))
+    marked = with_numbers_marked(F.col("words"))
+    named = F.transform(template(marked, True), lambda w, i: F.when(w == "\u0001n", i))
     views = [_with_values(items, names).select(
-        "item", "item_id", F.lit(names).alias("names"), tokens(F.col("words"), names).alias("template"), F.col("values").alias("item_values"),
+        "item", "item_id", F.lit(names).alias("names"), tokens(marked, names).alias("template"), F.col("values").alias("item_values"),
         (F.array().cast("array<int>") if names else F.array_compact(named)).alias("kept_names")) for names in (True, False)]
     items = stored(views[0].union(views[1]).filter(F.size("template") >= SHORTEST_ITEM)
                    .withColumn("length", F.least(F.size("template"), F.lit(WINDOW))), "items")
@@ -92,7 +98,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     found = None
     listed = [items.filter((F.col("length") == n) & (F.col("names") == names))
-              .select("item", "names", "template", F.posexplode(windows(F.col("template"), n, names)).alias("at", "hash"))
+              .select("item", "names", "template", word_hashes(F.col("template")).alias("numbers"))
+              .select("item", "names", "template", F.posexplode(windows(F.col("numbers"), n, names)).alias("at", "hash"))
               .filter(F.size(F.filter(F.slice("template", F.col("at") + 1, n), lambda w: ~w.startswith("\u0001"))) >= LEAST_LITERAL)
               .select("item", "names", "at", "hash", F.lit(n).alias("length")) for n in lengths for names in (True, False)]
     for part in listed:
@@ -104,7 +111,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     hashes = F.concat(*[windows(F.col(c), n, names) for n in lengths or [WINDOW] for c, names in (("named", True), ("literal", False))])
     starts = F.concat(*[F.when(F.size(c) >= n, F.sequence(F.lit(0), F.size(c) - n))
                         .otherwise(F.array().cast("array<int>")) for n in lengths or [WINDOW] for c in ("named", "literal")])
-    seen = texts.select("id", tokens(F.col("words"), True).alias("named"), tokens(F.col("words"), False).alias("literal")) \
+    seen = texts.select("id", marked.alias("marked")).select("id", *[
+        word_hashes(tokens(F.col("marked"), names)).alias(c) for c, names in (("named", True), ("literal", False))]) \
         .select("id", F.explode(F.arrays_zip(hashes.alias("hash"), starts.alias("place"))).alias("w")) \
         .select("id", "w.hash", "w.place")
     hits = seen.join(keys, "hash").groupBy("id", "item", "names", (F.col("place") - F.col("at")).alias("shift")) \
@@ -179,5 +187,6 @@ def _kept_names(side: int) -> Column:
 
 def clean(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows with a null id stay."""
-    found = contaminated(docs, benchmark, id_col, **options).select(id_col).distinct()
-    return docs.join(stored(found, "contaminated"), id_col, "left_anti").select(docs.columns)
+    found = contaminated(docs, benchmark, id_col, **options).select(F.col(f"`{id_col}`").alias("id")).distinct()
+    return docs.alias("docs").join(stored(found, "contaminated").alias("found"),
+                                   F.col(f"docs.`{id_col}`") == F.col("found.id"), "left_anti")

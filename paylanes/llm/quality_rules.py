@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylanes.llm.words import window_hashes, word_array
+from paylanes.llm.words import window_hashes, word_array, word_hashes
 
 REPEAT_WINDOW = 5
 
@@ -63,7 +63,8 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         lambda seen: seen.n)
     return (
         docs.withColumn("_words", word_array(text)).withColumn("_lines", lines)
-        .withColumn("_windows", window_hashes(words, REPEAT_WINDOW)).withColumn("_runs", again)
+        .withColumn("_numbers", word_hashes(words)) \
+        .withColumn("_windows", window_hashes(F.col("_numbers"), REPEAT_WINDOW)).withColumn("_runs", again)
         .withColumn("measured", F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -72,7 +73,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.size("_lines").cast("long").alias("n_lines"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words")))
-        .drop("_words", "_lines", "_windows", "_runs"))
+        .drop("_words", "_lines", "_numbers", "_windows", "_runs"))
 
 
 def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:

@@ -13,8 +13,13 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), BLANKS), "")
 
 
-def window_hashes(words: Column, size: int) -> Column:
-    """One 64-bit hash for each run of ``size`` words, in order; none if there are fewer words."""
-    return F.when(F.size(words) >= size, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: F.xxhash64(F.slice(words, i, size)))) \
+def word_hashes(words: Column) -> Column:
+    """One 64-bit hash for each word, to be kept in a column of its own before ``window_hashes``."""
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def window_hashes(numbers: Column, size: int) -> Column:
+    """One hash for each run of ``size`` hashed words, in order; none if there are fewer words."""
+    return F.when(F.size(numbers) >= size, F.transform(
+        F.sequence(F.lit(1), F.size(numbers) - (size - 1)), lambda i: F.xxhash64(F.slice(numbers, i, size)))) \
         .otherwise(F.array().cast("array<bigint>"))

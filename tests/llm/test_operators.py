@@ -69,6 +69,22 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert [i for i, t in kept if t.startswith(third)] == [None]
 
 
+def test_columns_of_any_name_survive_the_pipeline_stages(spark):
+    docs = spark.createDataFrame([(1, prose(51, 60), 7, 8, "x"), (2, prose(51, 60), 9, 8, "y"), (3, prose(52, 60), 7, 7, "z")],
+                                 "doc_id long, text string, _row long, `a.b` long, id string")
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    clean = decontamination.clean(one, spark.createDataFrame([(1, prose(52, 40))], "item_id long, text string"))
+    assert clean.columns == docs.columns
+    assert [tuple(r) for r in clean.collect()] == [tuple(docs.first())]
+
+
+def test_long_lists_of_numbers_are_read(spark):
+    item = "List the first numbers after 10 that a baker can divide among 3 children"
+    docs = spark.createDataFrame([(1, ",".join(["17"] * 1_000_000) + " " + item)], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.covered) for r in found.collect()] == [(1, 1.0)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
