@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylanes.llm import text_arrays as ta
+from paylanes.llm.tables import stored
 
 FEATURE_BITS = 17
 DIMENSIONS = 8
@@ -77,6 +78,21 @@ def training_sample(labelled: DataFrame, examples: int) -> DataFrame:
     return labelled.filter(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20))).dropDuplicates(["place", "label"])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, examples: int = 6000, id_col: str = "doc_id",
+                   text_col: str = "text", label_col: str = "label") -> DataFrame:
+    """About ``examples`` labelled texts (text, label), chosen as in ``training_sample``.
+
+    Ids and hashes of texts are joined with the labels first; only the texts chosen are fetched.
+    """
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.xxhash64(text).alias("place"))
+    known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).filter("label in (0, 1)")
+    keys = stored(texts.select("id", "place").join(known, "id").groupBy("place", "label").agg(F.min("id").alias("id")), "labelled")
+    share = min(1.0, examples / max(keys.count(), 1))
+    chosen = stored(keys.filter(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20))), "chosen")
+    return texts.join(chosen, ["id", "place"]).dropDuplicates(["place", "label"]).select("text", "label")
+
+
 def fit(labelled: DataFrame, examples: int = 6000) -> tuple[np.ndarray, float]:
     """Train on about ``examples`` rows of ``labelled`` (text, label 0 or 1), chosen by the hash of the text.
 

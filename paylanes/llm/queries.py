@@ -36,8 +36,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score documents for quality with a model learned from four fifths of the labels."""
     documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labelled = documents.select("doc_id", "text").filter(~held_out) \
-        .join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    labelled = quality_model.labelled_texts(documents.filter(~held_out), labels, label_col="quality")
     scores = quality_model.score(documents, quality_model.fit(labelled))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted"))
