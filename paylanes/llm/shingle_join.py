@@ -39,7 +39,7 @@ SKETCH_BITS = 19  # 2 MB of counts, whatever the size of the corpus
 SKETCH_ROWS = 32
 MAX_SHARED = 8
 ODD_WORDS = 16  # 64-bit words of marks for each set
-POSTINGS_AT_ONCE = 2_000_000
+POSTINGS_AT_ONCE = 500_000
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
