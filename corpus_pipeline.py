@@ -22,11 +22,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a number of their own, as ids can repeat or be null.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = shingle_join.near_duplicates(rows, "_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(stored(kept.select("first._row"), "kept"), "_row", "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = shingle_join.near_duplicates(rows, "row", "doc.text").select("row", "component_id")
+    first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row"))
+    kept = groups.join(rows.select("row", F.struct("doc.doc_id").alias("doc")), "row") \
+        .groupBy("component_id").agg(first.alias("first"))
+    return rows.join(stored(kept.select("first.row"), "kept"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
