@@ -187,6 +187,31 @@ def _encode_with(tokenizer: str):
     return MergeCodec(tokenizer).encode
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoded(batches: Batches, tokenizer: str) -> Batches:
+    pieces = encoder(tokenizer, _encode_with)
+    for batch in batches:
+        for a, b, ids, bounds in pieces.encode(batch.column("text")):
+            tokens = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), b - a, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), tokens.cast(pa.binary())], ["id", "tokens"])
+
+
+def _decoded(batches: Batches, tokenizer: str, tokens_col: str) -> Batches:
+    data, start = token_bytes(tokenizer)
+    length = np.diff(start)
+    for batch in batches:
+        texts = []
+        for tokens in batch.column(tokens_col):
+            ids = np.frombuffer(tokens.as_py() or b"", "<u4")
+            ends = np.cumsum(length[ids])
+            at = np.repeat(start[ids] - ends + length[ids], length[ids]) + np.arange(ends[-1] if len(ids) else 0)
+            texts.append(data[at].tobytes().decode("utf-8", "replace"))
+        yield batch.append_column("decoded", pa.array(texts, pa.string()))
+
+
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text of ``docs``: (id_col, tokens), the ids as little-endian unsigned 32-bit integers.
 
@@ -194,17 +219,9 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     has no ids. Returns one row per input row, repeated ones too; other columns are ignored.
     """
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(tokenizer, _encode_with)
-        for batch in batches:
-            for a, b, ids, bounds in pieces.encode(batch.column("text")):
-                tokens = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), b - a, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), tokens.cast(pa.binary())], ["id", "tokens"])
-
-    return rows.mapInArrow(run, schema_with(rows.select("id"), "tokens binary")).withColumnRenamed("id", id_col)
+    rows = _texts(docs, id_col, text_col)
+    return rows.mapInArrow(lambda batches: _encoded(batches, tokenizer), schema_with(rows.select("id"), "tokens binary")) \
+        .withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, tokens_col: str = "tokens") -> DataFrame:
@@ -213,29 +230,31 @@ def decode(encoded: DataFrame, tokenizer_path: str, tokens_col: str = "tokens")
     Bytes that are no valid UTF-8 become replacement characters; no ids, or null, give an empty text.
     """
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, tokenizer, tokens_col), schema_with(encoded, "decoded string"))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode and decode every text in one pass: (id_col, n_tokens, ids_sha256, decoded_sha256).
+
+    The first digest is that of the decimal ids joined by commas, the other that of the decoded text.
+    Texts are read as by ``encode``.
+    """
+    tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
+    rows = _texts(docs, id_col, text_col)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+    def run(batches: Batches) -> Batches:
+        for batch in _decoded(_encoded(batches, tokenizer), tokenizer, "tokens"):
+            found = [np.frombuffer(t.as_py(), "<u4") for t in batch.column("tokens")]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"), pa.array([len(ids) for ids in found], pa.int64()),
+                pa.array([digest(",".join(map(str, ids.tolist()))) for ids in found], pa.string()),
+                pa.array([digest(t.as_py()) for t in batch.column("decoded")], pa.string())],
+                ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return rows.mapInArrow(run, schema_with(rows.select("id"), "n_tokens long, ids_sha256 string, decoded_sha256 string")) \
+        .withColumnRenamed("id", id_col)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, start = token_bytes(tokenizer)
-        length = np.diff(start)
-        for batch in batches:
-            texts = []
-            for tokens in batch.column(tokens_col):
-                ids = np.frombuffer(tokens.as_py() or b"", "<u4")
-                ends = np.cumsum(length[ids])
-                at = np.repeat(start[ids] - ends + length[ids], length[ids]) + np.arange(ends[-1] if len(ids) else 0)
-                texts.append(data[at].tobytes().decode("utf-8", "replace"))
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
-
-    return encoded.mapInArrow(run, schema_with(encoded, "decoded string"))
-
-
-def ids_digest(encoded: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """Add ``n_tokens`` and ``ids_sha256``, the digest of the decimal ids joined by commas."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.frombuffer(t.as_py() or b"", "<u4") for t in batch.column(tokens_col)]
-            digests = [hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest() for ids in found]
-            yield batch.append_column("n_tokens", pa.array([len(ids) for ids in found], pa.int64())) \
-                .append_column("ids_sha256", pa.array(digests, pa.string()))
-
-    return encoded.mapInArrow(run, schema_with(encoded, "n_tokens long, ids_sha256 string"))
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))

@@ -88,9 +88,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document by the tokenizer's merges, decode it again and give digests of both results."""
-    path = tokenizer_path("byte_bpe_50k.json")
-    encoded = merge_codec.ids_digest(merge_codec.encode(read(spark, data_dir, "documents"), path))
-    return merge_codec.decode(encoded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return merge_codec.round_trip(read(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
 def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:

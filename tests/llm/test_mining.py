@@ -44,12 +44,15 @@ def thue_morse(n: int) -> str:
 def test_merges_equal_the_tokenizers_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    found = merge_codec.decode(merge_codec.ids_digest(merge_codec.encode(docs, path)), path).collect()
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    found = merge_codec.decode(merge_codec.encode(docs, path), path).collect()
+    digests = {tuple(r) for r in merge_codec.round_trip(docs, path).collect()}
     assert len(found) == len(texts) + 1
+    assert len(digests) == len(texts)
     for row in found:
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
-        assert row.n_tokens == len(ids)
-        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert bytes(row.tokens) == b"".join(i.to_bytes(4, "little") for i in ids)
+        assert (row.doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(row.decoded)) in digests
         assert row.decoded == library.decode(ids, skip_special_tokens=False) == (texts[row.doc_id] or "")
     assert merge_codec.encode(docs.limit(0), path).count() == 0
 
