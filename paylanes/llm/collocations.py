@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from paylanes.llm import text_arrays as ta
 from paylanes.llm.tables import ranked, stored
@@ -41,9 +42,9 @@ WORDS = "chunk long, codes binary, width int, items array<struct<lang:string,wor
 
 
 def _packed_codes(codes: np.ndarray) -> tuple[bytes, int]:
-    """Codes from 0 on, or -1 for none, in as few bytes as they need, and that number of bytes."""
+    """Codes from 0 on, or -1 for none, compressed, and the bytes that each takes before."""
     codes = (codes + 1).astype(np.min_scalar_type(int(codes.max(initial=0)) + 1))
-    return codes.tobytes(), codes.itemsize
+    return ZstdCompressor(level=1).compress(codes.tobytes()), codes.itemsize
 
 
 def _chunk(chunk: int, codes: np.ndarray, items: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
@@ -134,7 +135,7 @@ def _grow(last: bool):
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk, packed, width = (batch.column(c)[i].as_py() for c in ("chunk", "codes", "width"))
-                codes = np.frombuffer(packed, f"u{width}").astype(np.int64)
+                codes = np.frombuffer(ZstdDecompressor().decompress(packed), f"u{width}").astype(np.int64)
                 known = batch.column("known")[i].values
                 ids, rank = np.unique(known.field("id").to_numpy(), return_inverse=True)
                 of_code = np.full(int(codes.max(initial=0)) + 1, -1)

@@ -20,7 +20,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs no recomputation, and Spark knows the table's size when it picks a join.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
