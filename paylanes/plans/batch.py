@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from paylanes import config
 from paylanes.functions import derive, keys
-from paylanes.operators import (alert_ids, cohorts, dedupe, enrich, extended, features, fraud, providers, reports,
-                                 rollups, senders, trends)
+from paylanes.operators import (alert_ids, cohorts, dedupe, enrich, extended, features, fraud, links, providers,
+                                 reports, rollups, senders, trends, triage)
 from paylanes.sources import messages, tables
 
 
@@ -395,3 +395,12 @@ def sender_cohorts(spark, data_dir):
 
 def provider_savings(spark, data_dir):
     return providers.provider_savings(transfers(spark, data_dir), tables.fx_quotes(spark, data_dir))
+
+
+def alert_triage_model(spark, data_dir):
+    return triage.alert_triage(tables.alert_log(spark, data_dir), transfers(spark, data_dir))
+
+
+def linked_senders(spark, data_dir, max_senders: int = 20):
+    return links.linked_senders(tables.sender_identifiers(spark, data_dir), sender_profiles(spark, data_dir),
+                                tables.alert_log(spark, data_dir), max_senders)

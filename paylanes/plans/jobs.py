@@ -19,6 +19,7 @@ from paylanes.operators import fraud, reports, rollups, senders, trends
 from paylanes.plans import batch
 from paylanes.session import new_run_dir
 from paylanes.sources import messages, sinks, tables
+from paylanes.streaming import ingest
 
 DATE_COL = "date"
 # Derived fraud tables (scores, alerts) are partitioned by UTC month: far fewer, larger
@@ -137,6 +138,17 @@ def run_validation(spark: SparkSession, raw: DataFrame, out_root: str, batch_id:
         .write.mode("overwrite").parquet(f"{out_root}/quarantine/{sinks.BATCH_COL}={batch_id}")
 
 
+def accepted_events(spark: SparkSession, topic: DataFrame, out_root: str, batch_id: int = 0) -> DataFrame:
+    """The accepted events of a topic as transfers, one for each key, that landed when they reached the topic.
+
+    Rejected messages go to the quarantine under ``out_root``, with their reasons.
+    """
+    run_validation(spark, topic, out_root, batch_id)
+    accepted, _ = ingest.accepted_in_batch(topic, spark.read.parquet(f"{out_root}/checked/{sinks.BATCH_COL}={batch_id}"))
+    reached = topic.groupBy(*messages.MESSAGE_KEY).agg(F.min("broker_time").alias("created_at"))
+    return accepted.join(reached, list(messages.MESSAGE_KEY)).select(*schemas.TRANSFER_COLUMNS)
+
+
 def validate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation result per message; rejected messages land in a quarantine folder."""
     root = new_run_dir(spark, "validate")

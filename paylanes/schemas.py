@@ -65,6 +65,14 @@ TRANSFER_MESSAGES = T.StructType(_fields(
     "topic string, kafka_partition int, kafka_offset long, broker_time timestamp, "
     "message_key string, value string"))
 
+# The topic as kept for a longer time; its partitions and offsets are both long.
+TOPIC_HISTORY = T.StructType(_fields(
+    "topic string, kafka_partition long, kafka_offset long, broker_time timestamp, "
+    "message_key string, value string"))
+
+SENDER_IDENTIFIERS = T.StructType(_fields(
+    "registration_id long, sender_id string, kind string, value string, registered_at timestamp"))
+
 ALERT_CONTEXT = T.StructType([
     T.StructField("average_transaction", MONEY, True),
     T.StructField("frequency_days", T.IntegerType(), True),
@@ -94,6 +102,8 @@ DEST_PLACES = T.StructType(_fields(
 TABLES = {
     "transfers": TRANSFERS,
     "transfer_messages": TRANSFER_MESSAGES,
+    "topic_history": TOPIC_HISTORY,
+    "sender_identifiers": SENDER_IDENTIFIERS,
     "alert_log": ALERT_LOG,
     "fx_quotes": FX_QUOTES,
     "pay_channels": PAY_CHANNELS,

@@ -31,6 +31,14 @@ def transfer_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "transfer_messages")
 
 
+def topic_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "topic_history")
+
+
+def sender_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "sender_identifiers")
+
+
 def alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "alert_log")
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from paylanes import schemas
+from paylanes.sources import messages
 
 T0 = datetime(2024, 3, 1, 9, 0, 0, tzinfo=timezone.utc)
 
@@ -30,3 +33,11 @@ def transfer(txn: str, ts: datetime, sender: str = "SND_1", amount: str | None =
 def frame(spark, rows: list[dict]):
     return spark.createDataFrame([tuple(r[c] for c in schemas.TRANSFER_COLUMNS) for r in rows],
                                  schemas.TRANSFERS)
+
+
+def topic(spark, rows: list[dict], offset: int = 0):
+    """Transfers as messages of one partition from ``offset`` on."""
+    sent = messages.publish_transfer_events(frame(spark, rows)).select("value").coalesce(1)
+    return sent.select(F.lit("transfers").alias("topic"), F.lit(0).alias("kafka_partition"),
+                       (F.monotonically_increasing_id() + offset).alias("kafka_offset"), F.lit(at(0)).alias("broker_time"),
+                       F.lit(None).cast("string").alias("message_key"), "value")

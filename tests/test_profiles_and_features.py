@@ -11,21 +11,12 @@ from pyspark.sql import functions as F
 from paylanes.operators import alert_ids, cohorts, features, senders
 from paylanes.plans import jobs
 from paylanes.session import new_run_dir
-from paylanes.sources import messages
 from paylanes.streaming.profile_stream import ProfileStream
-from tests.rows import at, frame, transfer
+from tests.rows import at, frame, topic, transfer
 
 DAY = 86400
 
 
-def _topic(spark, rows, offset: int):
-    """Rows as messages of one partition from ``offset`` on."""
-    sent = messages.publish_transfer_events(frame(spark, rows)).select("value").coalesce(1)
-    return sent.select(F.lit("transfers").alias("topic"), F.lit(0).alias("kafka_partition"),
-                       (F.monotonically_increasing_id() + offset).alias("kafka_offset"), F.lit(at(0)).alias("broker_time"),
-                       F.lit(None).cast("string").alias("message_key"), "value")
-
-
 def test_live_profiles_equal_profiles_of_all_rows(spark):
     history = [transfer(f"H{i}", at(i * DAY), f"SND_{i % 3}", str(10 + i), recipient_id=f"RCP_{i % 4}") for i in range(9)]
     stored_again = history[4] | {"send_amount": Decimal(9999)}
@@ -35,9 +26,9 @@ def test_live_profiles_equal_profiles_of_all_rows(spark):
     stream = ProfileStream(spark, new_run_dir(spark, "profiles"))
     stream.start(frame(spark, history))
     for k, rows in enumerate(batches):
-        stream(_topic(spark, rows, 10 * k), k)
+        stream(topic(spark, rows, 10 * k), k)
         if k == 1:
-            stream(_topic(spark, rows, 10 * k), k)  # a retry counts nothing twice
+            stream(topic(spark, rows, 10 * k), k)  # a retry counts nothing twice
     base = frame(spark, [*history, *batches[0][:1], *batches[1], *batches[2][:2]])
     want = senders.sender_profile_table(base, at(45 * DAY).isoformat())
     found = stream.read()
