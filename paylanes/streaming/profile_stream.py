@@ -51,6 +51,8 @@ class ProfileStream:
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1  # batch 0 is the history
+        self.landed.merge(batch, appended=True)
+        self.profiles.merge(batch)
         self.intake(raw, batch)
         accepted = self.intake.table.read_appended(batch)
         if accepted is None:
@@ -66,8 +68,7 @@ class ProfileStream:
         latest = None if new is None else new.agg(F.max("timestamp")).first()[0]
         if latest is None:
             return
-        rows = self.spark.read.option("basePath", self.landed.root) \
-            .parquet(*[self.landed.batch_path(b) for b in self.landed.batches() if b <= batch]).drop(sinks.BATCH_COL)
+        rows = self.landed.read_appended(before=batch + 1)
         stored = self.profiles.read(before=batch)
         before = None if stored is None else stored.agg(F.max("as_of")).first()[0]
         clock = max(latest, before or latest)
