@@ -51,6 +51,7 @@ DEFAULT_RISK_SCORE = Decimal("0.1")
 # Default report clock; every report takes ``as_of`` explicitly.
 DEFAULT_AS_OF = "2024-12-25 00:00:00"
 DEFAULT_GROWTH_AS_OF = "2024-12-24 23:59:59"
+DEFAULT_FORECAST_AS_OF = "2024-12-18 00:00:00"
 
 # Spans accepted by the reports, in seconds.
 SPANS = {"24h": 86400, "7d": 7 * 86400, "30d": 30 * 86400}

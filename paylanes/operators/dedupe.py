@@ -28,6 +28,16 @@ def keep_first_landed(df: DataFrame, keys, landed_col: str = "created_at", tie_b
         .drop("_copy_rank")
 
 
+def newest_keys(rows: DataFrame, keys, limit: int) -> DataFrame:
+    """All copies of the ``limit`` newest rows by ``keys`` = (id, time); later times and ids come first.
+
+    Each task passes on only its own newest rows, so a short list is deduplicated without shuffling the history.
+    """
+    row_id, time = keys
+    place = F.dense_rank().over(Window.orderBy(F.col(time).desc(), F.col(row_id).desc()))
+    return rows.withColumn("_place", place).filter(F.col("_place") <= limit).drop("_place")
+
+
 def dedupe_transfers(transfers: DataFrame) -> DataFrame:
     """One row per (transaction_id, timestamp), keeping the earliest created_at."""
     return keep_first_landed(transfers, TRANSFER_KEY, tie_break=TRANSFER_TIE_BREAK)

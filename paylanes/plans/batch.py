@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from paylanes import config
 from paylanes.functions import derive, keys
-from paylanes.operators import (alert_ids, cohorts, dedupe, enrich, extended, features, fraud, links, providers,
-                                 reports, rollups, senders, trends, triage)
+from paylanes.operators import (alert_ids, cohorts, dedupe, enrich, extended, features, fraud, links, payouts,
+                                 providers, reports, rollups, senders, trends, triage)
 from paylanes.sources import messages, tables
 
 
@@ -192,11 +192,15 @@ def channel_summary(spark, data_dir, as_of=config.DEFAULT_AS_OF):
 
 
 def latest_transactions(spark, data_dir, limit: int = 50):
-    return reports.latest_transactions(transfers(spark, data_dir), limit)
+    newest = dedupe.newest_keys(tables.transfers(spark, data_dir), dedupe.TRANSFER_KEY, limit)
+    return reports.latest_transactions(dedupe.dedupe_transfers(newest), limit)
 
 
 def list_alerts(spark, data_dir, limit: int = 50, severity=None, status=None):
-    return reports.list_alerts(alerts(spark, data_dir), limit, severity, status)
+    landed = tables.alert_log(spark, data_dir)
+    if not (severity or status):  # which copy counts decides whether an alert fits a filter
+        landed = dedupe.newest_keys(landed, dedupe.ALERT_KEY, limit)
+    return reports.list_alerts(dedupe.dedupe_alerts(landed), limit, severity, status)
 
 
 def transaction_detail(spark, data_dir, ids=None):
@@ -401,6 +405,10 @@ def alert_triage_model(spark, data_dir):
     return triage.alert_triage(tables.alert_log(spark, data_dir), transfers(spark, data_dir))
 
 
+def payout_forecast(spark, data_dir, as_of=config.DEFAULT_FORECAST_AS_OF):
+    return payouts.payout_forecast(transfers(spark, data_dir), as_of)
+
+
 def linked_senders(spark, data_dir, max_senders: int = 20):
     return links.linked_senders(tables.sender_identifiers(spark, data_dir), sender_profiles(spark, data_dir),
                                 tables.alert_log(spark, data_dir), max_senders)
