@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paylanes.llm import (collocations, decontamination, importance, merge_codec, quality_model, quality_rules,
                           secret_scan, shingle_join, source_mix, token_counts, token_files)
 from paylanes.llm.tables import read
-from paylanes.session import new_run_dir
+from paylanes.session import new_run_dir, work_root
 
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 2048
@@ -80,9 +80,12 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tokens of each document and mark those over the context length."""
+    """Count the tokens of each document and mark those over the context length.
+
+    All runs share one cache in the session's work folder, so texts counted before are looked up.
+    """
     counts = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"),
-                                       new_run_dir(spark, "token-counts"))
+                                       f"{work_root(spark)}/token-counts")
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

@@ -8,6 +8,7 @@ appended to it, so that a later run over a grown corpus encodes only what is new
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -29,7 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
 
     Content is normalised by reading null as empty; an empty text has the count that the library
     gives it. Returns one row per input row: (id_col, n_bytes, n_tokens). ``cache_path`` is a
-    Parquet folder, created on first use and shared by any number of tokenizers.
+    Parquet folder, created on first use and shared by any number of tokenizers and of runs at
+    the same time: each run adds a folder of its own.
     """
     spark = docs.sparkSession
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -39,24 +41,23 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     content = F.unhex(F.sha2("text", 256)).alias("content")
     wanted = stored(texts.select("id", F.octet_length("text").cast("long").alias("n_bytes"), content), "digests")
 
-    missing = texts.select(content, "text")
+    def cached() -> DataFrame:
+        return spark.read.schema(CACHE).option("recursiveFileLookup", "true").parquet(cache_path) \
+            .filter(F.col("tokenizer") == version)
+
+    # Copies are dropped before and after the shuffle, so no task gets all copies of a text.
+    missing = texts.select(content, "text").dropDuplicates(["content"])
     if path_exists(spark, cache_path):
-        known = spark.read.schema(CACHE).parquet(cache_path).filter(F.col("tokenizer") == version)
-        missing = missing.join(known, "content", "left_anti")
+        missing = missing.join(cached(), "content", "left_anti")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen = encoder(tokenizer), set()
+        tokens = encoder(tokenizer)
         for batch in batches:
-            # copies within a task are encoded once; those of other tasks are dropped below
-            new = [i for i, c in enumerate(batch.column("content").to_pylist()) if not (c in seen or seen.add(c))]
-            batch = batch.take(pa.array(new, pa.int64()))
             for a, b, _, bounds in tokens.encode(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("content").slice(a, b - a), pa.array(np.diff(bounds))], ["content", "n_tokens"])
 
-    counted = missing.mapInArrow(count, "content binary, n_tokens long") \
-        .groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
-    counted.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache_path)
-    known = spark.read.schema(CACHE).parquet(cache_path).filter(F.col("tokenizer") == version) \
-        .groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
+    missing.mapInArrow(count, "content binary, n_tokens long") \
+        .select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.parquet(f"{cache_path}/run={uuid.uuid4().hex}")
+    known = cached().groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))  # runs at the same time may add a text twice
     return wanted.join(known, "content").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
