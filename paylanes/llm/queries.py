@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paylanes.llm import (collocations, decontamination, importance, merge_codec, quality_model, quality_rules,
                           secret_scan, shingle_join, source_mix, token_counts, token_files)
 from paylanes.llm.tables import read
-from paylanes.session import new_run_dir, work_root
+from paylanes.session import new_run_dir
 
 END_OF_DOCUMENT = 2
 TOKEN_LIMIT = 2048
@@ -82,10 +82,11 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of each document and mark those over the context length.
 
-    All runs share one cache in the session's work folder, so texts counted before are looked up.
+    Each run starts with an empty cache, so its time is that of counting all distinct texts. To look up counts
+    of earlier runs, call ``token_counts.count_tokens`` with a lasting cache folder.
     """
     counts = token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"),
-                                       f"{work_root(spark)}/token-counts")
+                                       new_run_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
