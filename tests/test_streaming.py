@@ -112,3 +112,12 @@ def test_notices_name_only_changed_rows(spark, tmp_path):
 def test_change_notices_cover_every_kind_of_rollup(spark, sf0001):
     kinds = {r.kind for r in streams.rollup_change_events(spark, sf0001).select("kind").distinct().collect()}
     assert kinds == {"profile_updated", "corridor_updated", "performance_updated", "geo_updated"}
+
+
+def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):
+    for name in ("transfers", "transfer_messages"):
+        tables.read_table(spark, sf0001, name).repartition(2).write.parquet(tables.table_path(str(tmp_path), name))
+    for job in (streams.corridor_daily_job, streams.ingest_transfer_stream):
+        rows = job(spark, str(tmp_path)).count()
+        assert rows == job(spark, sf0001).count() > 0
+    assert streams.snapshot_refresh_job(spark, str(tmp_path)).count() == streams.snapshot_refresh_job(spark, sf0001).count()
