@@ -97,6 +97,17 @@ def test_history_lists_prior_rows_in_order(spark):
     assert hist == {"A": [], "B": ["A"], "C": ["A", "B"], "D": ["C"]}
 
 
+def test_history_across_days_equals_a_search_of_all_rows(spark):
+    times = [0, 0, 10, 50_000, 86_399, 86_400, 86_410, 136_000, 172_800]
+    rows = [transfer(f"T{9 - i}", at(t)) for i, t in enumerate(times)]
+    key = lambda r: (r["timestamp"], r["transaction_id"])
+    expected = {r["transaction_id"]: [p["transaction_id"] for p in sorted(rows, key=key) if key(p) < key(r)
+                                      and (r["timestamp"] - p["timestamp"]).total_seconds() < 86_400] for r in rows}
+    found = fraud.sender_history(frame(spark, rows)).collect()
+    assert {r.transaction_id: [p.transaction_id for p in r.history] for r in found} == expected
+    assert all(r.history_count == len(r.history) for r in found)
+
+
 def test_geographic_anomaly_within_a_day(spark):
     rows = [transfer("A", at(0)), transfer("B", at(600), origin_country="Otherland"),
             transfer("C", at(200000))]
