@@ -6,7 +6,7 @@ import json
 
 from paylanes import schemas
 from paylanes.operators import dedupe
-from paylanes.sources import messages, tables
+from paylanes.sources import messages, sinks, tables
 from tests.rows import at, frame, transfer
 
 
@@ -86,3 +86,11 @@ def test_nulls_are_written_as_json_null(spark):
     event = json.loads(published.value)
     assert "failure_reason" in event and event["failure_reason"] is None
     assert event["timestamp"].endswith("Z")
+
+
+def test_topics_are_compressed_and_read_as_text(spark, tmp_path):
+    events = spark.range(3000).selectExpr("concat('the same event, ', id) AS value")
+    sinks.write_text_topic(events, str(tmp_path), 0)
+    files = [f for f in (tmp_path / "_batch=0").iterdir() if f.name.startswith("part-")]
+    assert sum(f.stat().st_size for f in files) < 30_000
+    assert spark.read.text(str(tmp_path)).select("value").exceptAll(events).count() == 0
