@@ -3,7 +3,7 @@
 Two times matter: when a transfer was made orders it among its sender's transfers, and when it landed
 decides which run sees it. A run scores its own transfers against all that landed up to its month, so a
 late transfer changes nothing that was decided before. Besides the month's rows, a run reads only the
-history in their senders' neighbouring time buckets, and one row of totals for each sender and bucket.
+history of their senders since the earliest of them, and one row of totals for each sender.
 """
 
 from __future__ import annotations
@@ -14,14 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylanes import config
-from paylanes.operators import dedupe, fraud, sequence
+from paylanes.operators import dedupe, fraud
 from paylanes.plans import jobs
 from paylanes.session import new_run_dir
 from paylanes.sources import sinks, tables
-
-KEY = list(dedupe.TRANSFER_KEY)
-NEEDED = [*KEY, "sender_id", "send_amount", "send_currency", "status", "origin_country"]
-DAY = "date"
+from paylanes.streaming.state import DAY, KEY, SenderHistory
 
 
 def landed_in(month: date) -> Column:
@@ -39,35 +36,16 @@ class AlertRuns:
 
     def __init__(self, spark: SparkSession, root: str, rules: config.FraudRules = config.DEFAULT_RULES):
         self.spark, self.root, self.rules = spark, root, rules
-        self.landed, self.totals, self.alerts = (
-            sinks.VersionedTable(spark, f"{root}/{name}", DAY, folders=False)
-            for name in ("landed", "sender_totals", "fraud_alerts"))
+        self.history = SenderHistory(spark, root, rules)
+        self.alerts = sinks.VersionedTable(spark, f"{root}/fraud_alerts", DAY, folders=False)
 
     def run(self, landed: DataFrame, month: date) -> None:
         """Score the transfers that landed in ``month``, append their alerts and publish them."""
         batch = month.year * 100 + month.month
-        first = dedupe.keep_first_landed(landed.withColumn("_at", F.coalesce("created_at", "timestamp")), KEY, "_at",
-                                         dedupe.TRANSFER_TIE_BREAK).select(*NEEDED)
-        history = self.landed.read_appended(before=batch)
-        if history is not None:
-            first = first.join(history.select(*KEY), KEY, "left_anti")
-        self.landed.write_batch(first.withColumn(DAY, F.to_date("timestamp")), batch)
-        new = self.landed.read_appended(batch).drop(DAY)
-        self.totals.write_batch(sequence.bucket_totals(new, self.rules).withColumn(DAY, F.lit(month)), batch)
-
-        rows = new.withColumn("_new", F.lit(True))
-        width = sequence.bucket_seconds(self.rules)
-        earliest = new.agg(F.min("timestamp") - F.make_dt_interval(secs=F.lit(2 * width))).first()[0]
-        if history is not None and earliest is not None:
-            bucketed = sequence.with_buckets(new.select("sender_id", "timestamp"), width)
-            near = bucketed.select("sender_id", F.explode(F.array("_bucket", F.col("_bucket") - 1)).alias("_bucket")).distinct()
-            around = sequence.with_buckets(history.filter(F.col("timestamp") >= F.lit(earliest)), width) \
-                .join(near, ["sender_id", "_bucket"], "left_semi")
-            rows = rows.unionByName(around.select(*NEEDED, F.lit(False).alias("_new")))
-        totals = self.spark.read.option("basePath", self.totals.root) \
-            .parquet(*[self.totals.batch_path(b) for b in self.totals.batches() if b <= batch]) \
-            .groupBy("sender_id", "_bucket").agg(F.sum("_b_n").alias("_b_n"), F.sum("_b_c").alias("_b_c"))
-        flagged = fraud.score_transfers(rows, self.rules, totals).filter("_new") \
+        self.history.add(dedupe.keep_first_landed(landed.withColumn("_at", F.coalesce("created_at", "timestamp")), KEY, "_at",
+                                                  dedupe.TRANSFER_TIE_BREAK), batch)
+        feats = self.history.activity(self.history.landed.read_appended(batch), batch)
+        flagged = fraud.score_features(feats, self.rules) \
             .filter(F.col("fraud_score_new") >= F.lit(config.FLAG_SCORE)) \
             .withColumns({"run_month": F.lit(month), DAY: F.to_date("timestamp")}).persist()
         self.alerts.write_batch(fraud.alert_rows(flagged, "rules", "run_month", DAY), batch)
