@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
 from paylanes import schemas
+from paylanes.config import DEFAULT_RULES
 from paylanes.operators import dedupe, fraud, rollups, senders, trends
 from paylanes.plans import batch, streams
 from paylanes.sources import messages, tables
 from paylanes.streaming import rollup_stream
 from paylanes.streaming.rollup_stream import AnomalyStream, RollupStream
-from tests.rows import at, frame, transfer
+from tests.rows import at, frame, topic, transfer
 
 
 def _same(a, b):
@@ -121,3 +122,26 @@ def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):
         rows = job(spark, str(tmp_path)).count()
         assert rows == job(spark, sf0001).count() > 0
     assert streams.snapshot_refresh_job(spark, str(tmp_path)).count() == streams.snapshot_refresh_job(spark, sf0001).count()
+
+
+def _store_made_up_transfers(spark, folder, stored: list[dict], events: list[dict]) -> str:
+    frame(spark, stored).write.parquet(tables.table_path(str(folder), "transfers"))
+    topic(spark, events).write.parquet(tables.table_path(str(folder), "transfer_messages"))
+    return str(folder)
+
+
+def test_events_that_the_history_already_holds_are_scored_too(spark, tmp_path):
+    stored = [transfer(f"T{i}", at(i * 60)) for i in range(6)]
+    source = _store_made_up_transfers(spark, tmp_path, stored, [stored[5], transfer("NEW", at(400))])
+    rules = {r.transaction_id: r.rules for r in streams.stream_fraud_scoring(spark, source).collect()}
+    both = ["velocity_check_24h", "velocity_check_1h", "rapid_succession"]
+    assert rules == {"T5": both, "NEW": both}
+
+
+def test_candidate_rules_may_look_back_further(spark, tmp_path):
+    stored = [transfer(f"T{i}", at(i * 3600)) for i in range(6)]
+    source = _store_made_up_transfers(spark, tmp_path, stored, [transfer("NEW", at(2 * 86400))])
+    candidate = replace(DEFAULT_RULES, velocity_24h_seconds=3 * 86400, velocity_1h_seconds=3 * 86400)
+    found = streams.shadow_rule_scoring(spark, source, candidate).collect()
+    assert [(r.transaction_id, r.current_rules, r.candidate_rules) for r in found] == \
+        [("NEW", [], ["velocity_check_24h", "velocity_check_1h"])]
