@@ -3,13 +3,15 @@
 Phrases grow by one word at a time. A phrase of ``k + 1`` words is a pair of overlapping phrases of
 ``k`` words, and can only be frequent if both are. So every round counts pairs of ids:
 
-1. Texts are stored once as chunks of some million words, each a row of codes for its own words.
-2. The frequent words or phrases of all chunks get ids by frequency. Each chunk is sent those that
-   it holds, by a join, so no vocabulary has to fit into a task.
-3. Within a chunk, ids become ranks, and the table of all pairs of ranks is cut into square tiles.
+1. Texts become chunks of some million words. The frequent words of all chunks get ids by frequency,
+   and each chunk is stored once as the ids of its words.
+2. Within a chunk, ids become ranks, and the table of all pairs of ranks is cut into square tiles.
    Frequent ids lie in few tiles with many pairs each, which are counted by direct address in a dense
    array. The pairs of all other tiles are counted by sorting their addresses.
-4. Counts are added up over all chunks; frequent pairs are ranked anew and enter the next round.
+3. A chunk sends its distinct pairs to buckets, packed into one row for each. A bucket adds up the counts
+   of all chunks, gives frequent pairs an id, and answers each chunk with the ids of the pairs it sent.
+   No pair is a row of its own unless it is frequent, so what is shuffled grows with the texts only.
+4. The next round replaces pairs by these ids and counts again.
 """
 
 from __future__ import annotations
@@ -37,23 +39,29 @@ _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN = _BREAKS.copy()
 _BETWEEN[[0x20, 0x09]] = True
 
-PAIRS = "chunk long, codes binary, width int, items array<struct<a:long,b:long,n:long>>"
-WORDS = "chunk long, codes binary, width int, items array<struct<lang:string,word:string,n:long>>"
+WORDS = "chunk long, size long, codes binary, items array<struct<lang:string,word:string,n:long>>"
+IDS = "chunk long, length int, bucket int, ids binary"
+PAIRS = "bucket int, chunk long, a binary, b binary, n binary"
+COUNTED = IDS + ", frequent array<struct<id:long,a:long,b:long,n:long>>"
+BUCKET_PAIRS = 2_000_000  # words of text for each bucket, which get at most as many pairs
 
 
-def _packed_codes(codes: np.ndarray) -> tuple[bytes, int]:
-    """Codes from 0 on, or -1 for none, compressed, and the bytes that each takes before."""
-    codes = (codes + 1).astype(np.min_scalar_type(int(codes.max(initial=0)) + 1))
-    return ZstdCompressor(level=1).compress(codes.tobytes()), codes.itemsize
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, compressed byte by byte, after the number of bytes that each takes."""
+    numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    return bytes([numbers.itemsize]) + ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def _chunk(chunk: int, codes: np.ndarray, items: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
-    """One row: a chunk's codes and what they stand for."""
-    packed, width = _packed_codes(codes)
-    parts = pa.StructArray.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in items.values()], list(items))
-    return pa.RecordBatch.from_arrays(
-        [pa.array([chunk]), pa.array([packed], pa.binary()), pa.array([width], pa.int32()),
-         pa.ListArray.from_arrays(np.array([0, len(parts)], np.int32), parts)], ["chunk", "codes", "width", "items"])
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(ZstdDecompressor().decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.ascontiguousarray(planes.T).view(f"u{packed[0]}").ravel().astype(np.int64)
+
+
+def _structs(columns: dict[str, pa.Array | np.ndarray]) -> pa.ListArray:
+    """One list of structs with these columns."""
+    parts = pa.StructArray.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()], list(columns))
+    return pa.ListArray.from_arrays(np.array([0, len(parts)], np.int32), parts)
 
 
 def _hash(texts: pa.Array) -> np.ndarray:
@@ -73,8 +81,11 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.cumsum([0, *map(len, keys)])
         place = np.append(place, -1)  # the code -1 stays a gap
         codes = [place[np.where(c >= 0, c + b, -1)] for c, b in zip(codes, base)]
-        return _chunk(number, np.concatenate(codes), {
-            "lang": pa.concat_arrays(langs).take(pa.array(first)), "word": pa.concat_arrays(words).take(pa.array(first)), "n": total})
+        codes = np.concatenate(codes) + 1
+        items = _structs({"lang": pa.concat_arrays(langs).take(pa.array(first)),
+                          "word": pa.concat_arrays(words).take(pa.array(first)), "n": total})
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(codes)]), pa.array([_pack(codes)], pa.binary()), items],
+                                          ["chunk", "size", "codes", "items"])
 
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
@@ -129,24 +140,67 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return tile // across * TILE + local // TILE, tile % across * TILE + local % TILE, counts, place
 
 
-def _grow(last: bool):
-    """Replace a chunk's codes by the ids it was sent, and count the pairs of neighbours."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                chunk, packed, width = (batch.column(c)[i].as_py() for c in ("chunk", "codes", "width"))
-                codes = np.frombuffer(ZstdDecompressor().decompress(packed), f"u{width}").astype(np.int64)
-                known = batch.column("known")[i].values
-                ids, rank = np.unique(known.field("id").to_numpy(), return_inverse=True)
-                of_code = np.full(int(codes.max(initial=0)) + 1, -1)
-                of_code[known.field("code").to_numpy() + 1] = rank
-                ranks = of_code[codes]
-                at = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
-                a, b, n, place = count_pairs(ranks[at], ranks[at + 1])
-                pairs = np.full(0 if last else len(ranks), -1)
-                if not last:
-                    pairs[at] = place
-                yield _chunk(chunk, pairs, {"a": ids[a], "b": ids[b], "n": n})
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a chunk's word codes by the ids it was sent; 0 stands for gaps and rare words."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            codes = _unpack(batch.column("codes")[i].as_py())
+            known = batch.column("known")[i].values
+            id_of = np.zeros(int(codes.max(initial=0)) + 1, np.int64)
+            id_of[known.field("code").to_numpy() + 1] = known.field("id").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("chunk").slice(i, 1), pa.array([1], pa.int32()), pa.array([0], pa.int32()),
+                 pa.array([_pack(id_of[codes])], pa.binary())], ["chunk", "length", "bucket", "ids"])
+
+
+def _send_pairs(length: int, buckets: int):
+    """Count the phrases of ``length`` words in a chunk, as pairs of shorter ones, and pack them by bucket."""
+    def run(table: pa.Table) -> pa.Table:
+        answers: dict[int, list] = {}
+        for row in sorted(table.select(["length", "bucket", "ids"]).to_pylist(), key=lambda r: (r["length"], r["bucket"])):
+            answers.setdefault(row["length"], []).append(_unpack(row["ids"]))
+        ids = answers[1][0]
+        for k in range(2, length + 1):
+            known, rank = np.unique(ids, return_inverse=True)
+            at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+            a, b, n, place = count_pairs(rank[at], rank[at + 1])
+            a, b = known[a], known[b]
+            bucket = (ta.mix(ta.mix(a.view(np.uint64)) + b.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            if k < length:  # an earlier round sent the same pairs in this order
+                id_of = np.zeros(len(order), np.int64)
+                id_of[order] = np.concatenate([*answers.get(k, []), np.zeros(0, np.int64)])
+                ids = np.zeros(len(ids), np.int64)
+                ids[at] = id_of[place]
+        names, starts = np.unique(bucket[order], return_index=True)
+        parts = [pa.array([_pack(part) for part in np.split(x[order], starts[1:])][: len(names)], pa.binary()) for x in (a, b, n)]
+        chunk = pa.array(np.full(len(names), table.column("chunk")[0].as_py()), pa.int64())
+        return pa.table([pa.array(names.astype(np.int32)), chunk, *parts], ["bucket", "chunk", "a", "b", "n"])
+    return run
+
+
+def _add_up(length: int, buckets: int, least: int):
+    """Number the pairs of a bucket that are frequent over all chunks, and tell each chunk the ids of its pairs."""
+    def run(table: pa.Table) -> pa.Table:
+        bucket = table.column("bucket")[0].as_py()
+        a, b, n = ([_unpack(x.as_py()) for x in table.column(c)] for c in "abn")
+        ends = np.cumsum([len(x) for x in a])
+        a, b, n = map(np.concatenate, (a, b, n))
+        second, rank = np.unique(b, return_inverse=True)
+        _, first, place = np.unique(a * len(second) + rank, return_index=True, return_inverse=True)
+        total = np.bincount(place, n).astype(np.int64)
+        often = np.flatnonzero(total >= least)
+        often = often[np.argsort(-total[often], kind="stable")]
+        ids = np.zeros(len(total), np.int64)
+        ids[often] = np.arange(len(often)) * buckets + bucket + 1  # frequent pairs of all buckets have small ids
+        answers = [_pack(x) for x in np.split(ids[place], ends[:-1])]
+        frequent = _structs({"id": ids[often], "a": a[first[often]], "b": b[first[often]], "n": total[often]})
+        rows = len(answers)
+        return pa.table({
+            "chunk": pa.concat_arrays([*table.column("chunk").chunks, pa.nulls(1, pa.int64())]),
+            "length": pa.array([length] * (rows + 1), pa.int32()), "bucket": pa.array([bucket] * (rows + 1), pa.int32()),
+            "ids": pa.array([*answers, None], pa.binary()),
+            "frequent": pa.concat_arrays([pa.nulls(rows, frequent.type), frequent])})
     return run
 
 
@@ -157,30 +211,29 @@ def frequent_phrases(texts: DataFrame, longest: int, least: int) -> tuple[list[D
     words occur), a and b (the ids of its two parts). Also gives the number of words in each language.
     """
     chunks = stored(texts.mapInArrow(_read_words, WORDS), "chunks")
-    words = chunks.select(F.inline("items"))
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    found = []
-    for k in range(1, longest + 1):
-        keys = ["lang", "word"] if k == 1 else ["a", "b"]
-        items = chunks.select("chunk", F.posexplode("items").alias("code", "item")).select("chunk", "code", "item.*")
-        counts = items.groupBy(*keys).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        counts = ranked(counts, [F.col("n").desc(), *map(F.col, keys)], "id")
-        if k == 1:
-            phrases = counts.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
-                                    F.array("n").alias("heads"), F.array("n").alias("tails"),
-                                    *[F.lit(None).cast("long").alias(c) for c in "ab"])
-        else:
-            left = found[-1].select(F.col("id").alias("a"), "lang", "phrase", "heads")
-            right = found[-1].select(F.col("id").alias("b"), "last", "tails")
-            phrases = counts.join(left, "a").join(right, "b").select(
-                "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n",
-                F.concat("heads", F.array("n")).alias("heads"), F.concat("tails", F.array("n")).alias("tails"), "a", "b")
+    sizes = chunks.select(F.inline("items")).groupBy("lang").agg(F.sum("n").alias("n"))
+    words = chunks.select("chunk", F.posexplode("items").alias("code", "item")).select("chunk", "code", "item.*")
+    counts = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    counts = ranked(counts, [F.col("n").desc(), F.col("lang"), F.col("word")], "id")
+    found = [stored(counts.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
+                                  F.array("n").alias("heads"), F.array("n").alias("tails"),
+                                  *[F.lit(None).cast("long").alias(c) for c in "ab"]), "phrases")]
+    known = words.join(counts.select("lang", "word", "id"), ["lang", "word"]) \
+        .groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+    ids = stored(chunks.select("chunk", "codes").join(known, "chunk").mapInArrow(_number_words, IDS), "words")
+
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(2 * partitions, (chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_PAIRS)
+    for k in range(2, longest + 1):
+        counted = stored(ids.groupBy("chunk").applyInArrow(_send_pairs(k, buckets), PAIRS)
+                         .groupBy("bucket").applyInArrow(_add_up(k, buckets, least), COUNTED), "pairs")
+        left = found[-1].select(F.col("id").alias("a"), "lang", "phrase", "heads")
+        right = found[-1].select(F.col("id").alias("b"), "last", "tails")
+        phrases = counted.select(F.inline("frequent")).join(left, "a").join(right, "b").select(
+            "id", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n",
+            F.concat("heads", F.array("n")).alias("heads"), F.concat("tails", F.array("n")).alias("tails"), "a", "b")
         found.append(stored(phrases, "phrases"))
-        if k < longest:
-            known = items.join(counts.select(*keys, "id"), keys) \
-                .groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-            chunks = stored(chunks.select("chunk", "codes", "width").join(known, "chunk")
-                            .mapInArrow(_grow(k + 1 == longest), PAIRS), "chunks")
+        ids = ids.union(counted.filter("chunk is not null").select(ids.columns))
     return found, sizes
 
 

@@ -159,6 +159,24 @@ def test_dense_and_sparse_tiles_count_alike():
     assert (left[place] == a).all() and (right[place] == b).all()
 
 
+def test_phrases_of_many_chunks_equal_brute_force(docs):
+    found = collocations.collocations(docs.repartition(7), least=5)
+    assert sorted(map(tuple, found.collect())) == brute_phrases([(r.lang, r.text) for r in docs.collect()], 4, 5, 2000)
+
+
+def test_a_chunk_sends_all_its_pairs_in_one_row_for_each_bucket():
+    import numpy as np
+    import pyarrow as pa
+    words = np.concatenate([np.arange(1, 5001), [0], np.arange(1, 5001)])  # 4,999 pairs, twice each
+    chunk = pa.table({"chunk": [3], "length": [1], "bucket": [0], "ids": [collocations._pack(words)]})
+    sent = collocations._send_pairs(2, 8)(chunk)
+    assert sent.num_rows == 8
+    counted = [collocations._add_up(2, 8, 2)(sent.slice(i, 1)).to_pylist() for i in range(8)]
+    frequent = [f for rows in counted for r in rows if r["frequent"] is not None for f in r["frequent"]]
+    assert sorted((f["a"], f["b"], f["n"]) for f in frequent) == [(i, i + 1, 2) for i in range(1, 5000)]
+    assert len({f["id"] for f in frequent}) == 4999 and {r["chunk"] for rows in counted for r in rows} == {3, None}
+
+
 def test_phrases_of_nothing(docs):
     assert collocations.collocations(docs.limit(0)).count() == 0
     assert collocations.collocations(docs.select(F.lit(None).alias("text"), F.lit(None).alias("lang"))).count() == 0
