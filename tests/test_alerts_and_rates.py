@@ -32,6 +32,25 @@ def test_alert_batches_add_up_and_publish_only_their_own(spark):
     assert events.filter(F.col("value").contains(".123456")).count() == events.count()
 
 
+def test_results_reach_the_first_copy_of_each_transfer(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "PART_ROWS", 2)  # days are split
+    out = new_run_dir(spark, "copies-test")
+    rows = [r | {"sender_name": "first"} for r in _flagged("A", T0)]
+    late = [r | {"created_at": r["created_at"] + timedelta(hours=1), "sender_name": "late"} for r in rows]
+    jobs.run_fraud_detection(spark, frame(spark, late + rows), out)
+    found = sinks.VersionedTable(spark, f"{out}/transfers", jobs.DATE_COL).read().collect()
+    assert sorted((r.transaction_id, r.sender_name) for r in found) == [(r["transaction_id"], "first") for r in rows]
+    scores = sinks.VersionedTable(spark, f"{out}/fraud_scores", jobs.MONTH_COL).read_appended().collect()
+    assert {r.transaction_id: r.fraud_score for r in found} == {r.transaction_id: r.fraud_score_new for r in scores}
+
+
+def test_whole_transfers_are_shuffled_once_to_write_results_back(spark):
+    landed = frame(spark, _flagged("A", T0))
+    results = landed.select("transaction_id", "timestamp", "fraud_score", "is_flagged", "verification_required", "risk_level")
+    plan = jobs.apply_fraud_results_frame(landed, results)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and "SortMergeJoin" not in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_rates_without_buy_rate_have_no_best_provider(spark):
     quotes = spark.createDataFrame(
         [("R1", T0, "USD", "PHP", Decimal("56.1000"), None, None, "AGT_1", "provider_feed", T0),
