@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from paylanes import schemas
 from paylanes.operators import dedupe
 from paylanes.sources import messages, sinks, tables
@@ -94,3 +96,14 @@ def test_topics_are_compressed_and_read_as_text(spark, tmp_path):
     files = [f for f in (tmp_path / "_batch=0").iterdir() if f.name.startswith("part-")]
     assert sum(f.stat().st_size for f in files) < 30_000
     assert spark.read.text(str(tmp_path)).select("value").exceptAll(events).count() == 0
+
+
+def test_messages_of_one_block_are_parsed_by_several_tasks(spark):
+    landed = _messages(spark, [_event(transaction_id=f"TXN_{i}") for i in range(40)]).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        checked = messages.checked_messages(landed).select("valid", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(checked) == 40 and all(r.valid for r in checked)
+    assert len({r.task for r in checked}) > 1
