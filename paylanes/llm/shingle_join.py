@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from paylanes.llm import text_arrays as ta
 from paylanes.llm.tables import stored
 from paylanes.operators.components import connected_components
+from paylanes.session import new_run_dir
 
 SKETCH_BITS = 19  # 2 MB of counts, whatever the size of the corpus
 SKETCH_ROWS = 32
@@ -69,7 +70,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(sets.filter("n > 0 and id is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.first("odd").alias("odd")), "classes")
     alive = lists.select("node").union(lists.select("leader")).distinct()
-    texts = stored(docs.join(classes.select("id", "node").join(alive, "node"), "id").select("node", "text"), "texts")
+    owners = classes.select("node", "id")
+    table, texts = _dealt_texts(docs.join(owners.join(alive, "node").select("id"), "id"))
 
     fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     # the smaller set, or both of the same size, must list the shingle early
@@ -77,7 +79,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # a pair may share its other shingles in lists that a third set leads, so one is enough here
     led = lists.filter(early(*map(F.col, ("leader_n", "leader_early", "n", "early")))) \
         .filter(fits(F.col("leader_n"), F.col("n"))).select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    led = stored(_compare(led, texts, words), "compared")
+    led = stored(_compare(led, owners, texts, words), "compared")
     linked = 100 * F.col("common") >= percent * F.col("either")
 
     members = lists.filter("width > 2").join(
@@ -96,9 +98,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")) \
         .agg(F.count("*").alias("shared"), F.first(F.least("x.k", "y.k")).alias("k")) \
         .filter("shared >= k").select("a", "b")
-    edges = led.filter(linked).select("a", "b").union(_compare(rest, texts, words).filter(linked).select("a", "b"))
+    edges = led.filter(linked).select("a", "b").union(_compare(rest, owners, texts, words).filter(linked).select("a", "b"))
 
     roots = connected_components(edges).join(classes, "node")
+    spark.sql(f"DROP TABLE {table}")  # its name only: components are stored, and nothing reads the texts again
     least = roots.groupBy("root").agg(F.min("id").alias("component"))
     found = classes.join(roots.join(least, "root").select("node", "component"), "node", "left") \
         .select("node", F.coalesce("component", "id").alias("component"))
@@ -245,9 +248,23 @@ def _lists(table: pa.Table) -> pa.Table:
         "k": member["k"].astype(np.int32), "early": member["early"], "width": width[rows].astype(np.int32)})
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """Sizes of the intersection and union of both sets of each pair of nodes."""
-    joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+def _dealt_texts(texts: DataFrame) -> tuple[str, DataFrame]:
+    """Store texts (id, text) in buckets of ids, so that all comparisons together shuffle them once.
+
+    Gives the table's name, for the caller to drop, and its rows.
+    """
+    spark = texts.sparkSession
+    path = new_run_dir(spark, "texts")
+    table, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts.select("id", "text").repartition(buckets, "id").write.bucketBy(buckets, "id").format("parquet") \
+        .option("compression", "zstd").option("path", path).saveAsTable(table)
+    return table, spark.table(table)
+
+
+def _compare(pairs: DataFrame, owners: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Sizes of the intersection and union of both sets of each pair of nodes, whose texts ``owners`` have."""
+    joined = pairs.join(owners.toDF("a", "id_a"), "a").join(owners.toDF("b", "id_b"), "b") \
+        .join(texts.toDF("id_a", "text_a"), "id_a").join(texts.toDF("id_b", "text_b"), "id_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paylanes.llm import collocations, importance, merge_codec, token_counts, token_files
+from paylanes.llm import collocations, importance, merge_codec, shingle_join, token_counts, token_files
 from paylanes.llm.shingle_join import near_duplicates
 from paylanes.session import new_run_dir
 
@@ -180,3 +180,23 @@ def test_a_chunk_sends_all_its_pairs_in_one_row_for_each_bucket():
 def test_phrases_of_nothing(docs):
     assert collocations.collocations(docs.limit(0)).count() == 0
     assert collocations.collocations(docs.select(F.lit(None).alias("text"), F.lit(None).alias("lang"))).count() == 0
+
+
+def test_stored_texts_are_joined_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "id long, text string")
+    table, texts = shingle_join._dealt_texts(rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = rows.select("id").join(texts, "id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 20 and plan.count("Exchange") == 1  # that of the ids
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_near_duplicates_leave_no_table_behind(spark):
+    docs = spark.createDataFrame([(i, "one two three four five six seven") for i in range(3)], "doc_id long, text string")
+    before = spark.catalog.listTables()
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
+    assert spark.catalog.listTables() == before
