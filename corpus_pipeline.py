@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paylanes.llm import decontamination, quality_rules, shingle_join, source_mix
 from paylanes.llm import token_files
 from paylanes.llm.queries import END_OF_DOCUMENT, tokenizer_path
-from paylanes.llm.tables import read, stored
+from paylanes.llm.tables import dealt, read, stored
 from paylanes.session import new_run_dir
 
 
@@ -20,14 +20,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Rows are told apart by a number of their own, as ids can repeat or be null.
+    Rows are told apart by a number of their own, as ids can repeat or be null. They are dealt out by it
+    once, for the comparisons and for the choice of rows.
     """
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    table, rows = dealt(numbered, "row", new_run_dir(spark, "numbered"))
     groups = shingle_join.near_duplicates(rows, "row", "doc.text").select("row", "component_id")
     first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row"))
     kept = groups.join(rows.select("row", F.struct("doc.doc_id").alias("doc")), "row") \
         .groupBy("component_id").agg(first.alias("first"))
-    return rows.join(stored(kept.select("first.row"), "kept"), "row", "left_semi").select("doc.*")
+    kept = stored(kept.select("first.row"), "kept")
+    spark.sql(f"DROP TABLE {table}")  # its name only: the result reads the rows
+    return rows.join(kept.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

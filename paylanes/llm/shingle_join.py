@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylanes.llm import text_arrays as ta
-from paylanes.llm.tables import stored
+from paylanes.llm.tables import dealt, stored
 from paylanes.operators.components import connected_components
 from paylanes.session import new_run_dir
+from paylanes.sources.sinks import file_system
 
 SKETCH_BITS = 19  # 2 MB of counts, whatever the size of the corpus
 SKETCH_ROWS = 32
@@ -71,7 +72,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), F.first("odd").alias("odd")), "classes")
     alive = lists.select("node").union(lists.select("leader")).distinct()
     owners = classes.select("node", "id")
-    table, texts = _dealt_texts(docs.join(owners.join(alive, "node").select("id"), "id"))
+    folder = new_run_dir(spark, "texts")
+    table, texts = _dealt_texts(docs.join(owners.join(alive, "node").select("id"), "id"), folder)
 
     fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     # the smaller set, or both of the same size, must list the shingle early
@@ -101,7 +103,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     edges = led.filter(linked).select("a", "b").union(_compare(rest, owners, texts, words).filter(linked).select("a", "b"))
 
     roots = connected_components(edges).join(classes, "node")
-    spark.sql(f"DROP TABLE {table}")  # its name only: components are stored, and nothing reads the texts again
+    # components are stored, and nothing reads the texts again; dropping the table removes its name only
+    spark.sql(f"DROP TABLE {table}")
+    files, made = file_system(spark, folder)
+    files.delete(made, True)
     least = roots.groupBy("root").agg(F.min("id").alias("component"))
     found = classes.join(roots.join(least, "root").select("node", "component"), "node", "left") \
         .select("node", F.coalesce("component", "id").alias("component"))
@@ -248,17 +253,12 @@ def _lists(table: pa.Table) -> pa.Table:
         "k": member["k"].astype(np.int32), "early": member["early"], "width": width[rows].astype(np.int32)})
 
 
-def _dealt_texts(texts: DataFrame) -> tuple[str, DataFrame]:
+def _dealt_texts(texts: DataFrame, path: str | None = None) -> tuple[str, DataFrame]:
     """Store texts (id, text) in buckets of ids, so that all comparisons together shuffle them once.
 
     Gives the table's name, for the caller to drop, and its rows.
     """
-    spark = texts.sparkSession
-    path = new_run_dir(spark, "texts")
-    table, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts.select("id", "text").repartition(buckets, "id").write.bucketBy(buckets, "id").format("parquet") \
-        .option("compression", "zstd").option("path", path).saveAsTable(table)
-    return table, spark.table(table)
+    return dealt(texts.select("id", "text"), "id", path or new_run_dir(texts.sparkSession, "texts"))
 
 
 def _compare(pairs: DataFrame, owners: DataFrame, texts: DataFrame, words: int) -> DataFrame:

@@ -13,6 +13,18 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def dealt(df: DataFrame, key: str, path: str) -> tuple[str, DataFrame]:
+    """Store ``df`` in the new folder ``path``, in buckets of ``key``: joins on the key then don't shuffle its rows again.
+
+    Gives the table's name, for the caller to drop, and its rows, which stay readable without the name.
+    """
+    spark = df.sparkSession
+    table, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).format("parquet") \
+        .option("compression", "zstd").option("path", path).saveAsTable(table)
+    return table, spark.table(table)
+
+
 def ranked(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Store ``df`` in the given order over all its rows and number them from 1.
 

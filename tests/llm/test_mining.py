@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from paylanes.llm import collocations, importance, merge_codec, shingle_join, token_counts, token_files
 from paylanes.llm.shingle_join import near_duplicates
-from paylanes.session import new_run_dir
+from paylanes.session import new_run_dir, work_root
 
 DOCS = "doc_id long, text string, lang string, source string, n long, id long"
 
@@ -200,3 +200,12 @@ def test_near_duplicates_leave_no_table_behind(spark):
     before = spark.catalog.listTables()
     assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
     assert spark.catalog.listTables() == before
+
+
+def test_near_duplicates_remove_the_texts_they_stored(spark):
+    docs = spark.createDataFrame([(i, "one two three four five six seven" + " eight" * (i % 2)) for i in range(4)],
+                                 "doc_id long, text string")
+    texts = lambda: {name for name in os.listdir(work_root(spark)) if name.startswith("texts-")}
+    before = texts()
+    assert {r.component_id for r in near_duplicates(docs, percent=50).collect()} == {0}
+    assert texts() == before

@@ -85,6 +85,21 @@ def test_long_lists_of_numbers_are_read(spark):
     assert [(r.doc_id, r.covered) for r in found.collect()] == [(1, 1.0)]
 
 
+def test_rows_of_groups_are_chosen_without_shuffling_texts(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}", "en", "s") for i in range(20)],
+                                 "doc_id long, text string, lang string, source string")
+    tables, threshold = spark.catalog.listTables(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1  # that of the chosen row numbers
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 20, 2))
+        assert spark.catalog.listTables() == tables
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
